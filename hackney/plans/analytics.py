@@ -17,6 +17,8 @@ from hackney.operators.lookup import broadcast_if_small
 from hackney.plans.inputs import (PAYMENT_CODES, RATE_CODES, harmonized, staged_trips,
                                   staged_trips_v2, table)
 from hackney.plans.quality import payment_categories
+from hackney.plans.staging import STAGED_TRIPS_SQL
+from hackney.plans.summaries import STAGED_WITH_DAY_SQL
 from hackney.presets import KM_PER_MILE, MONTH, STAGED_COLUMNS
 
 UNCLASSIFIED = "unclassified"
@@ -435,3 +437,116 @@ def fare_per_km(staged: DataFrame) -> DataFrame:
 def fare_per_km_by_day_part(spark: SparkSession, root: str) -> DataFrame:
     """Fare per straight-line kilometre for each part of day."""
     return fare_per_km(staged_trips(spark, root))
+
+
+# Reference SQL (DuckDB) for the staged-trip analytics.
+_S = f"({STAGED_WITH_DAY_SQL})"
+
+IMPLAUSIBLE_SPEED_SQL = f"""
+SELECT month, trip_pickup_datetime, trip_dropoff_datetime, haversine_distance, trip_duration,
+       haversine_distance / (trip_duration / 60.0) AS speed_kmh
+FROM {_S} WHERE trip_duration > 0 AND haversine_distance / (trip_duration / 60.0) > 120
+"""
+
+DISTANCE_RATIO_SQL = f"""
+SELECT month, trip_pickup_datetime, trip_distance, CAST(trip_distance AS DOUBLE) * 1.609344 AS metered_km,
+       haversine_distance
+FROM {_S} WHERE trip_distance IS NOT NULL
+  AND haversine_distance > CAST(trip_distance AS DOUBLE) * 1.609344 + 0.5
+"""
+
+NULL_ISLAND_SQL = f"""
+SELECT month, vendor_name, count(*) AS trips,
+       count(*) FILTER (WHERE (start_lon = 0 AND start_lat = 0) OR (end_lon = 0 AND end_lat = 0))
+         AS null_island_trips,
+       count(*) FILTER (WHERE (start_lon = 0 AND start_lat = 0) OR (end_lon = 0 AND end_lat = 0))
+         / count(*) AS share
+FROM {_S} GROUP BY 1, 2
+"""
+
+DISTANCE_BAND_SQL = f"""
+SELECT month, CASE WHEN haversine_distance < 1 THEN '0-1' WHEN haversine_distance < 2 THEN '1-2'
+                   WHEN haversine_distance < 5 THEN '2-5' WHEN haversine_distance < 10 THEN '5-10'
+                   ELSE '10+' END AS band,
+       count(*) AS trips, avg(fare_amt) FILTER (WHERE NOT (CAST(fare_amt AS VARCHAR) ILIKE '%nan')) AS avg_fare,
+       avg(CAST(trip_distance AS DOUBLE)) AS avg_trip_distance
+FROM {_S} WHERE haversine_distance IS NOT NULL AND NOT (CAST(haversine_distance AS VARCHAR) ILIKE '%nan') GROUP BY 1, 2
+"""
+
+VENDOR_SHARE_SQL = f"""
+SELECT month, vendor_name, count(*) AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
+FROM {_S} GROUP BY 1, 2
+"""
+
+PASSENGER_DISTRIBUTION_SQL = f"""
+SELECT month, passenger_count, count(*) AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
+FROM {_S} GROUP BY 1, 2
+"""
+
+HOURLY_DEMAND_SQL = f"""
+SELECT pickup_date, CAST(hour(trip_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       avg(fare_amt) AS avg_fare
+FROM {_S} WHERE trip_pickup_datetime IS NOT NULL GROUP BY 1, 2
+"""
+
+_DAILY = f"(SELECT pickup_date, count(*) AS trips FROM {_S} WHERE trip_pickup_datetime IS NOT NULL GROUP BY 1)"
+
+ROLLING_7DAY_SQL = f"""
+SELECT d.pickup_date, d.trips,
+       (SELECT CAST(sum(e.trips) AS BIGINT) FROM {_DAILY} e
+        WHERE e.pickup_date BETWEEN d.pickup_date - INTERVAL 6 DAY AND d.pickup_date) AS trips_7d
+FROM {_DAILY} d
+"""
+
+DAY_OVER_DAY_SQL = f"""
+SELECT d.pickup_date, d.trips, coalesce(p.trips, 0) AS prev_trips,
+       d.trips - coalesce(p.trips, 0) AS change,
+       CASE WHEN coalesce(p.trips, 0) <> 0 THEN (d.trips - p.trips) / p.trips END AS change_ratio
+FROM {_DAILY} d LEFT JOIN {_DAILY} p ON p.pickup_date = d.pickup_date - INTERVAL 1 DAY
+"""
+
+BUSIEST_HOUR_SQL = f"""
+SELECT pickup_date, CAST(pickup_hour AS INTEGER) AS busiest_hour, trips, day_trips FROM (
+  SELECT pickup_date, pickup_hour, trips, sum(trips) OVER (PARTITION BY pickup_date) AS day_trips,
+         row_number() OVER (PARTITION BY pickup_date ORDER BY trips DESC, pickup_hour) AS rn
+  FROM (SELECT pickup_date, hour(trip_pickup_datetime) AS pickup_hour, count(*) AS trips
+        FROM {_S} WHERE trip_pickup_datetime IS NOT NULL GROUP BY 1, 2))
+WHERE rn = 1
+"""
+
+LONGEST_TRIPS_SQL = f"""
+SELECT pickup_date, CAST(rank AS INTEGER) AS rank, haversine_distance, trip_pickup_datetime,
+       start_lon, start_lat, end_lon, end_lat, fare_amt
+FROM (SELECT *, rank() OVER (PARTITION BY pickup_date ORDER BY haversine_distance DESC) AS rank
+      FROM {_S} WHERE trip_pickup_datetime IS NOT NULL AND haversine_distance IS NOT NULL
+        AND NOT (CAST(haversine_distance AS VARCHAR) ILIKE '%nan'))
+WHERE rank <= 3
+"""
+
+SPEED_BY_HOUR_SQL = f"""
+SELECT CAST(hour(trip_pickup_datetime) AS INTEGER) AS pickup_hour, count(*) AS trips,
+       avg(haversine_distance / (trip_duration / 60.0)) AS avg_speed_kmh
+FROM {_S} WHERE trip_duration > 0 AND haversine_distance IS NOT NULL
+  AND NOT (CAST(haversine_distance AS VARCHAR) ILIKE '%nan') GROUP BY 1
+"""
+
+FARE_PER_KM_SQL = f"""
+SELECT time_bin, count(*) AS trips, sum(fare_amt) / sum(haversine_distance) AS fare_per_km
+FROM {_S} WHERE haversine_distance > 0 AND fare_amt IS NOT NULL AND NOT (CAST(fare_amt AS VARCHAR) ILIKE '%nan') GROUP BY 1
+"""
+
+WEEKDAY_PROFILE_SQL = f"""
+WITH t AS (SELECT CAST(isodow(trip_pickup_datetime) AS INTEGER) AS weekday,
+                  CAST(hour(trip_pickup_datetime) AS INTEGER) AS pickup_hour, pickup_date
+           FROM {_S} WHERE trip_pickup_datetime IS NOT NULL),
+days AS (SELECT weekday, count(DISTINCT pickup_date) AS days FROM t GROUP BY 1)
+SELECT weekday, pickup_hour, count(*) AS trips, days.days, count(*) / days.days AS avg_trips_per_day
+FROM t JOIN days USING (weekday) GROUP BY weekday, pickup_hour, days.days
+"""
+
+NEAR_DUPLICATES_SQL = f"""
+SELECT {", ".join(STAGED_COLUMNS)}, count(*) AS copies FROM ({STAGED_TRIPS_SQL})
+GROUP BY {", ".join(STAGED_COLUMNS)} HAVING count(*) >= 2
+"""

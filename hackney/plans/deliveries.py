@@ -74,3 +74,28 @@ def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Reconcile the delivery log with the months that hold rows in both trip tables."""
     return reconcile(table(spark, root, DELIVERIES), table(spark, root, TRIPS).select(MONTH),
                      table(spark, root, TRIPS_V2).select(MONTH))
+
+
+# Reference SQL (DuckDB) for the delivery reports.
+LATEST_DELIVERY_SQL = """
+WITH log AS (SELECT DISTINCT * FROM delivery_log),
+ok AS (SELECT *, row_number() OVER (PARTITION BY layout, month
+                                    ORDER BY delivered_at DESC, delivery_id DESC) AS rn
+       FROM log WHERE status = 'ok')
+SELECT ok.layout, ok.month, delivery_id, delivered_at, source_uri, n_bytes, checksum, a.attempts
+FROM ok JOIN (SELECT layout, month, count(DISTINCT delivery_id) AS attempts FROM log GROUP BY 1, 2) a
+  USING (layout, month)
+WHERE rn = 1
+"""
+
+RECONCILIATION_SQL = """
+WITH log AS (SELECT layout, month, bool_or(status = 'ok') AS has_ok FROM delivery_log GROUP BY 1, 2),
+rows AS (SELECT 'v1' AS layout, month, count(*) AS n FROM trip_records GROUP BY 2
+         UNION ALL SELECT 'v2', month, count(*) FROM trip_records_v2 GROUP BY 2)
+SELECT coalesce(log.layout, rows.layout) AS layout, coalesce(log.month, rows.month) AS month,
+       coalesce(has_ok, false) AS has_ok_delivery, CAST(coalesce(n, 0) AS BIGINT) AS raw_rows,
+       CASE WHEN coalesce(has_ok, false) AND coalesce(n, 0) > 0 THEN 'complete'
+            WHEN coalesce(has_ok, false) THEN 'missing_rows'
+            WHEN coalesce(n, 0) > 0 THEN 'undelivered' ELSE 'pending' END AS state
+FROM log FULL JOIN rows ON log.layout = rows.layout AND log.month = rows.month
+"""

@@ -16,6 +16,7 @@ from hackney.operators.cleaning import dedup_rows
 from hackney.operators.lookup import broadcast_if_small
 from hackney.operators.quality import (coordinates_valid, first_bad_coordinate, problem_flags,
                                        problem_list)
+from hackney.plans.staging import STRICT_TS_SQL
 from hackney.plans.inputs import (PAYMENT_CODES, RATE_CODES, TRIPS, TRIPS_V2, ZONES, raw_trips,
                                   raw_trips_v2, table)
 from hackney.presets import (AMOUNT_DEFAULTS, MONTH, PROBLEMS, RAW_COLUMNS, RAW_CONTRACT,
@@ -341,3 +342,106 @@ def numeric_profile(raw: DataFrame) -> DataFrame:
 def numeric_column_profile(spark: SparkSession, root: str) -> DataFrame:
     """Usable-value count, min, max and mean of each numeric raw column per month."""
     return numeric_profile(raw_trips(spark, root))
+
+
+# Reference SQL (DuckDB) for the raw-data reports.
+
+_PICKUP_TS = STRICT_TS_SQL.format(c="Trip_Pickup_DateTime")
+_DROPOFF_TS = STRICT_TS_SQL.format(c="Trip_Dropoff_DateTime")
+
+LATE_FILED_SQL = f"""
+SELECT month, pickup_month, count(*) AS rows
+FROM (SELECT month, strftime({_PICKUP_TS}, '%Y-%m') AS pickup_month FROM trip_records)
+WHERE pickup_month IS NOT NULL AND pickup_month <> month GROUP BY 1, 2
+"""
+
+
+def _z(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR (CAST({c} AS VARCHAR) ILIKE '%nan') THEN 0.0 ELSE {c} END"
+
+
+TOTAL_MISMATCH_SQL = f"""
+SELECT month, Fare_Amt, surcharge, mta_tax, Tip_Amt, Tolls_Amt, Total_Amt, expected_total,
+       Total_Amt - expected_total AS difference
+FROM (SELECT *, Fare_Amt + {_z('surcharge')} + {_z('mta_tax')} + {_z('Tip_Amt')} + {_z('Tolls_Amt')}
+             AS expected_total FROM trip_records)
+WHERE Fare_Amt IS NOT NULL AND NOT (CAST(Fare_Amt AS VARCHAR) ILIKE '%nan') AND Total_Amt IS NOT NULL
+  AND NOT (CAST(Total_Amt AS VARCHAR) ILIKE '%nan') AND abs(Total_Amt - expected_total) > 0.005
+"""
+
+_ALL_RAW = ", ".join(RAW_COLUMNS + [MONTH])
+DUPLICATE_GROUPS_SQL = f"""
+SELECT {_ALL_RAW}, count(*) AS copies FROM trip_records GROUP BY {_ALL_RAW} HAVING count(*) >= 2
+"""
+
+VENDOR_VARIANTS_SQL = r"""
+SELECT upper(regexp_replace(vendor_name, '^\s+|\s+$', '', 'g')) AS vendor_key,
+       vendor_name AS raw_value, count(*) AS rows
+FROM trip_records GROUP BY 1, 2
+"""
+
+DEDUP_STATS_SQL = f"""
+SELECT month, sum(n) :: BIGINT AS raw_rows, count(*) AS distinct_rows,
+       (sum(n) - count(*)) :: BIGINT AS removed_rows
+FROM (SELECT {_ALL_RAW}, count(*) AS n FROM trip_records GROUP BY {_ALL_RAW}) GROUP BY month
+"""
+
+UNPARSEABLE_SQL = f"""
+SELECT month, column_name, raw_text, count(*) AS rows FROM (
+  SELECT month, 'Trip_Pickup_DateTime' AS column_name, Trip_Pickup_DateTime AS raw_text,
+         {_PICKUP_TS} AS ts FROM trip_records
+  UNION ALL
+  SELECT month, 'Trip_Dropoff_DateTime', Trip_Dropoff_DateTime, {_DROPOFF_TS} FROM trip_records)
+WHERE ts IS NULL GROUP BY 1, 2, 3
+"""
+
+_KEPT_RAW_SQL = f"""
+SELECT * FROM (SELECT DISTINCT * FROM trip_records)
+WHERE Start_Lon BETWEEN -180 AND 180 AND Start_Lat BETWEEN -90 AND 90
+  AND End_Lon BETWEEN -180 AND 180 AND End_Lat BETWEEN -90 AND 90
+  AND NOT ((CAST(Start_Lon AS VARCHAR) ILIKE '%nan') OR (CAST(Start_Lat AS VARCHAR) ILIKE '%nan') OR (CAST(End_Lon AS VARCHAR) ILIKE '%nan') OR (CAST(End_Lat AS VARCHAR) ILIKE '%nan'))
+"""
+
+NULL_FILL_SQL = " UNION ALL ".join(
+    f"SELECT month, '{c.lower()}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_filled, "
+    f"count(*) FILTER (WHERE (CAST({c} AS VARCHAR) ILIKE '%nan')) AS nan_filled FROM ({_KEPT_RAW_SQL}) GROUP BY month"
+    for c in ["Tip_Amt", "Tolls_Amt", "surcharge", "mta_tax"])
+
+_COORDS_OK = ("coalesce(Start_Lon BETWEEN -180 AND 180 AND Start_Lat BETWEEN -90 AND 90 AND "
+              "End_Lon BETWEEN -180 AND 180 AND End_Lat BETWEEN -90 AND 90 AND NOT ((CAST(Start_Lon AS VARCHAR) ILIKE '%nan') "
+              "OR (CAST(Start_Lat AS VARCHAR) ILIKE '%nan') OR (CAST(End_Lon AS VARCHAR) ILIKE '%nan') OR (CAST(End_Lat AS VARCHAR) ILIKE '%nan')), false)")
+_PROBLEM_SQL = {
+    "bad_pickup": f"{_PICKUP_TS} IS NULL",
+    "bad_dropoff": f"{_DROPOFF_TS} IS NULL",
+    "negative_duration": f"coalesce({_DROPOFF_TS} < {_PICKUP_TS}, false)",
+    "bad_coordinates": f"NOT {_COORDS_OK}",
+    "null_island": "coalesce((Start_Lon = 0 AND Start_Lat = 0), false) OR "
+                   "coalesce((End_Lon = 0 AND End_Lat = 0), false)",
+    "bad_fare": "NOT coalesce(NOT (CAST(Fare_Amt AS VARCHAR) ILIKE '%nan') AND Fare_Amt >= 0, false)",
+    "bad_passengers": "NOT coalesce(Passenger_Count BETWEEN 1 AND 6, false)",
+}
+DATA_QUALITY_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    ["SELECT month, 'all_rows' AS problem, count(*) AS rows FROM trip_records GROUP BY month"]
+    + [f"SELECT month, '{p}', count(*) FILTER (WHERE {cond}) FROM trip_records GROUP BY month"
+       for p, cond in _PROBLEM_SQL.items()]) + ") WHERE rows > 0"
+
+UNKNOWN_PAYMENT_SQL = r"""
+WITH texts AS (
+  SELECT 'trip_records' AS table_name, Payment_Type AS raw_value FROM trip_records
+  UNION ALL SELECT 'trip_records_v2', payment_type FROM trip_records_v2),
+known AS (SELECT DISTINCT upper(regexp_replace(code, '^\s+|\s+$', '', 'g')) AS k
+          FROM payment_codes WHERE category IS NOT NULL)
+SELECT table_name, raw_value, count(*) AS rows FROM texts
+WHERE raw_value IS NULL
+   OR upper(regexp_replace(raw_value, '^\s+|\s+$', '', 'g')) NOT IN (SELECT k FROM known)
+GROUP BY 1, 2
+"""
+
+UNKNOWN_RATE_SQL = """
+WITH v AS (SELECT 'trip_records' AS table_name, Rate_Code AS rate_code FROM trip_records
+           UNION ALL SELECT 'trip_records_v2', CAST(rate_code AS DOUBLE) FROM trip_records_v2)
+SELECT table_name, rate_code, count(*) AS rows FROM v
+WHERE rate_code IS NOT NULL
+  AND ((CAST(rate_code AS VARCHAR) ILIKE '%nan') OR rate_code NOT IN (SELECT CAST(rate_code AS DOUBLE) FROM rate_codes))
+GROUP BY 1, 2
+"""

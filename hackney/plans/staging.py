@@ -72,3 +72,46 @@ def harmonize(staged_v1: DataFrame, staged_v2: DataFrame) -> DataFrame:
     """Both layouts' staged trips in one table with a ``layout`` column; no dedup across them."""
     return (staged_v1.withColumn("layout", F.lit(LAYOUT_V1))
             .unionByName(staged_v2.withColumn("layout", F.lit(LAYOUT_V2))))
+
+
+# Reference SQL (DuckDB) for the staged trips of the first layout, stated independently of the
+# Spark plan above; tests compare the two.
+STRICT_TS_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} "
+                 "[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
+
+
+def _fill_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR (CAST({c} AS VARCHAR) ILIKE '%nan') THEN 0.0 ELSE {c} END"
+
+
+_HAVERSINE_A = ("pow(sin((radians(end_lat) - radians(start_lat)) / 2), 2) + cos(radians(start_lat)) "
+                "* cos(radians(end_lat)) * pow(sin((radians(end_lon) - radians(start_lon)) / 2), 2)")
+
+CLEANED_TRIPS_SQL = f"""
+SELECT upper(trim(vendor_name, ' ')) AS vendor_name,
+  {STRICT_TS_SQL.format(c='Trip_Pickup_DateTime')} AS trip_pickup_datetime,
+  {STRICT_TS_SQL.format(c='Trip_Dropoff_DateTime')} AS trip_dropoff_datetime,
+  TRY_CAST(Passenger_Count AS INTEGER) AS passenger_count,
+  CAST(Trip_Distance AS FLOAT) AS trip_distance,
+  Start_Lon AS start_lon, Start_Lat AS start_lat, Rate_Code AS rate_code,
+  store_and_forward, End_Lon AS end_lon, End_Lat AS end_lat,
+  upper(trim(Payment_Type, ' ')) AS payment_type, Fare_Amt AS fare_amt,
+  {_fill_sql('surcharge')} AS surcharge, {_fill_sql('mta_tax')} AS mta_tax,
+  {_fill_sql('Tip_Amt')} AS tip_amt, {_fill_sql('Tolls_Amt')} AS tolls_amt,
+  Total_Amt AS total_amt, month
+FROM (SELECT DISTINCT * FROM __SOURCE__)
+WHERE Start_Lon BETWEEN -180 AND 180 AND Start_Lat BETWEEN -90 AND 90
+  AND End_Lon BETWEEN -180 AND 180 AND End_Lat BETWEEN -90 AND 90
+  AND NOT ((CAST(Start_Lon AS VARCHAR) ILIKE '%nan') OR (CAST(Start_Lat AS VARCHAR) ILIKE '%nan') OR (CAST(End_Lon AS VARCHAR) ILIKE '%nan') OR (CAST(End_Lat AS VARCHAR) ILIKE '%nan'))
+"""
+
+STAGED_TRIPS_SQL = f"""
+SELECT vendor_name, trip_pickup_datetime, trip_dropoff_datetime, passenger_count, trip_distance,
+  start_lon, start_lat, rate_code, store_and_forward, end_lon, end_lat, payment_type, fare_amt,
+  surcharge, mta_tax, tip_amt, tolls_amt, total_amt,
+  (epoch(trip_dropoff_datetime) - epoch(trip_pickup_datetime)) / 60.0 AS trip_duration,
+  2 * 6371.0 * atan2(sqrt(a), sqrt(1 - a)) AS haversine_distance, month
+FROM (SELECT *, CASE WHEN a0 > 1 THEN 1.0 WHEN a0 < 0 THEN 0.0 ELSE a0 END AS a
+      FROM (SELECT *, {_HAVERSINE_A} AS a0
+            FROM ({CLEANED_TRIPS_SQL.replace('__SOURCE__', 'trip_records')})))
+"""
