@@ -65,19 +65,19 @@ def write_months(df: DataFrame, zone_root: str, months: list[str] | None = None)
     """Replace every month present in ``df`` in one distributed write.
 
     Dynamic partition overwrite rewrites only the months that receive rows. Months listed in
-    ``months`` that receive none are then replaced by empty directories, so stale rows never
-    survive a rerun.
+    ``months`` that already exist are first replaced by empty directories, so a month that now
+    receives no rows keeps no stale ones.
     """
     for m in months or []:
         check_month(m)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(MONTH).parquet(zone_root))
     if months:
-        present = set(zone_months(df.sparkSession, zone_root, nonempty=True))
+        existing = set(zone_months(df.sparkSession, zone_root))
         empty = df.limit(0)
         for m in months:
-            if m not in present:
+            if m in existing:
                 write_month(empty, zone_root, m)
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(MONTH).parquet(zone_root))
 
 
 def read_zone(spark: SparkSession, zone_root: str, schema: T.StructType) -> DataFrame:
