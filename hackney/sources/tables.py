@@ -64,20 +64,40 @@ def write_month(df: DataFrame, zone_root: str, month: str) -> None:
 def write_months(df: DataFrame, zone_root: str, months: list[str] | None = None) -> None:
     """Replace every month present in ``df`` in one distributed write.
 
-    Dynamic partition overwrite rewrites only the months that receive rows. Months listed in
-    ``months`` that already exist are first replaced by empty directories, so a month that now
-    receives no rows keeps no stale ones.
+    Dynamic partition overwrite rewrites only the months that receive rows, each with freshly
+    named files. A month listed in ``months`` whose files are unchanged afterwards received no
+    rows, so it is then replaced by an empty directory and keeps no stale rows.
     """
     for m in months or []:
         check_month(m)
+    spark = df.sparkSession
+    before = _month_files(spark, zone_root) if months else {}
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(MONTH).parquet(zone_root))
     if months:
-        existing = set(zone_months(df.sparkSession, zone_root))
+        after = _month_files(spark, zone_root)
         empty = df.limit(0)
         for m in months:
-            if m in existing:
+            if m in before and after.get(m) == before[m]:
                 write_month(empty, zone_root, m)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(MONTH).parquet(zone_root))
+
+
+def _month_files(spark: SparkSession, zone_root: str) -> dict[str, frozenset[str]]:
+    """Data file names of each month directory of a zone (a listing; no data read)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(zone_root)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return {}
+    out = {}
+    for st in fs.listStatus(root):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(f"{MONTH}="):
+            out[name.split("=", 1)[1]] = frozenset(
+                s.getPath().getName() for s in fs.listStatus(st.getPath())
+                if not s.getPath().getName().startswith(("_", ".")))
+    return out
 
 
 def read_zone(spark: SparkSession, zone_root: str, schema: T.StructType) -> DataFrame:
