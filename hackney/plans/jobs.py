@@ -233,21 +233,28 @@ def stage_month(spark: SparkSession, root: str) -> DataFrame:
     return read_staged(spark, zones.staged)
 
 
+def staged_zone(spark: SparkSession, root: str, zones: Zones) -> list[str]:
+    """Stage every month of the trip files into ``zones.staged`` once; later steps scan the
+    written zone instead of repeating the dedup. Returns the month labels."""
+    src = raw_source(spark, root)
+    months = source_months(src)
+    write_months(stage(src), zones.staged, months)
+    return months
+
+
 def training_table_month(spark: SparkSession, root: str) -> DataFrame:
     """Write the per-month training table (and skipped-row counts) and read it back."""
     zones = Zones(new_work_dir(spark, "training"))
-    src = raw_source(spark, root)
-    months = source_months(src)
-    write_training(stage(src), zones.training, zones.skipped, months)
+    months = staged_zone(spark, root, zones)
+    write_training(read_staged(spark, zones.staged), zones.training, zones.skipped, months)
     return read_zone(spark, zones.training, TRAINING_SCHEMA).select(MONTH, "features", "fare_amt")
 
 
 def fare_model_month(spark: SparkSession, root: str) -> DataFrame:
     """Fit and store one least-squares fare model per month; return the stored models."""
     zones = Zones(new_work_dir(spark, "models"))
-    src = raw_source(spark, root)
-    months = source_months(src)
-    write_training(stage(src), zones.training, zones.skipped, months)
+    months = staged_zone(spark, root, zones)
+    write_training(read_staged(spark, zones.staged), zones.training, zones.skipped, months)
     fit_and_store(spark, zones, months)
     return load_models(spark, zones.models)
 
@@ -261,28 +268,18 @@ def score_with(training: DataFrame, models: DataFrame) -> DataFrame:
 def fare_model_reload(spark: SparkSession, root: str) -> DataFrame:
     """Store each month's model, load it back and score that month's training rows."""
     zones = Zones(new_work_dir(spark, "reload"))
-    src = raw_source(spark, root)
-    months = source_months(src)
-    write_training(stage(src), zones.training, zones.skipped, months)
+    months = staged_zone(spark, root, zones)
+    write_training(read_staged(spark, zones.staged), zones.training, zones.skipped, months)
     fit_and_store(spark, zones, months)
     training = read_zone(spark, zones.training, TRAINING_SCHEMA)
     return score_with(training, load_models(spark, zones.models))
 
 
-def daily_summary_written(spark: SparkSession, root: str) -> DataFrame:
-    zones = Zones(new_work_dir(spark, "summary"))
-    src = raw_source(spark, root)
-    write_summary(stage(src), zones.summary, source_months(src))
-    return read_summary(spark, zones.summary)
-
-
 def process_month(spark: SparkSession, root: str) -> DataFrame:
     """Stage every month, then turn it into training table, stored model and daily summary
     (run twice to show a rerun replaces); return the summary read back."""
     zones = Zones(new_work_dir(spark, "process"))
-    src = raw_source(spark, root)
-    months = source_months(src)
-    write_months(stage(src), zones.staged, months)
+    months = staged_zone(spark, root, zones)
     process(spark, zones, months)
     process(spark, zones, months)
     return read_summary(spark, zones.summary).orderBy(MONTH, "rank")
