@@ -439,7 +439,7 @@ def fare_per_km_by_day_part(spark: SparkSession, root: str) -> DataFrame:
     return fare_per_km(staged_trips(spark, root))
 
 
-# Reference SQL (DuckDB) for the staged-trip analytics.
+# DuckDB statements, checked against the Spark plans in the tests, for the staged-trip analytics.
 _S = f"({STAGED_WITH_DAY_SQL})"
 
 IMPLAUSIBLE_SPEED_SQL = f"""

@@ -76,7 +76,7 @@ def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                      table(spark, root, TRIPS_V2).select(MONTH))
 
 
-# Reference SQL (DuckDB) for the delivery reports.
+# DuckDB statements, checked against the Spark plans in the tests, for the delivery reports.
 LATEST_DELIVERY_SQL = """
 WITH log AS (SELECT DISTINCT * FROM delivery_log),
 ok AS (SELECT *, row_number() OVER (PARTITION BY layout, month

@@ -344,7 +344,7 @@ def numeric_column_profile(spark: SparkSession, root: str) -> DataFrame:
     return numeric_profile(raw_trips(spark, root))
 
 
-# Reference SQL (DuckDB) for the raw-data reports.
+# DuckDB statements, checked against the Spark plans in the tests, for the raw-data reports.
 
 _PICKUP_TS = STRICT_TS_SQL.format(c="Trip_Pickup_DateTime")
 _DROPOFF_TS = STRICT_TS_SQL.format(c="Trip_Dropoff_DateTime")

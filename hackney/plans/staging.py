@@ -74,7 +74,7 @@ def harmonize(staged_v1: DataFrame, staged_v2: DataFrame) -> DataFrame:
             .unionByName(staged_v2.withColumn("layout", F.lit(LAYOUT_V2))))
 
 
-# Reference SQL (DuckDB) for the staged trips of the first layout, stated independently of the
+# DuckDB statements, checked against the Spark plans in the tests, for the staged trips of the first layout, stated independently of the
 # Spark plan above; tests compare the two.
 STRICT_TS_SQL = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} "
                  "[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') THEN try_strptime({c}, '%Y-%m-%d %H:%M:%S') END")
