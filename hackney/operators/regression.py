@@ -4,9 +4,9 @@ A least-squares fit with an intercept only needs the feature means, the feature
 matrix and the feature-label covariances. Spark's ``covar_pop`` and ``avg`` aggregates compute
 them with mergeable, numerically stable partial states, so one grouped aggregation fits every
 month at once, each task sending one small partial state per group. The 3x3 normal equations are
-then solved per group with column expressions (Cramer's rule), still inside the JVM. A fit is
-reported only when it is unique: at least ``len(features) + 1`` rows and a covariance matrix that
-is not singular relative to its scale.
+then solved per group with column expressions (Cramer's rule), still inside the JVM. A group
+needs at least ``len(features) + 1`` rows; its coefficients are NULL when the covariance matrix is
+singular relative to its scale, that is when the fit is not unique.
 """
 
 from __future__ import annotations
@@ -60,12 +60,15 @@ def _det3(m: list[list[Column]]) -> Column:
 
 
 def fit_ols(training: DataFrame, keys: list[str], features: str = "features",
-            label: str = LABEL, min_rows: int | None = None) -> DataFrame:
+            label: str = LABEL, min_rows: int | None = None,
+            unique_only: bool = False) -> DataFrame:
     """Least-squares fit of ``label`` on the three features with an intercept, per group.
 
     Returns ``keys``, ``intercept``, one ``coef_*`` column per feature and ``n_rows``. Every row
     counts once, repeated rows included. Groups with fewer than ``min_rows`` rows (default: one
-    more than the number of features) or a singular covariance matrix are left out.
+    more than the number of features) are left out. Where the covariance matrix is singular the
+    fit is not unique: the group keeps its row with NULL coefficients, or is left out with
+    ``unique_only``.
     """
     k = len(FEATURES)
     min_rows = k + 1 if min_rows is None else min_rows
@@ -84,13 +87,16 @@ def fit_ols(training: DataFrame, keys: list[str], features: str = "features",
     b = [F.col(f"cy{i}") for i in range(k)]
     det = _det3(a)
     scale = F.abs(c(0, 0) * c(1, 1) * c(2, 2))
-    unique = (F.col("n_rows") >= min_rows) & (scale > 0) & (F.abs(det) > scale * SINGULAR_TOLERANCE)
+    unique = (scale > 0) & (F.abs(det) > scale * SINGULAR_TOLERANCE)
     coefs = []
     for col_i in range(k):
         m = [[b[r] if j == col_i else a[r][j] for j in range(k)] for r in range(k)]
-        coefs.append(_det3(m) / det)
-    out = stats.where(unique).select(*keys, "n_rows", "my", *[F.col(f"m{i}") for i in range(k)],
-                                     *[coefs[i].alias(COEF_NAMES[i]) for i in range(k)])
+        coefs.append(F.when(unique, _det3(m) / det))
+    kept = stats.where(F.col("n_rows") >= min_rows)
+    if unique_only:
+        kept = kept.where(unique)
+    out = kept.select(*keys, "n_rows", "my", *[F.col(f"m{i}") for i in range(k)],
+                      *[coefs[i].alias(COEF_NAMES[i]) for i in range(k)])
     intercept = F.col("my")
     for i in range(k):
         intercept = intercept - F.col(COEF_NAMES[i]) * F.col(f"m{i}")

@@ -66,7 +66,7 @@ def schema_diff(actual: T.StructType, contract: T.StructType, *,
                  if f.name not in contract_names]
         if alike:
             _, af = alike[0]
-            out.append(SchemaDifference(cf.name, "case", cf.name, af.name))
+            out.append(SchemaDifference(cf.name, "case", None, af.name))
             actual_type = af.dataType.simpleString()
             if actual_type != expected_type:
                 out.append(SchemaDifference(cf.name, "type", expected_type, actual_type))

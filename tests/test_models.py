@@ -26,7 +26,10 @@ def test_fit_recovers_noise_free_plane(spark):
     # A month whose third feature copies the first: the fit is not unique.
     rows += [("2009-04", [float(i), float(i * i), float(i)], float(i)) for i in range(10)]
     got = {r.month: r for r in fit_ols(_frame(spark, rows), ["month"]).collect()}
-    assert set(got) == {"2009-01", "2009-02"}
+    assert set(got) == {"2009-01", "2009-02", "2009-04"}
+    assert got["2009-04"].intercept is None and got["2009-04"].n_rows == 10
+    unique = fit_ols(_frame(spark, rows), ["month"], unique_only=True)
+    assert {r.month for r in unique.collect()} == {"2009-01", "2009-02"}
     for m, shift in (("2009-01", 0.0), ("2009-02", 1.0)):
         r = got[m]
         assert np.allclose([r.intercept, r.coef_trip_distance, r.coef_trip_duration,
