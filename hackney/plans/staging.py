@@ -99,13 +99,13 @@ SELECT upper(trim(vendor_name, ' ')) AS vendor_name,
   {_fill_sql('surcharge')} AS surcharge, {_fill_sql('mta_tax')} AS mta_tax,
   {_fill_sql('Tip_Amt')} AS tip_amt, {_fill_sql('Tolls_Amt')} AS tolls_amt,
   Total_Amt AS total_amt, month
-FROM (SELECT DISTINCT * FROM __SOURCE__)
+FROM __SOURCE__
 WHERE Start_Lon BETWEEN -180 AND 180 AND Start_Lat BETWEEN -90 AND 90
   AND End_Lon BETWEEN -180 AND 180 AND End_Lat BETWEEN -90 AND 90
   AND NOT ((CAST(Start_Lon AS VARCHAR) ILIKE '%nan') OR (CAST(Start_Lat AS VARCHAR) ILIKE '%nan') OR (CAST(End_Lon AS VARCHAR) ILIKE '%nan') OR (CAST(End_Lat AS VARCHAR) ILIKE '%nan'))
 """
 
-STAGED_TRIPS_SQL = f"""
+_ENRICH_SQL = f"""
 SELECT vendor_name, trip_pickup_datetime, trip_dropoff_datetime, passenger_count, trip_distance,
   start_lon, start_lat, rate_code, store_and_forward, end_lon, end_lat, payment_type, fare_amt,
   surcharge, mta_tax, tip_amt, tolls_amt, total_amt,
@@ -113,5 +113,26 @@ SELECT vendor_name, trip_pickup_datetime, trip_dropoff_datetime, passenger_count
   2 * 6371.0 * atan2(sqrt(a), sqrt(1 - a)) AS haversine_distance, month
 FROM (SELECT *, CASE WHEN a0 > 1 THEN 1.0 WHEN a0 < 0 THEN 0.0 ELSE a0 END AS a
       FROM (SELECT *, {_HAVERSINE_A} AS a0
-            FROM ({CLEANED_TRIPS_SQL.replace('__SOURCE__', 'trip_records')})))
+            FROM (__CLEANED__)))
 """
+
+# The later layout mapped onto the first layout's raw names, after its own exact-copy dedup.
+V2_AS_V1_SQL = """
+SELECT vendor_id AS vendor_name, pickup_datetime AS Trip_Pickup_DateTime,
+  dropoff_datetime AS Trip_Dropoff_DateTime, passenger_count AS Passenger_Count,
+  trip_distance AS Trip_Distance, pickup_longitude AS Start_Lon, pickup_latitude AS Start_Lat,
+  CAST(rate_code AS DOUBLE) AS Rate_Code,
+  CASE WHEN store_and_fwd_flag IN ('Y', '1') THEN 1.0
+       WHEN store_and_fwd_flag IN ('N', '0') THEN 0.0 END AS store_and_forward,
+  dropoff_longitude AS End_Lon, dropoff_latitude AS End_Lat, payment_type AS Payment_Type,
+  fare_amount AS Fare_Amt, surcharge, mta_tax, tip_amount AS Tip_Amt, tolls_amount AS Tolls_Amt,
+  total_amount AS Total_Amt, month
+FROM (SELECT DISTINCT * FROM trip_records_v2)
+"""
+
+STAGED_TRIPS_SQL = _ENRICH_SQL.replace(
+    "__CLEANED__", CLEANED_TRIPS_SQL.replace("__SOURCE__", "(SELECT DISTINCT * FROM trip_records)"))
+STAGED_TRIPS_V2_SQL = _ENRICH_SQL.replace(
+    "__CLEANED__", CLEANED_TRIPS_SQL.replace("__SOURCE__", f"({V2_AS_V1_SQL})"))
+HARMONIZED_TRIPS_SQL = (f"SELECT *, 'v1' AS layout FROM ({STAGED_TRIPS_SQL}) "
+                        f"UNION ALL SELECT *, 'v2' AS layout FROM ({STAGED_TRIPS_V2_SQL})")

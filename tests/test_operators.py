@@ -210,3 +210,15 @@ def test_zone_assignment_matches_brute_force(spark):
     for r in df.collect():
         inside = [z[0] for z in zs if z[1] <= r.x <= z[3] and z[2] <= r.y <= z[4]]
         assert got[r.i] == (min(inside) if inside else None)
+
+
+def test_zone_assignment_with_extreme_bounds(spark):
+    zones = spark.createDataFrame(
+        [(50, -1.0e7, -1.0e7, 1.0e7, 1.0e7), (3, 0.0, 0.0, 1.0, 1.0),
+         (60, 10.0, 10.0, float("nan"), 20.0)],
+        "zone_id long, min_lon double, min_lat double, max_lon double, max_lat double")
+    pts = spark.createDataFrame([(0.5, 0.5), (150.0, 80.0), (5.0e6, 0.0), (12.0, 15.0),
+                                 (float("inf"), 0.0)], "x double, y double")
+    got = {(r.x, r.y): r.z for r in assign_zones(pts, zones, [("z", "x", "y")]).collect()}
+    assert got == {(0.5, 0.5): 3, (150.0, 80.0): 50, (5.0e6, 0.0): 50, (12.0, 15.0): 50,
+                   (float("inf"), 0.0): None}
