@@ -17,7 +17,7 @@ from hackney.operators.lookup import broadcast_if_small
 from hackney.plans.inputs import (PAYMENT_CODES, RATE_CODES, harmonized, staged_trips,
                                   staged_trips_v2, table)
 from hackney.plans.quality import payment_categories
-from hackney.plans.staging import STAGED_TRIPS_SQL
+from hackney.plans.staging import HARMONIZED_TRIPS_SQL, STAGED_TRIPS_SQL
 from hackney.plans.summaries import STAGED_WITH_DAY_SQL
 from hackney.presets import KM_PER_MILE, MONTH, STAGED_COLUMNS
 
@@ -550,3 +550,41 @@ NEAR_DUPLICATES_SQL = f"""
 SELECT {", ".join(STAGED_COLUMNS)}, count(*) AS copies FROM ({STAGED_TRIPS_SQL})
 GROUP BY {", ".join(STAGED_COLUMNS)} HAVING count(*) >= 2
 """
+
+_HARMONIZED = f"({HARMONIZED_TRIPS_SQL})"
+_PAY_KEY = r"upper(regexp_replace({c}, '^\s+|\s+$', '', 'g'))"
+_CATEGORIES = (f"(SELECT {_PAY_KEY.format(c='code')} AS k, min(category) AS category "
+               "FROM payment_codes GROUP BY 1)")
+
+TWO_YEAR_KPIS_SQL = f"""
+SELECT strftime(trip_pickup_datetime, '%Y-%m') AS pickup_month, count(*) AS trips,
+  sum(total_amt) FILTER (WHERE total_amt IS NOT NULL AND NOT (CAST(total_amt AS VARCHAR) ILIKE '%nan'))
+    AS revenue,
+  avg(fare_amt) FILTER (WHERE fare_amt IS NOT NULL AND NOT (CAST(fare_amt AS VARCHAR) ILIKE '%nan'))
+    AS avg_fare,
+  avg(trip_duration) AS avg_duration, avg(haversine_distance) AS avg_distance
+FROM {_HARMONIZED} GROUP BY 1
+"""
+
+PAYMENT_MIX_SQL = f"""
+SELECT month, coalesce(c.category, 'unclassified') AS category, count(*) AS trips,
+       count(*) / sum(count(*)) OVER (PARTITION BY month) AS share, avg(tip_amt) AS avg_tip
+FROM {_S} s LEFT JOIN {_CATEGORIES} c ON {_PAY_KEY.format(c='s.payment_type')} = c.k
+GROUP BY 1, 2
+"""
+
+TIP_RATE_SQL = f"""
+SELECT coalesce(c.category, 'unclassified') AS category, time_bin, count(*) AS trips,
+       avg(tip_amt / fare_amt) AS avg_tip_rate,
+       avg(CASE WHEN tip_amt > 0 THEN 1.0 ELSE 0.0 END) AS tipped_share
+FROM {_S} s LEFT JOIN {_CATEGORIES} c ON {_PAY_KEY.format(c='s.payment_type')} = c.k
+WHERE fare_amt > 0 AND NOT (CAST(fare_amt AS VARCHAR) ILIKE '%nan')
+GROUP BY 1, 2
+"""
+
+RATE_SUMMARY_SQL = f"""
+SELECT layout, r.rate_name, count(*) AS trips, avg(fare_amt) AS avg_fare
+FROM {_HARMONIZED} h LEFT JOIN rate_codes r
+  ON NOT (CAST(h.rate_code AS VARCHAR) ILIKE '%nan') AND h.rate_code = CAST(r.rate_code AS DOUBLE)
+GROUP BY 1, 2
+"""

@@ -99,3 +99,5 @@ SELECT coalesce(log.layout, rows.layout) AS layout, coalesce(log.month, rows.mon
             WHEN coalesce(n, 0) > 0 THEN 'undelivered' ELSE 'pending' END AS state
 FROM log FULL JOIN rows ON log.layout = rows.layout AND log.month = rows.month
 """
+
+MONTHS_TO_INGEST_SQL = f"SELECT layout, month, delivery_id, source_uri FROM ({LATEST_DELIVERY_SQL})"

@@ -21,8 +21,8 @@ from hackney.operators.lookup import broadcast_if_small
 from hackney.operators.regression import (COEF_NAMES, fit_ols, prediction, skipped_rows,
                                          training_rows)
 from hackney.plans.inputs import DELIVERIES, TRIPS, raw_trips, table
-from hackney.plans.staging import stage
-from hackney.plans.summaries import SUMMARY_COLUMNS, summarize
+from hackney.plans.staging import STAGED_TRIPS_SQL, stage
+from hackney.plans.summaries import DAILY_SUMMARY_SQL, SUMMARY_COLUMNS, summarize
 from hackney.presets import LAYOUT_V1, MONTH, RAW_COLUMNS, RAW_CONTRACT, STAGED_COLUMNS
 from hackney.session import ensure_utc, new_work_dir, path_exists, write_text
 from hackney.sources.contracts import require_schema
@@ -342,3 +342,31 @@ def month_partition_replace(spark: SparkSession, root: str, month: str = "2009-0
     empty = spark.createDataFrame([], STAGED_SCHEMA)
     replace_month(spark, zones.staged, month, empty)
     return read_staged(spark, zones.staged)
+
+
+# DuckDB statements, checked against the Spark plans in the tests, for what the jobs write.
+INGEST_SQL = "SELECT * FROM trip_records"
+
+_USABLE_SQL = "({c} IS NOT NULL AND NOT (CAST({c} AS VARCHAR) ILIKE '%nan'))"
+TRAINING_TABLE_SQL = f"""
+SELECT month, [CAST(trip_distance AS DOUBLE), trip_duration, haversine_distance] AS features, fare_amt
+FROM ({STAGED_TRIPS_SQL})
+WHERE {" AND ".join(_USABLE_SQL.format(c=c) for c in
+                    ("CAST(trip_distance AS DOUBLE)", "trip_duration", "haversine_distance", "fare_amt"))}
+"""
+
+MONTH_REPLACE_SQL = f"SELECT * FROM ({STAGED_TRIPS_SQL}) WHERE month <> '2009-06'"
+
+BACKFILL_SQL = f"""
+WITH months AS (SELECT DISTINCT month FROM delivery_log WHERE layout = 'v1' AND status = 'ok'),
+raw AS (SELECT month, count(*) AS n FROM trip_records GROUP BY 1),
+st AS (SELECT month, count(*) AS n FROM ({STAGED_TRIPS_SQL}) GROUP BY 1),
+tr AS (SELECT month, count(*) AS n FROM ({TRAINING_TABLE_SQL}) GROUP BY 1),
+su AS (SELECT month, count(*) AS n FROM ({DAILY_SUMMARY_SQL}) GROUP BY 1)
+SELECT m.month, CAST(coalesce(raw.n, 0) AS BIGINT) AS raw_rows,
+       CAST(coalesce(st.n, 0) AS BIGINT) AS staged_rows,
+       CAST(coalesce(tr.n, 0) AS BIGINT) AS training_rows,
+       CAST(coalesce(su.n, 0) AS BIGINT) AS summary_rows
+FROM months m LEFT JOIN raw USING (month) LEFT JOIN st USING (month) LEFT JOIN tr USING (month)
+  LEFT JOIN su USING (month)
+"""

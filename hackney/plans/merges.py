@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from hackney.functions import calendar_date, day_part, month_label
 from hackney.plans.jobs import (STAGED_SCHEMA, Zones, raw_source, read_staged, source_months,
                                 write_summary)
-from hackney.plans.staging import stage
-from hackney.plans.summaries import SUMMARY_COLUMNS
+from hackney.plans.staging import STAGED_TRIPS_SQL, stage
+from hackney.plans.summaries import DAILY_SUMMARY_SQL, STAGED_WITH_DAY_SQL, SUMMARY_COLUMNS
 from hackney.presets import MONTH, STAGED_COLUMNS
 from hackney.session import new_work_dir
 from hackney.sources.tables import check_month, read_zone, write_month, write_months
@@ -161,3 +161,24 @@ def merge_late_trips(spark: SparkSession, root: str) -> DataFrame:
     write_months(stage(src), zones.staged, source_months(src))
     merge_late(spark, zones.staged, zones.root)
     return read_staged(spark, zones.staged)
+
+
+# DuckDB statements, checked against the Spark plans in the tests, for the merged outputs.
+_STAGED_NO_MONTH = ", ".join(c for c in STAGED_COLUMNS if c != MONTH)
+MERGE_LATE_SQL = f"""
+SELECT DISTINCT {_STAGED_NO_MONTH},
+       coalesce(strftime(trip_pickup_datetime, '%Y-%m'), month) AS month
+FROM ({STAGED_TRIPS_SQL})
+"""
+
+UPSERT_SUMMARY_SQL = f"""
+SELECT pickup_date, time_bin, avg(fare_amt) AS avg_fare,
+       CAST(sum(passenger_count) AS BIGINT) AS total_passengers, count(*) AS total_trips,
+       avg(haversine_distance) AS avg_distance
+FROM ({STAGED_WITH_DAY_SQL}) GROUP BY 1, 2
+"""
+
+LOAD_SUMMARY_SQL = f"""
+SELECT month, pickup_date, time_bin, avg_fare, total_passengers, total_trips, avg_distance
+FROM ({DAILY_SUMMARY_SQL})
+"""

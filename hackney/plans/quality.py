@@ -445,3 +445,56 @@ WHERE rate_code IS NOT NULL
   AND ((CAST(rate_code AS VARCHAR) ILIKE '%nan') OR rate_code NOT IN (SELECT CAST(rate_code AS DOUBLE) FROM rate_codes))
 GROUP BY 1, 2
 """
+
+_NAN_SQL = "(CAST({c} AS VARCHAR) ILIKE '%nan')"
+
+
+def _null_profile_sql(f: T.StructField) -> str:
+    c = f.name
+    nan = (f"count(*) FILTER (WHERE {_NAN_SQL.format(c=c)})"
+           if isinstance(f.dataType, T.DoubleType) else "CAST(0 AS BIGINT)")
+    blank = (rf"count(*) FILTER (WHERE regexp_full_match({c}, '\s*'))"
+             if isinstance(f.dataType, T.StringType) else "CAST(0 AS BIGINT)")
+    return (f"SELECT month, '{c}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS null_count, {nan} AS nan_count, "
+            f"{blank} AS blank_count FROM trip_records GROUP BY month")
+
+
+COLUMN_NULL_PROFILE_SQL = " UNION ALL ".join(_null_profile_sql(f) for f in RAW_CONTRACT.fields)
+
+
+def _numeric_profile_sql(c: str) -> str:
+    ok = f"{c} IS NOT NULL AND NOT {_NAN_SQL.format(c=f'CAST({c} AS DOUBLE)')}"
+    v = f"CAST({c} AS DOUBLE)"
+    return (f"SELECT month, '{c}' AS column_name, count(*) FILTER (WHERE {ok}) AS n_values, "
+            f"min({v}) FILTER (WHERE {ok}) AS min_value, max({v}) FILTER (WHERE {ok}) AS max_value, "
+            f"avg({v}) FILTER (WHERE {ok}) AS mean_value FROM trip_records GROUP BY month")
+
+
+NUMERIC_PROFILE_SQL = " UNION ALL ".join(
+    _numeric_profile_sql(c) for c in ["Passenger_Count"] + [
+        f.name for f in RAW_CONTRACT.fields if isinstance(f.dataType, T.DoubleType)])
+
+
+def _why_sql(c: str, limit: float) -> str:
+    return (f"CASE WHEN {c} IS NULL THEN 'null' WHEN {_NAN_SQL.format(c=c)} THEN 'nan' "
+            f"WHEN {c} < -{limit} OR {c} > {limit} THEN 'out_of_range' END")
+
+
+_WHYS = [("Start_Lon", _why_sql("Start_Lon", 180)), ("Start_Lat", _why_sql("Start_Lat", 90)),
+         ("End_Lon", _why_sql("End_Lon", 180)), ("End_Lat", _why_sql("End_Lat", 90))]
+REJECTED_SQL = f"""
+SELECT month, Start_Lon, Start_Lat, End_Lon, End_Lat,
+  CASE {" ".join(f"WHEN {w} IS NOT NULL THEN '{c}'" for c, w in _WHYS)} END AS failed_column,
+  coalesce({", ".join(w for _, w in _WHYS)}) AS failure
+FROM (SELECT DISTINCT * FROM trip_records)
+WHERE NOT {_COORDS_OK}
+"""
+
+QUARANTINE_SQL = f"""
+SELECT {_ALL_RAW}, problems FROM (
+  SELECT *, list_filter([{", ".join(f"CASE WHEN {cond} THEN '{p}' END" for p, cond in _PROBLEM_SQL.items())}],
+                        lambda x: x IS NOT NULL) AS problems
+  FROM trip_records)
+WHERE len(problems) > 0
+"""

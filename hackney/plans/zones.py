@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hackney.functions import calendar_date, day_part
 from hackney.operators.zones import assign_zones
 from hackney.plans.inputs import ZONES, staged_trips, table
+from hackney.plans.summaries import STAGED_WITH_DAY_SQL
 from hackney.presets import MONTH
 
 ZONE_TARGETS = [("pickup_zone_id", "start_lon", "start_lat"),
@@ -139,3 +140,61 @@ def top_zones(zt: DataFrame, top: int = 3) -> DataFrame:
 def top_zones_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The three busiest pickup zones of each day."""
     return top_zones(zoned_trips(spark, root))
+
+
+# DuckDB statements, checked against the Spark plans in the tests, for the zone analytics. Zones
+# are found by a plain containment subquery per trip, the slow but obvious way.
+_CONTAINS = ("(SELECT min(z.zone_id) FROM taxi_zones z WHERE z.min_lon <= {lon} AND {lon} <= z.max_lon"
+             " AND z.min_lat <= {lat} AND {lat} <= z.max_lat)")
+ZONED_TRIPS_SQL = f"""
+SELECT *, {_CONTAINS.format(lon='s.start_lon', lat='s.start_lat')} AS pickup_zone_id,
+          {_CONTAINS.format(lon='s.end_lon', lat='s.end_lat')} AS dropoff_zone_id
+FROM ({STAGED_WITH_DAY_SQL}) s
+"""
+_Z = f"({ZONED_TRIPS_SQL})"
+
+TRIP_ZONES_SQL = f"""
+SELECT month, trip_pickup_datetime, start_lon, start_lat, end_lon, end_lat, pickup_zone_id,
+       dropoff_zone_id FROM {_Z}
+"""
+
+ZONE_DAILY_SQL = f"""
+SELECT pickup_zone_id, pickup_date, count(*) AS trips, avg(fare_amt) AS avg_fare,
+       avg(haversine_distance) AS avg_distance FROM {_Z} GROUP BY 1, 2
+"""
+
+ZONE_PAIR_SQL = f"""
+SELECT month, pickup_zone_id, dropoff_zone_id, count(*) AS trips, avg(trip_duration) AS avg_duration,
+       avg(fare_amt) AS avg_fare FROM {_Z} GROUP BY 1, 2, 3
+"""
+
+DISTRICT_SQL = rf"""
+SELECT lower(regexp_replace(d.district, '^\s+|\s+$', '', 'g')) AS district_key, time_bin,
+       count(*) AS trips, avg(fare_amt) AS avg_fare
+FROM {_Z} t JOIN (SELECT DISTINCT ON (zone_id) zone_id, district FROM taxi_zones) d
+  ON t.pickup_zone_id = d.zone_id
+GROUP BY 1, 2
+"""
+
+AIRPORT_SQL = f"""
+SELECT pickup_date, count(*) FILTER (WHERE a) AS airport_trips, count(*) AS all_trips,
+       count(*) FILTER (WHERE a) / count(*) AS share, avg(fare_amt) FILTER (WHERE a) AS avg_fare,
+       avg(haversine_distance) FILTER (WHERE a) AS avg_distance
+FROM (SELECT *, coalesce(pickup_zone_id IN (SELECT zone_id FROM taxi_zones
+                                             WHERE service_area = 'airport'), false) AS a
+      FROM {_Z}) GROUP BY 1
+"""
+
+COVERAGE_SQL = f"""
+SELECT month, count(*) AS trips, count(*) FILTER (WHERE pickup_zone_id IS NULL) AS unzoned_pickups,
+       count(*) FILTER (WHERE dropoff_zone_id IS NULL) AS unzoned_dropoffs FROM {_Z} GROUP BY 1
+"""
+
+TOP_ZONES_SQL = f"""
+SELECT pickup_date, CAST(rank AS INTEGER) AS rank, pickup_zone_id, trips FROM (
+  SELECT pickup_date, pickup_zone_id, trips,
+         row_number() OVER (PARTITION BY pickup_date ORDER BY trips DESC, pickup_zone_id) AS rank
+  FROM (SELECT pickup_date, pickup_zone_id, count(*) AS trips FROM {_Z}
+        WHERE pickup_zone_id IS NOT NULL AND trip_pickup_datetime IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 3
+"""
