@@ -84,7 +84,7 @@ def _fill_sql(c: str) -> str:
     return f"CASE WHEN {c} IS NULL OR (CAST({c} AS VARCHAR) ILIKE '%nan') THEN 0.0 ELSE {c} END"
 
 
-_HAVERSINE_A = ("pow(sin((radians(end_lat) - radians(start_lat)) / 2), 2) + cos(radians(start_lat)) "
+HAVERSINE_TERM_SQL = ("pow(sin((radians(end_lat) - radians(start_lat)) / 2), 2) + cos(radians(start_lat)) "
                 "* cos(radians(end_lat)) * pow(sin((radians(end_lon) - radians(start_lon)) / 2), 2)")
 
 CLEANED_TRIPS_SQL = f"""
@@ -112,7 +112,7 @@ SELECT vendor_name, trip_pickup_datetime, trip_dropoff_datetime, passenger_count
   (epoch(trip_dropoff_datetime) - epoch(trip_pickup_datetime)) / 60.0 AS trip_duration,
   2 * 6371.0 * atan2(sqrt(a), sqrt(1 - a)) AS haversine_distance, month
 FROM (SELECT *, CASE WHEN a0 > 1 THEN 1.0 WHEN a0 < 0 THEN 0.0 ELSE a0 END AS a
-      FROM (SELECT *, {_HAVERSINE_A} AS a0
+      FROM (SELECT *, {HAVERSINE_TERM_SQL} AS a0
             FROM (__CLEANED__)))
 """
 
