@@ -498,3 +498,50 @@ SELECT {_ALL_RAW}, problems FROM (
   FROM trip_records)
 WHERE len(problems) > 0
 """
+
+_DUCK_TYPE = ("CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' "
+              "WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int' WHEN 'BOOLEAN' THEN 'boolean' "
+              "ELSE lower(data_type) END")
+_COLUMNS = f"""
+(SELECT table_name, column_name AS name, {_DUCK_TYPE} AS type,
+        CAST(ordinal_position AS INTEGER) AS pos
+ FROM information_schema.columns WHERE column_name <> 'month')
+"""
+
+SCHEMA_DIFF_SQL = f"""
+WITH c AS (SELECT name, type, pos FROM {_COLUMNS} WHERE table_name = 'trip_records'),
+t AS (SELECT * FROM {_COLUMNS} WHERE table_name IN ('trip_records', 'trip_records_v2')),
+tabs AS (SELECT DISTINCT table_name FROM t),
+exact AS (SELECT tabs.table_name, c.name, c.type AS ctype, c.pos AS cpos, t.type AS ttype,
+                 t.pos AS tpos
+          FROM tabs CROSS JOIN c LEFT JOIN t ON t.table_name = tabs.table_name AND t.name = c.name),
+alike AS (SELECT e.table_name, e.name, e.ctype, min(t.name) AS aname, min(t.type) AS atype
+          FROM exact e JOIN t ON t.table_name = e.table_name AND lower(t.name) = lower(e.name)
+               AND t.name NOT IN (SELECT name FROM c)
+          WHERE e.ttype IS NULL GROUP BY 1, 2, 3)
+SELECT table_name, name AS column_name, 'type' AS kind, ctype AS expected, ttype AS actual
+  FROM exact WHERE ttype IS NOT NULL AND ttype <> ctype
+UNION ALL
+SELECT table_name, name, 'order', CAST(cpos AS VARCHAR), CAST(tpos AS VARCHAR)
+  FROM exact WHERE ttype = ctype AND tpos <> cpos
+UNION ALL
+SELECT table_name, name, 'case', NULL, aname FROM alike
+UNION ALL
+SELECT table_name, name, 'type', ctype, atype FROM alike WHERE atype <> ctype
+UNION ALL
+SELECT e.table_name, e.name, 'missing', e.ctype, NULL FROM exact e
+  WHERE e.ttype IS NULL AND NOT EXISTS (SELECT 1 FROM alike a WHERE a.table_name = e.table_name
+                                        AND a.name = e.name)
+UNION ALL
+SELECT table_name, name, 'extra', NULL, type FROM t
+  WHERE lower(name) NOT IN (SELECT lower(name) FROM c)
+"""
+
+COLUMN_NAME_MAP_SQL = """
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name AS source_name,
+       regexp_replace(lower(column_name), '[^a-z0-9]', '_', 'g') AS normalized_name,
+       count(*) OVER (PARTITION BY table_name,
+                      regexp_replace(lower(column_name), '[^a-z0-9]', '_', 'g')) > 1 AS collides
+FROM information_schema.columns
+WHERE table_name IN ('trip_records', 'trip_records_v2', 'taxi_zones')
+"""
