@@ -260,13 +260,19 @@ def with_pickup_cell(staged: DataFrame) -> DataFrame:
                                "cell_lat": grid_cell("start_lat")})
 
 
-def distinct_cells(staged: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct pickup grid cells per day (HyperLogLog++ sketches)."""
+def distinct_cells(staged: DataFrame) -> DataFrame:
+    """Number of distinct pickup grid cells per day, with the day's trips.
+
+    Two aggregations: trips per (day, cell), combined map-side so a hot cell costs one partial
+    row per task, then cells and trips per day. Distinct (day, cell) pairs are bounded by the
+    grid, so the exact count costs no more than a sketch; a HyperLogLog sketch was measured to
+    miss a 5% bound at the small per-day cardinalities found here.
+    """
     df = with_pickup_cell(staged.where(F.col("trip_pickup_datetime").isNotNull()))
     df = df.withColumn("pickup_date", calendar_date("trip_pickup_datetime"))
-    return df.groupBy("pickup_date").agg(
-        _count().alias("trips"),
-        F.approx_count_distinct(F.struct("cell_lon", "cell_lat"), rsd).alias("distinct_cells"))
+    per_cell = df.groupBy("pickup_date", "cell_lon", "cell_lat").agg(_count().alias("n"))
+    return per_cell.groupBy("pickup_date").agg(
+        F.sum("n").cast("bigint").alias("trips"), _count().alias("distinct_cells"))
 
 
 def approx_distinct_pickup_cells(spark: SparkSession, root: str) -> DataFrame:
@@ -588,3 +594,16 @@ FROM {_HARMONIZED} h LEFT JOIN rate_codes r
   ON NOT (CAST(h.rate_code AS VARCHAR) ILIKE '%nan') AND h.rate_code = CAST(r.rate_code AS DOUBLE)
 GROUP BY 1, 2
 """
+
+DISTINCT_CELLS_SQL = f"""
+SELECT pickup_date, count(*) AS trips,
+       count(DISTINCT (floor(start_lon * 100), floor(start_lat * 100))) AS distinct_cells
+FROM {_S} WHERE trip_pickup_datetime IS NOT NULL GROUP BY 1
+"""
+
+HEAVY_CELLS_SQL = f"""
+SELECT CAST(floor(start_lon * 100) AS BIGINT) AS cell_lon,
+       CAST(floor(start_lat * 100) AS BIGINT) AS cell_lat, count(*) AS trips
+FROM {_S} GROUP BY 1, 2
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM {_S})
+"""
