@@ -127,3 +127,60 @@ def test_holdout_eval_matches_numpy(spark):
         assert np.isclose(r.mae, np.mean(np.abs(err)), rtol=1e-6)
         sst = np.sum((te.fare_amt - te.fare_amt.mean()) ** 2)
         assert np.isclose(r.r2, 1 - np.sum(err ** 2) / sst, rtol=1e-6, atol=1e-9)
+
+
+def test_scoring_drift_and_reports_match_recomputation(spark):
+    root = data_dir("sf0.001")
+    fitted = {r.month: r for r in jobs.fare_model_month(spark, root).collect()}
+    scored = models.batch_fare_scoring(spark, root)
+    staged = staged_trips(spark, root)
+    assert scored.count() == staged.count()
+    for r in scored.collect():
+        feats = [r.trip_distance, r.trip_duration, r.haversine_distance]
+        m = fitted.get(r.month)
+        usable = all(v is not None and v == v for v in feats)
+        if not usable or m is None or m.intercept is None:
+            assert r.prediction is None
+            continue
+        want = (m.intercept + m.coef_trip_distance * float(feats[0])
+                + m.coef_trip_duration * feats[1] + m.coef_haversine_distance * feats[2])
+        assert abs(r.prediction - want) <= 1e-9 * max(1.0, abs(want))
+        if r.fare_amt is not None:
+            assert abs(r.residual - (r.fare_amt - r.prediction)) <= 1e-9 * max(1.0, abs(r.fare_amt))
+    drift = {r.month: r for r in models.model_coefficient_drift(spark, root).collect()}
+    months = sorted(m for m, r in fitted.items() if r.intercept is not None)
+    assert drift[months[0]].d_intercept is None
+    for prev, cur in zip(months, months[1:]):
+        assert abs(drift[cur].d_intercept - (fitted[cur].intercept - fitted[prev].intercept)) < 1e-9
+
+
+def test_anomalies_are_beyond_three_rmse(spark):
+    root = data_dir("sf0.001")
+    reload = jobs.fare_model_reload(spark, root).toPandas()
+    reload["res"] = reload.fare_amt - reload.prediction
+    rmse = reload.groupby("month").res.apply(lambda r: float(np.sqrt(np.mean(r ** 2))))
+    want = sum(int((abs(g.res) > 3 * rmse[m]).sum()) for m, g in reload.groupby("month"))
+    got = models.fare_anomalies_by_residual(spark, root).collect()
+    assert len(got) == want
+    assert all(abs(r.residual) > 3 * rmse[r.month] for r in got)
+
+
+def test_v2_models_match_numpy(spark):
+    from hackney.plans.inputs import staged_trips_v2
+    root = data_dir("sf0.01")
+    got = {r.month: r for r in models.fare_model_v2(spark, root).collect()}
+    pdf = training_rows(staged_trips_v2(spark, root), ["month"]).toPandas()
+    for m, g in pdf.groupby("month"):
+        beta = _numpy_fit(np.vstack(g.features.to_numpy()), g.fare_amt.to_numpy())
+        r = got[m]
+        assert np.allclose([r.intercept, r.coef_trip_distance, r.coef_trip_duration,
+                            r.coef_haversine_distance], beta, rtol=1e-6, atol=1e-6)
+
+
+def test_clusters_and_tuned_model_are_well_formed(spark):
+    root = data_dir("sf0.001")
+    clusters = models.pickup_clusters(spark, root).collect()
+    assert len(clusters) == 8
+    assert sum(r.trips for r in clusters) == staged_trips(spark, root).count()
+    tuned = models.fare_model_tuned(spark, root).first()
+    assert tuned.reg_param in (0.0, 0.01, 0.1, 1.0) and tuned.cv_rmse > 0
