@@ -18,11 +18,15 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "hackney", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None,
+                  advisory_partition_bytes: int = 256 * 1024 * 1024) -> SparkSession:
     """Create or reuse a session configured for the trip jobs.
 
-    Adaptive execution stays on so Spark coalesces small shuffle partitions and splits skewed
-    ones at run time. The UI is off: batch jobs need no web server.
+    Adaptive execution stays on so Spark coalesces small shuffle partitions toward
+    ``advisory_partition_bytes`` and splits skewed ones at run time; on a large cluster set
+    ``shuffle_partitions`` high (thousands) and let it coalesce. Streaming state lives in
+    RocksDB, which keeps billions of message ids on local disk with checkpointed changes rather
+    than in executor memory. The UI is off: batch jobs need no web server.
     """
     builder = (
         SparkSession.builder.appName(app_name)
@@ -30,6 +34,9 @@ def build_session(app_name: str = "hackney", master: str | None = None,
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(advisory_partition_bytes))
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     )

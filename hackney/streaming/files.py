@@ -25,7 +25,7 @@ from hackney.streaming.meter import run_available
 LANDED_SCHEMA = T.StructType(RAW_CONTRACT.fields + [T.StructField(MONTH, T.StringType(), True)])
 
 
-def landed_files(spark: SparkSession, landing: str, files_per_batch: int = 1) -> DataFrame:
+def landed_files(spark: SparkSession, landing: str, files_per_batch: int = 8) -> DataFrame:
     """Monthly trip files landing in a folder, read as a stream with the contract schema plus
     the month label. The contract is checked against each file's footer when it is staged."""
     ensure_utc(spark)
@@ -46,7 +46,7 @@ def stage_batches(staged_root: str) -> Callable[[DataFrame, int], None]:
 
 
 def stage_landing(spark: SparkSession, landing: str, staged_root: str, checkpoint: str,
-                  files_per_batch: int = 1) -> None:
+                  files_per_batch: int = 8) -> None:
     """Stage every file that has landed and not yet been staged, then stop."""
     stream = landed_files(spark, landing, files_per_batch)
     run_available(stream.writeStream.foreachBatch(stage_batches(staged_root)), checkpoint)
