@@ -19,12 +19,13 @@ def dedup_rows(df: DataFrame) -> DataFrame:
     return df.dropDuplicates()
 
 
-def fill_nulls(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
+def fill_nulls(df: DataFrame, defaults: dict[str, object], codes_as_text: bool = False) -> DataFrame:
     """Replace missing values with per-column defaults, respecting each column's type.
 
     For numeric columns NULL and NaN are missing and take a numeric default. Text defaults apply
-    only to text columns; a text default aimed at a numeric column leaves it unchanged, since no
-    numeric value can represent it. Every named column must exist.
+    to text columns. A text default aimed at a numeric column leaves it unchanged, since no
+    numeric value can represent it, unless ``codes_as_text`` is set: then the column becomes
+    text (NaN turning into NULL first) and takes the default. Every named column must exist.
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in defaults if c not in types]
@@ -40,6 +41,9 @@ def fill_nulls(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
             exprs[name] = F.coalesce(c, F.lit(value).cast(dt))
         elif isinstance(dt, T.StringType) and isinstance(value, str):
             exprs[name] = F.coalesce(c, F.lit(value))
+        elif codes_as_text and isinstance(dt, T.NumericType) and isinstance(value, str):
+            as_number = F.when(~F.isnan(c), c) if isinstance(dt, (T.DoubleType, T.FloatType)) else c
+            exprs[name] = F.coalesce(as_number.cast("string"), F.lit(value))
     return df.withColumns(exprs) if exprs else df
 
 

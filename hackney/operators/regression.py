@@ -11,6 +11,7 @@ singular relative to its scale, that is when the fit is not unique.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -45,6 +46,26 @@ def training_rows(staged: DataFrame, keys: list[str], on_invalid: str = "skip")
     return df.select(*keys, F.array(*cols).alias("features"), F.col(LABEL).alias(LABEL))
 
 
+def assemble_features(staged: DataFrame, keys: list[str], on_invalid: str = "error",
+                      out: str = "features") -> DataFrame:
+    """MLlib feature vectors: ``keys``, ``out`` (a vector of ``FEATURES`` in order) and the label.
+
+    ``VectorAssembler`` raises on a NULL or NaN feature with ``on_invalid="error"`` and drops
+    the row with ``"skip"``; rows with a NULL or NaN label follow the same rule.
+    """
+    if on_invalid not in ("error", "skip"):
+        raise ValueError("on_invalid must be 'skip' or 'error'")
+    df = staged.select(*keys, *[F.col(c).cast("double").alias(c) for c in FEATURES], LABEL)
+    label_ok = usable(F.col(LABEL))
+    if on_invalid == "skip":
+        df = df.where(label_ok)
+    else:
+        df = df.withColumn(LABEL, F.when(label_ok, F.col(LABEL)).otherwise(
+            F.raise_error(F.lit("training row with NULL or NaN label"))))
+    assembler = VectorAssembler(inputCols=FEATURES, outputCol=out, handleInvalid=on_invalid)
+    return assembler.transform(df).select(*keys, out, LABEL)
+
+
 def skipped_rows(staged: DataFrame, keys: list[str]) -> DataFrame:
     """Per group, how many staged rows the training table leaves out."""
     ok = usable(F.col(LABEL))

@@ -222,3 +222,38 @@ def test_zone_assignment_with_extreme_bounds(spark):
     got = {(r.x, r.y): r.z for r in assign_zones(pts, zones, [("z", "x", "y")]).collect()}
     assert got == {(0.5, 0.5): 3, (150.0, 80.0): 50, (5.0e6, 0.0): 50, (12.0, 15.0): 50,
                    (float("inf"), 0.0): None}
+
+
+def test_fill_codes_as_text(spark):
+    df = spark.createDataFrame([(None,), (NAN,), (1.0,)], "Rate_Code double")
+    out = [r.Rate_Code for r in fill_nulls(df, {"Rate_Code": "Standard"},
+                                           codes_as_text=True).collect()]
+    assert out == ["Standard", "Standard", "1.0"]
+
+
+def test_assemble_features_skip_and_error(spark):
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    from hackney.operators.regression import assemble_features
+    rows = [(1.5, 2.0, 3.0, 10.0), (None, 2.0, 3.0, 10.0), (1.0, NAN, 3.0, 10.0),
+            (1.0, 2.0, 3.0, NAN), (2.0, 3.0, 4.0, 12.0)]
+    df = spark.createDataFrame(rows, "trip_distance float, trip_duration double, "
+                                     "haversine_distance double, fare_amt double")
+    kept = assemble_features(df, [], on_invalid="skip").collect()
+    assert [list(r.features) for r in kept] == [[1.5, 2.0, 3.0], [2.0, 3.0, 4.0]]
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        assemble_features(df, [], on_invalid="error").collect()
+
+
+def test_staging_is_the_same_with_ansi_off(spark):
+    from hackney.plans.inputs import staged_trips
+    from tests.conftest import data_dir
+    root = data_dir("odd")
+    on = staged_trips(spark, root).collect()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        off = staged_trips(spark, root).collect()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert sorted(str(tuple(r)) for r in on) == sorted(str(tuple(r)) for r in off)
