@@ -131,21 +131,24 @@ def target_month() -> F.Column:
 def merge_late(spark: SparkSession, staged_root: str, work_root: str) -> list[str]:
     """Move late-filed trips of a staged zone into the partition of their pickup month.
 
-    Only partitions that gain or lose rows are rewritten: their merged rows (equal rows across
-    files counted once) are first written to a work folder, then each affected month of the
-    zone is replaced from there. Returns the rewritten months.
+    Within each target partition, rows equal in every staged column but ``month`` count once,
+    so a late trip present in both files appears once. Only partitions that change are
+    rewritten: those gaining or losing late rows and those holding equal rows. Their merged rows
+    are first written to a work folder, then each affected month of the zone is replaced from
+    there. Returns the rewritten months.
     """
-    staged = read_staged(spark, staged_root)
-    late = staged.where(target_month() != F.col(MONTH))
-    affected = sorted({m for r in late.select(MONTH, target_month().alias("t")).distinct()
-                      .collect() for m in (r[MONTH], r["t"])})
+    staged = read_staged(spark, staged_root).withColumn("_target", target_month())
+    values = [c for c in STAGED_COLUMNS if c != MONTH]
+    late = staged.where(F.col("_target") != F.col(MONTH))
+    moved = {m for r in late.select(MONTH, "_target").distinct().collect()
+             for m in (r[MONTH], r["_target"])}
+    repeated = {r["_target"] for r in staged.groupBy(*values, "_target").count()
+                .where(F.col("count") > 1).select("_target").distinct().collect()}
+    affected = sorted(moved | repeated)
     if not affected:
         return []
-    moved = (staged.withColumn("_target", target_month())
-             .where(F.col("_target").isin(affected)))
-    merged = (moved.drop(MONTH).dropDuplicates([c for c in STAGED_COLUMNS if c != MONTH]
-                                               + ["_target"])
-              .withColumnRenamed("_target", MONTH))
+    merged = (staged.where(F.col("_target").isin(affected)).drop(MONTH)
+              .dropDuplicates(values + ["_target"]).withColumnRenamed("_target", MONTH))
     pending = f"{work_root}/merge_pending"
     write_months(merged.select(*STAGED_COLUMNS), pending, affected)
     ready = read_zone(spark, pending, STAGED_SCHEMA)

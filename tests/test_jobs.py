@@ -9,7 +9,8 @@ from hackney.plans import jobs, merges, summaries
 from hackney.plans.inputs import staged_trips
 from hackney.plans.staging import stage
 from hackney.sources.contracts import SchemaMismatchError
-from hackney.sources.tables import read_zone, write_month, zone_months
+from hackney.operators.summary import daily_metrics
+from hackney.sources.tables import read_zone, write_month, write_months, zone_months
 from hackney.presets import RAW_CONTRACT, STAGED_COLUMNS
 from tests.conftest import data_dir
 
@@ -52,7 +53,6 @@ def test_stale_rows_removed_when_month_has_none(spark, scratch):
     zone = f"{scratch}/staged"
     staged = staged_trips(spark, data_dir(ROOT_NAME))
     months = jobs.source_months(staged)
-    from hackney.sources.tables import write_months
     write_months(staged, zone, months)
     write_months(staged.where(F.col("month") != months[0]), zone, months)
     back = jobs.read_staged(spark, zone)
@@ -85,7 +85,6 @@ def test_summary_survives_failed_fit(spark, scratch, monkeypatch):
     src = jobs.raw_source(spark, root)
     months = jobs.source_months(src)
     zones = jobs.Zones(scratch)
-    from hackney.sources.tables import write_months
     write_months(stage(src), zones.staged, months)
 
     def broken(*args, **kwargs):
@@ -125,7 +124,6 @@ def test_upsert_summary_equals_whole_group_summary(spark):
     root = data_dir(ROOT_NAME)
     got = merges.upsert_daily_summary(spark, root)
     staged = summaries.with_day_fields(staged_trips(spark, root))
-    from hackney.operators.summary import daily_metrics
     want = daily_metrics(staged)
     cols = ["pickup_date", "time_bin", "total_passengers", "total_trips"]
     assert _rows(got, cols) == _rows(want, cols)
@@ -146,3 +144,15 @@ def test_write_month_validates_label(spark, scratch):
     df = spark.createDataFrame([(1,)], "a int")
     with pytest.raises(ValueError):
         write_month(df, scratch, "2009-1")
+
+
+def test_merge_collapses_copies_in_months_without_late_trips(spark, scratch):
+    root = data_dir(ROOT_NAME)
+    staged = staged_trips(spark, root)
+    on_time = staged.where(F.date_format("trip_pickup_datetime", "yyyy-MM") == F.col("month"))
+    one = on_time.where(F.col("month") == "2009-03").limit(5)
+    zone = f"{scratch}/staged"
+    write_months(on_time.where(F.col("month") == "2009-03").unionByName(one), zone, ["2009-03"])
+    assert merges.merge_late(spark, zone, scratch) == ["2009-03"]
+    back = jobs.read_staged(spark, zone)
+    assert back.count() == on_time.where(F.col("month") == "2009-03").dropDuplicates().count()
