@@ -276,12 +276,11 @@ def fare_model_reload(spark: SparkSession, root: str) -> DataFrame:
 
 
 def process_month(spark: SparkSession, root: str) -> DataFrame:
-    """Stage every month, then turn it into training table, stored model and daily summary
-    (run twice to show a rerun replaces); return the summary read back."""
+    """Stage every month, then turn it into training table, stored model and daily summary;
+    return the summary read back."""
     zones = Zones(new_work_dir(spark, "process"))
     months = staged_zone(spark, root, zones)
     process(spark, zones, months)
-    process(spark, zones, months)
     return read_summary(spark, zones.summary).orderBy(MONTH, "rank")
 
 

@@ -156,3 +156,18 @@ def test_merge_collapses_copies_in_months_without_late_trips(spark, scratch):
     assert merges.merge_late(spark, zone, scratch) == ["2009-03"]
     back = jobs.read_staged(spark, zone)
     assert back.count() == on_time.where(F.col("month") == "2009-03").dropDuplicates().count()
+
+
+def test_process_rerun_replaces_outputs(spark, scratch):
+    root = data_dir(ROOT_NAME)
+    zones = jobs.Zones(scratch)
+    months = jobs.staged_zone(spark, root, zones)
+    jobs.process(spark, zones, months)
+    first = (_rows(jobs.read_summary(spark, zones.summary)),
+             read_zone(spark, zones.training, jobs.TRAINING_SCHEMA).count(),
+             _rows(jobs.load_models(spark, zones.models)))
+    jobs.process(spark, zones, months)
+    second = (_rows(jobs.read_summary(spark, zones.summary)),
+              read_zone(spark, zones.training, jobs.TRAINING_SCHEMA).count(),
+              _rows(jobs.load_models(spark, zones.models)))
+    assert first == second
