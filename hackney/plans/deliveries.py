@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.plans.inputs import DELIVERIES, TRIPS, TRIPS_V2, table
+from hackney.plans.jobs import ingest
 from hackney.presets import LAYOUT_V1, LAYOUT_V2, MONTH
+from hackney.session import path_exists
 
 
 def latest_ok(deliveries: DataFrame) -> DataFrame:
@@ -48,6 +50,34 @@ def record_done(done_root: str, landed: DataFrame) -> None:
     landed.select("delivery_id").write.mode("append").parquet(done_root)
 
 
+def read_done(spark: SparkSession, done_root: str) -> DataFrame:
+    """The persisted done set (empty when nothing has been landed yet)."""
+    if not path_exists(spark, done_root):
+        return spark.createDataFrame([], "delivery_id bigint")
+    return spark.read.schema("delivery_id bigint").parquet(done_root)
+
+
+def land_deliveries(spark: SparkSession, deliveries: DataFrame, source: DataFrame,
+                    raw_root: str, done_root: str, layout: str = LAYOUT_V1,
+                    limit: int | None = None) -> list[str]:
+    """Ingest the planned deliveries of one layout month by month, recording each landed
+    delivery id in the done set right after its month is written.
+
+    ``source`` holds that layout's monthly rows with a ``month`` label. A stop at any point
+    leaves the done set naming exactly the months already landed, so running again lands only
+    the rest. ``limit`` caps how many months this call lands. Returns the months landed.
+    """
+    plan = (still_to_ingest(deliveries, read_done(spark, done_root))
+            .where(F.col("layout") == layout).orderBy(MONTH).collect())
+    landed = []
+    for row in plan[:limit] if limit is not None else plan:
+        ingest(source, raw_root, [row[MONTH]])
+        record_done(done_root, spark.createDataFrame([(row["delivery_id"],)],
+                                                     "delivery_id bigint"))
+        landed.append(row[MONTH])
+    return landed
+
+
 def months_to_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Monthly deliveries still to ingest, given an (initially empty) persisted done set."""
     return still_to_ingest(table(spark, root, DELIVERIES))

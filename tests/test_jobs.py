@@ -171,3 +171,20 @@ def test_process_rerun_replaces_outputs(spark, scratch):
               read_zone(spark, zones.training, jobs.TRAINING_SCHEMA).count(),
               _rows(jobs.load_models(spark, zones.models)))
     assert first == second
+
+
+def test_landing_resumes_from_done_set(spark, scratch):
+    from hackney.plans import deliveries
+    root = data_dir(ROOT_NAME)
+    log = spark.read.parquet(f"{root}/delivery_log.parquet")
+    src = jobs.raw_source(spark, root)
+    raw, done = f"{scratch}/raw", f"{scratch}/done"
+    first = deliveries.land_deliveries(spark, log, src, raw, done, limit=5)
+    left = deliveries.still_to_ingest(log, deliveries.read_done(spark, done))
+    assert set(first).isdisjoint({r.month for r in left.where("layout = 'v1'").collect()})
+    rest = deliveries.land_deliveries(spark, log, src, raw, done)
+    assert len(first) == 5 and sorted(first + rest) == sorted(
+        r.month for r in deliveries.latest_ok(log).where("layout = 'v1'").collect())
+    assert deliveries.land_deliveries(spark, log, src, raw, done) == []
+    assert read_zone(spark, raw, RAW_CONTRACT).count() == src.where(
+        F.col("month").isin(first + rest)).count()
