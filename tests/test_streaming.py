@@ -111,3 +111,31 @@ def test_file_stream_restart_equals_batch_staging(spark, scratch):
     want = staged_trips(spark, root)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_watermark_drops_messages_behind_it(spark, scratch):
+    # Messages below are made up for the test; only pickup times matter.
+    def msg(i, pickup):
+        body = ('{"vendor":"VTS","pickup":"2009-12-01 %s:00","dropoff":"2009-12-01 23:59:00",'
+                '"passengers":1,"distance":1.0,"start":[-73.9,40.7],"end":[-73.9,40.7],'
+                '"fare":5.0}' % pickup)
+        ts = dt.datetime(2009, 12, 1, 23, 0, 0)
+        return (i, "dev", ts, ts, body)
+
+    schema = ("msg_id long, device_id string, sent_at timestamp, received_at timestamp, "
+              "body string")
+    # Chained stateful operators drop rows behind the watermark of the batch before last, so
+    # the late message comes two batches after the one that moved the watermark past it.
+    batches = [[msg(1, "10:05"), msg(2, "10:20"), msg(3, "11:10"), msg(4, "12:30")],
+               [msg(7, "14:00")],
+               [msg(5, "09:30"), msg(6, "10:40")]]
+    for k, rows in enumerate(batches):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(
+            f"{scratch}/landing/part={k}")
+    stream = meter.message_stream(spark, f"{scratch}/landing", files_per_batch=1)
+    agg = meter.watermarked_hourly_counts(meter.parsed_trips(stream))
+    out = f"{scratch}/windows"
+    meter.run_available(agg.writeStream.outputMode("append").format("parquet")
+                        .option("path", out), f"{scratch}/ck")
+    got = {r.window_start.hour: r.trips for r in spark.read.schema(agg.schema).parquet(out).collect()}
+    assert got == {10: 3, 11: 1}
