@@ -8,7 +8,7 @@ per-day aggregates, never over raw trips, so no group is larger than the days in
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney.functions import (calendar_date, day_part, grid_cell, month_label, trim_blank_upper,
@@ -28,7 +28,7 @@ def _count():
     return F.count(F.lit(1))
 
 
-def speed_kmh() -> F.Column:
+def speed_kmh() -> Column:
     return F.col("haversine_distance") / (F.col("trip_duration") / 60.0)
 
 
@@ -89,7 +89,7 @@ def null_island_trips(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- distance, payments, rates, vendors ------------------------------------------------------
 
-def distance_band() -> F.Column:
+def distance_band() -> Column:
     d = F.col("haversine_distance")
     return (F.when(d < 1, "0-1").when(d < 2, "1-2").when(d < 5, "2-5").when(d < 10, "5-10")
             .otherwise("10+"))

@@ -13,7 +13,7 @@ redoes any step that stopped half-way, which is safe because its writes replace
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +23,8 @@ from hackney.operators.regression import (COEF_NAMES, fit_ols, prediction, skipp
 from hackney.plans.inputs import DELIVERIES, TRIPS, raw_trips, table
 from hackney.plans.staging import STAGED_TRIPS_SQL, stage
 from hackney.plans.summaries import DAILY_SUMMARY_SQL, SUMMARY_COLUMNS, summarize
-from hackney.presets import LAYOUT_V1, MONTH, RAW_COLUMNS, RAW_CONTRACT, STAGED_COLUMNS
+from hackney.presets import (FEATURES, LABEL, LAYOUT_V1, MONTH, RAW_COLUMNS, RAW_CONTRACT,
+                             STAGED_COLUMNS)
 from hackney.session import ensure_utc, new_work_dir, path_exists, write_text
 from hackney.sources.contracts import require_schema
 from hackney.sources.tables import (check_month, read_zone, table_path, write_month,
@@ -250,6 +251,34 @@ def training_table_month(spark: SparkSession, root: str) -> DataFrame:
     return read_zone(spark, zones.training, TRAINING_SCHEMA).select(MONTH, "features", "fare_amt")
 
 
+def skip_reasons(staged: DataFrame) -> DataFrame:
+    """Per month: staged rows, training rows, skipped rows, and how many rows miss each input of
+    the fare model (a row may miss several). Explains why the training table is smaller than the
+    staged month, typically unparseable times leaving no duration."""
+    def missing(c: str) -> Column:
+        v = F.col(c).cast("double")
+        return F.count(F.when(v.isNull() | F.isnan(v), 1))
+
+    ok = F.lit(True)
+    for c in (*FEATURES, LABEL):
+        v = F.col(c).cast("double")
+        ok = ok & v.isNotNull() & ~F.isnan(v)
+    return (staged.groupBy(MONTH).agg(
+        F.count(F.lit(1)).alias("staged_rows"), F.count(F.when(ok, 1)).alias("training_rows"),
+        missing("trip_distance").alias("missing_trip_distance"),
+        missing("trip_duration").alias("missing_trip_duration"),
+        missing("haversine_distance").alias("missing_haversine_distance"),
+        missing("fare_amt").alias("missing_fare_amt"))
+        .withColumn("skipped_rows", F.col("staged_rows") - F.col("training_rows"))
+        .select(MONTH, "staged_rows", "training_rows", "skipped_rows", "missing_trip_distance",
+                "missing_trip_duration", "missing_haversine_distance", "missing_fare_amt"))
+
+
+def training_skip_report(spark: SparkSession, root: str) -> DataFrame:
+    """Why staged trips are left out of each month's training table."""
+    return skip_reasons(stage(raw_source(spark, root)))
+
+
 def fare_model_month(spark: SparkSession, root: str) -> DataFrame:
     """Fit and store one least-squares fare model per month; return the stored models."""
     zones = Zones(new_work_dir(spark, "models"))
@@ -369,3 +398,19 @@ SELECT m.month, CAST(coalesce(raw.n, 0) AS BIGINT) AS raw_rows,
 FROM months m LEFT JOIN raw USING (month) LEFT JOIN st USING (month) LEFT JOIN tr USING (month)
   LEFT JOIN su USING (month)
 """
+
+_MISSING_SQL = "count(*) FILTER (WHERE NOT {u})"
+TRAINING_SKIP_SQL = f"""
+SELECT month, count(*) AS staged_rows,
+  count(*) FILTER (WHERE {" AND ".join(_USABLE_SQL.format(c=c) for c in
+                                       ("CAST(trip_distance AS DOUBLE)", "trip_duration",
+                                        "haversine_distance", "fare_amt"))}) AS training_rows,
+  count(*) - count(*) FILTER (WHERE {" AND ".join(_USABLE_SQL.format(c=c) for c in
+                                       ("CAST(trip_distance AS DOUBLE)", "trip_duration",
+                                        "haversine_distance", "fare_amt"))}) AS skipped_rows,
+  {_MISSING_SQL.format(u=_USABLE_SQL.format(c="CAST(trip_distance AS DOUBLE)"))} AS missing_trip_distance,
+  {_MISSING_SQL.format(u=_USABLE_SQL.format(c="trip_duration"))} AS missing_trip_duration,
+  {_MISSING_SQL.format(u=_USABLE_SQL.format(c="haversine_distance"))} AS missing_haversine_distance,
+  {_MISSING_SQL.format(u=_USABLE_SQL.format(c="fare_amt"))} AS missing_fare_amt
+FROM ({STAGED_TRIPS_SQL}) GROUP BY month
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hackney.functions import calendar_date, day_part, month_label
@@ -123,7 +123,7 @@ def upsert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- late-filed trips -----------------------------------------------------------------------
 
-def target_month() -> F.Column:
+def target_month() -> Column:
     """The month a staged trip happened in; NULL pickups stay in their file's month."""
     return F.coalesce(month_label("trip_pickup_datetime"), F.col(MONTH))
 
