@@ -401,17 +401,25 @@ def busiest_hour_per_day(spark: SparkSession, root: str) -> DataFrame:
 def longest_trips(staged: DataFrame, top: int = 3) -> DataFrame:
     """Each day's trips ranked by great-circle distance, rank <= ``top``, ties included.
 
-    rank is 1 + the number of the day's trips with a strictly greater distance. The filter on
-    ``rank()`` lets Spark insert a group limit before the shuffle, so each task sends at most
-    its own top rows per day (plus ties) and no day's trips are gathered in one task.
+    rank is 1 + the number of the day's trips with a strictly greater distance. Trips are first
+    counted per (day, distance), which Spark combines map-side, so even a huge group of identical
+    trips is one row. Each day's ``top`` largest distinct distances (a ``dense_rank`` filter that
+    Spark limits per task before the shuffle) then give the distances that can rank, with their
+    ranks; that small table is broadcast back onto the trips. No day's trips meet in one task.
     """
     df = (staged.where(F.col("trip_pickup_datetime").isNotNull() & usable("haversine_distance"))
           .withColumn("pickup_date", calendar_date("trip_pickup_datetime")))
+    per_distance = df.groupBy("pickup_date", "haversine_distance").agg(_count().alias("n"))
     w = Window.partitionBy("pickup_date").orderBy(F.col("haversine_distance").desc())
+    leaders = (per_distance.withColumn("dr", F.dense_rank().over(w)).where(F.col("dr") <= top)
+               .withColumn("greater", F.coalesce(F.sum("n").over(
+                   w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+               .where(F.col("greater") < top)
+               .select("pickup_date", "haversine_distance",
+                       (F.col("greater") + 1).cast("int").alias("rank")))
     cols = ["pickup_date", "rank", "haversine_distance", "trip_pickup_datetime", "start_lon",
             "start_lat", "end_lon", "end_lat", "fare_amt"]
-    return (df.withColumn("rank", F.rank().over(w)).where(F.col("rank") <= top)
-            .select(*cols))
+    return df.join(broadcast_if_small(leaders), ["pickup_date", "haversine_distance"]).select(*cols)
 
 
 def longest_trips_per_day(spark: SparkSession, root: str) -> DataFrame:

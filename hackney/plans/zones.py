@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hackney.functions import calendar_date, day_part
+from hackney.operators.lookup import broadcast_if_small
 from hackney.operators.zones import assign_zones
 from hackney.plans.inputs import ZONES, staged_trips, table
 from hackney.plans.summaries import STAGED_WITH_DAY_SQL
@@ -91,7 +92,7 @@ def airport_days(zt: DataFrame, zones: DataFrame) -> DataFrame:
                 .select(F.col("zone_id").alias("pickup_zone_id")).distinct()
                 .withColumn("is_airport", F.lit(True)))
     df = (zt.withColumn("pickup_date", calendar_date("trip_pickup_datetime"))
-          .join(F.broadcast(airports), "pickup_zone_id", "left"))
+          .join(broadcast_if_small(airports), "pickup_zone_id", "left"))
     air = F.coalesce(F.col("is_airport"), F.lit(False))
     return (df.groupBy("pickup_date")
             .agg(F.count(F.when(air, 1)).alias("airport_trips"), _count().alias("all_trips"),

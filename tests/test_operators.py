@@ -257,3 +257,17 @@ def test_staging_is_the_same_with_ansi_off(spark):
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
     assert sorted(str(tuple(r)) for r in on) == sorted(str(tuple(r)) for r in off)
+
+
+def test_longest_trips_with_a_huge_tie(spark):
+    from hackney.plans.analytics import longest_trips
+    base = dt.datetime(2009, 1, 5, 10, 0, 0)
+    rows = [(base, 5.0, 1.0)] * 200 + [(base, 7.0, 2.0), (base, 4.0, 3.0), (base, 5.0, 9.0)]
+    rows += [(base + dt.timedelta(days=1), float(d), 1.0) for d in (1, 2, 3, 3, 4)]
+    df = spark.createDataFrame(rows, "trip_pickup_datetime timestamp, haversine_distance double, "
+                                     "fare_amt double")
+    for c in ("start_lon", "start_lat", "end_lon", "end_lat"):
+        df = df.withColumn(c, F.lit(0.0))
+    got = longest_trips(df).groupBy("pickup_date", "rank").count().collect()
+    got = {(r.pickup_date.day, r.rank): r["count"] for r in got}
+    assert got == {(5, 1): 1, (5, 2): 201, (6, 1): 1, (6, 2): 2}

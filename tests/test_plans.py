@@ -18,7 +18,8 @@ def test_bounds_filter_reaches_the_scan(spark):
 
 
 def test_top_k_is_limited_before_the_shuffle(spark):
-    assert "WindowGroupLimit" in _plan(analytics.longest_trips_per_day(spark, data_dir("sf0.001")))
+    plan = _plan(analytics.longest_trips_per_day(spark, data_dir("sf0.001")))
+    assert "WindowGroupLimit" in plan and "BroadcastHashJoin" in plan
 
 
 def test_zone_lookup_is_a_broadcast_equi_join(spark):
