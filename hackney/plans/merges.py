@@ -7,10 +7,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hackney.functions import calendar_date, day_part, month_label
-from hackney.plans.jobs import (STAGED_SCHEMA, Zones, raw_source, read_staged, source_months,
-                                write_summary)
+from hackney.plans.jobs import (STAGED_SCHEMA, Zones, raw_source, read_staged, read_summary,
+                                source_months, write_summary)
 from hackney.plans.staging import STAGED_TRIPS_SQL, stage
 from hackney.plans.summaries import DAILY_SUMMARY_SQL, STAGED_WITH_DAY_SQL, SUMMARY_COLUMNS
 from hackney.presets import MONTH, STAGED_COLUMNS
@@ -53,7 +54,6 @@ def load_summary_table(spark: SparkSession, root: str) -> DataFrame:
     src = raw_source(spark, root)
     months = source_months(src)
     write_summary(stage(src), zones.summary, months)
-    from hackney.plans.jobs import read_summary
     summary = read_summary(spark, zones.summary)
     name = f"daily_summary_{uuid.uuid4().hex[:8]}"
     location = f"{zones.root}/tables/{name}"
@@ -104,7 +104,6 @@ def upsert_month(staged_month: DataFrame, parts_root: str, month: str) -> None:
 def upsert_daily_summary(spark: SparkSession, root: str) -> DataFrame:
     """Merge every month into one daily summary keyed by date and part of day (one month is
     merged twice, showing reprocessing replaces its contribution)."""
-    from pyspark.sql import types as T
     work = new_work_dir(spark, "upsert")
     parts_root = f"{work}/summary_parts"
     src = raw_source(spark, root)
