@@ -139,3 +139,24 @@ def test_watermark_drops_messages_behind_it(spark, scratch):
                         .option("path", out), f"{scratch}/ck")
     got = {r.window_start.hour: r.trips for r in spark.read.schema(agg.schema).parquet(out).collect()}
     assert got == {10: 3, 11: 1}
+
+
+def test_reports_count_a_heavily_redelivered_message_once(spark, scratch):
+    # Messages below are made up for the test: one id redelivered 600 times across two files.
+    body = ('{"vendor":"VTS","pickup":"2009-12-01 10:15:00","dropoff":"2009-12-01 10:30:00",'
+            '"passengers":2,"distance":1.0,"start":[-73.9,40.7],"end":[-73.9,40.71],"fare":7.5}')
+    other = body.replace("10:15:00", "11:15:00")
+    t0 = dt.datetime(2009, 12, 1, 10, 31)
+    schema = ("msg_id long, device_id string, sent_at timestamp, received_at timestamp, "
+              "body string")
+    part1 = [(1, "hot", t0, t0 + dt.timedelta(seconds=i), body) for i in range(300)]
+    part2 = [(1, "hot", t0, t0 + dt.timedelta(seconds=300 + i), body) for i in range(300)]
+    part2 += [(2, "cold", t0, t0, other)]
+    for k, rows in enumerate((part1, part2)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{scratch}/landing/part={k}")
+    stream = meter.message_stream(spark, f"{scratch}/landing", files_per_batch=1)
+    firsts = meter.first_copy_stream(spark, stream, f"{scratch}/w")
+    got = meter.stream_to_table(spark, meter.hourly_counts(meter.parsed_trips(firsts)),
+                                ["window_start"], f"{scratch}/w")
+    assert {r.window_start.hour: (r.trips, r.total_fare) for r in got.collect()} == {
+        10: (1, 7.5), 11: (1, 7.5)}
