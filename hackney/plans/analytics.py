@@ -427,6 +427,37 @@ def longest_trips_per_day(spark: SparkSession, root: str) -> DataFrame:
     return longest_trips(staged_trips(spark, root))
 
 
+# Trip-duration bands in minutes: (label, lower bound inclusive, upper bound exclusive).
+DURATION_BANDS = [("negative", None, 0.0), ("zero", 0.0, 1e-9), ("0-5", 1e-9, 5.0),
+                  ("5-15", 5.0, 15.0), ("15-30", 15.0, 30.0), ("30-60", 30.0, 60.0),
+                  ("60-180", 60.0, 180.0), ("180+", 180.0, None)]
+
+
+def duration_band() -> Column:
+    d = F.col("trip_duration")
+    expr = None
+    for label, lo, hi in DURATION_BANDS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (d >= lo)
+        if hi is not None:
+            cond = cond & (d < hi)
+        expr = F.when(cond, label) if expr is None else expr.when(cond, label)
+    return F.when(d.isNull(), F.lit("unknown")).otherwise(expr)
+
+
+def duration_bands(staged: DataFrame) -> DataFrame:
+    """Staged trips per month and duration band, with each band's share of the month; negative,
+    zero and multi-hour durations point at clock or timestamp problems."""
+    per = staged.groupBy(MONTH, duration_band().alias("band")).agg(_count().alias("trips"))
+    return per.withColumn("share", F.col("trips") / F.sum("trips").over(Window.partitionBy(MONTH)))
+
+
+def duration_band_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Staged trips per month and trip-duration band, with shares."""
+    return duration_bands(staged_trips(spark, root))
+
+
 def speeds_by_hour(staged: DataFrame) -> DataFrame:
     """Mean straight-line speed by pickup hour of day."""
     df = staged.where((F.col("trip_duration") > 0) & usable("haversine_distance"))
@@ -615,3 +646,13 @@ SELECT CAST(floor(start_lon * 100) AS BIGINT) AS cell_lon,
 FROM {_S} GROUP BY 1, 2
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM {_S})
 """
+
+DURATION_BANDS_SQL = f"""
+SELECT month, CASE WHEN trip_duration IS NULL THEN 'unknown' WHEN trip_duration < 0 THEN 'negative'
+                   WHEN trip_duration < 1e-9 THEN 'zero' WHEN trip_duration < 5 THEN '0-5'
+                   WHEN trip_duration < 15 THEN '5-15' WHEN trip_duration < 30 THEN '15-30'
+                   WHEN trip_duration < 60 THEN '30-60' WHEN trip_duration < 180 THEN '60-180'
+                   ELSE '180+' END AS band,
+       count(*) AS trips, count(*) / sum(count(*)) OVER (PARTITION BY month) AS share
+FROM {_S} GROUP BY 1, 2
+"""
