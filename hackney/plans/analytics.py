@@ -29,7 +29,7 @@ def _count():
 
 
 def speed_kmh() -> Column:
-    return F.col("haversine_distance") / (F.col("trip_duration") / 60.0)
+    return F.try_divide(F.col("haversine_distance"), F.col("trip_duration") / 60.0)
 
 
 # ---- outliers -------------------------------------------------------------------------------
@@ -143,7 +143,7 @@ def tip_rates(staged: DataFrame, codes: DataFrame) -> DataFrame:
     df = df.withColumn("time_bin", day_part("trip_pickup_datetime"))
     return df.groupBy("category", "time_bin").agg(
         _count().alias("trips"),
-        F.avg(F.col("tip_amt") / F.col("fare_amt")).alias("avg_tip_rate"),
+        F.avg(F.try_divide(F.col("tip_amt"), F.col("fare_amt"))).alias("avg_tip_rate"),
         F.avg(F.when(F.col("tip_amt") > 0, 1.0).otherwise(0.0)).alias("tipped_share"))
 
 
@@ -476,7 +476,7 @@ def fare_per_km(staged: DataFrame) -> DataFrame:
           .withColumn("time_bin", day_part("trip_pickup_datetime")))
     return (df.groupBy("time_bin")
             .agg(_count().alias("trips"),
-                 (F.sum("fare_amt") / F.sum("haversine_distance")).alias("fare_per_km")))
+                 F.try_divide(F.sum("fare_amt"), F.sum("haversine_distance")).alias("fare_per_km")))
 
 
 def fare_per_km_by_day_part(spark: SparkSession, root: str) -> DataFrame:

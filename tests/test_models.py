@@ -184,3 +184,17 @@ def test_clusters_and_tuned_model_are_well_formed(spark):
     assert sum(r.trips for r in clusters) == staged_trips(spark, root).count()
     tuned = models.fare_model_tuned(spark, root).first()
     assert tuned.reg_param in (0.0, 0.01, 0.1, 1.0) and tuned.cv_rmse > 0
+
+
+def test_holdout_with_constant_test_fares_gives_null_r2(spark):
+    import datetime as dt
+    rows = []
+    for i in range(30):
+        day = 1 + i % 28
+        rows.append(("2009-01", dt.datetime(2009, 1, day, 12), float(1 + i % 5), float(2 + i % 7),
+                     float(1 + (i * 3) % 11), 10.0 if day > 21 else float(5 + i % 9)))
+    staged = spark.createDataFrame(rows, "month string, trip_pickup_datetime timestamp, "
+                                         "trip_distance float, trip_duration double, "
+                                         "haversine_distance double, fare_amt double")
+    r = models.holdout_eval(staged).first()
+    assert r.n_test > 0 and r.r2 is None
