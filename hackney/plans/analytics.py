@@ -11,13 +11,13 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hackney.functions import (calendar_date, day_part, grid_cell, month_label, trim_blank_upper,
-                               usable)
-from hackney.operators.lookup import broadcast_if_small
-from hackney.plans.inputs import (PAYMENT_CODES, RATE_CODES, harmonized, staged_trips,
+from hackney.functions import (calendar_date, day_part, grid_cell, month_label, strict_timestamp,
+                               trim_blank_upper, usable)
+from hackney.operators.lookup import BROADCAST_ROW_LIMIT, broadcast_if_small
+from hackney.plans.inputs import (PAYMENT_CODES, RATE_CODES, harmonized, raw_trips, staged_trips,
                                   staged_trips_v2, table)
 from hackney.plans.quality import payment_categories
-from hackney.plans.staging import HARMONIZED_TRIPS_SQL, STAGED_TRIPS_SQL
+from hackney.plans.staging import HARMONIZED_TRIPS_SQL, STAGED_TRIPS_SQL, stage
 from hackney.plans.summaries import STAGED_WITH_DAY_SQL
 from hackney.presets import KM_PER_MILE, MONTH, STAGED_COLUMNS
 
@@ -398,14 +398,23 @@ def busiest_hour_per_day(spark: SparkSession, root: str) -> DataFrame:
     return busiest_hours(staged_trips(spark, root))
 
 
-def longest_trips(staged: DataFrame, top: int = 3) -> DataFrame:
+def pickup_day_count(raw: DataFrame) -> int:
+    """Distinct valid pickup dates of raw trips: one column scanned, no dedup. Staged trips are
+    a subset of raw ones parsed the same way, so this bounds their days too."""
+    day = calendar_date(strict_timestamp("Trip_Pickup_DateTime"))
+    return raw.select(day.alias("d")).where(F.col("d").isNotNull()).distinct().count()
+
+
+def longest_trips(staged: DataFrame, top: int = 3, max_days: int | None = None) -> DataFrame:
     """Each day's trips ranked by great-circle distance, rank <= ``top``, ties included.
 
     rank is 1 + the number of the day's trips with a strictly greater distance. Trips are first
     counted per (day, distance), which Spark combines map-side, so even a huge group of identical
     trips is one row. Each day's ``top`` largest distinct distances (a ``dense_rank`` filter that
     Spark limits per task before the shuffle) then give the distances that can rank, with their
-    ranks; that small table is broadcast back onto the trips. No day's trips meet in one task.
+    ranks; that small table, at most ``top`` rows per day, is broadcast back onto the trips. No
+    day's trips meet in one task. ``max_days`` (a bound on the days in ``staged``) proves the
+    table small without running it; otherwise its rows are counted first.
     """
     df = (staged.where(F.col("trip_pickup_datetime").isNotNull() & usable("haversine_distance"))
           .withColumn("pickup_date", calendar_date("trip_pickup_datetime")))
@@ -419,12 +428,17 @@ def longest_trips(staged: DataFrame, top: int = 3) -> DataFrame:
                        (F.col("greater") + 1).cast("int").alias("rank")))
     cols = ["pickup_date", "rank", "haversine_distance", "trip_pickup_datetime", "start_lon",
             "start_lat", "end_lon", "end_lat", "fare_amt"]
-    return df.join(broadcast_if_small(leaders), ["pickup_date", "haversine_distance"]).select(*cols)
+    if max_days is not None and top * max_days <= BROADCAST_ROW_LIMIT:
+        small = F.broadcast(leaders)
+    else:
+        small = broadcast_if_small(leaders)
+    return df.join(small, ["pickup_date", "haversine_distance"]).select(*cols)
 
 
 def longest_trips_per_day(spark: SparkSession, root: str) -> DataFrame:
     """The longest trips of each day by great-circle distance, ties included."""
-    return longest_trips(staged_trips(spark, root))
+    raw = raw_trips(spark, root)
+    return longest_trips(stage(raw), max_days=pickup_day_count(raw))
 
 
 # Trip-duration bands in minutes: (label, lower bound inclusive, upper bound exclusive).
