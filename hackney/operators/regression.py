@@ -82,20 +82,29 @@ def _det3(m: list[list[Column]]) -> Column:
 
 def fit_ols(training: DataFrame, keys: list[str], features: str = "features",
             label: str = LABEL, min_rows: int | None = None,
-            unique_only: bool = False) -> DataFrame:
+            unique_only: bool = False, where: Column | None = None,
+            extra: dict[str, Column] | None = None) -> DataFrame:
     """Least-squares fit of ``label`` on the three features with an intercept, per group.
 
     Returns ``keys``, ``intercept``, one ``coef_*`` column per feature and ``n_rows``. Every row
     counts once, repeated rows included. Groups with fewer than ``min_rows`` rows (default: one
     more than the number of features) are left out. Where the covariance matrix is singular the
     fit is not unique: the group keeps its row with NULL coefficients, or is left out with
-    ``unique_only``.
+    ``unique_only``. With ``where`` only rows where it holds are fitted (and counted), and
+    ``extra`` aggregates (by name) over all the group's rows are returned beside the fit, all in
+    one pass.
     """
     k = len(FEATURES)
     min_rows = k + 1 if min_rows is None else min_rows
     x = [F.col(features)[i] for i in range(k)]
     y = F.col(label)
-    aggs = [F.count(F.lit(1)).alias("n_rows"), F.avg(y).alias("my")]
+    if where is not None:
+        x = [F.when(where, xi) for xi in x]
+        y = F.when(where, y)
+    counted = F.lit(1) if where is None else F.when(where, F.lit(1))
+    extra = extra or {}
+    aggs = [F.count(counted).alias("n_rows"), F.avg(y).alias("my"),
+            *[c.alias(name) for name, c in extra.items()]]
     aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(k)]
     aggs += [F.covar_pop(x[i], x[j]).alias(f"c{i}{j}") for i in range(k) for j in range(i, k)]
     aggs += [F.covar_pop(x[i], y).alias(f"cy{i}") for i in range(k)]
@@ -116,13 +125,14 @@ def fit_ols(training: DataFrame, keys: list[str], features: str = "features",
     kept = stats.where(F.col("n_rows") >= min_rows)
     if unique_only:
         kept = kept.where(unique)
+    extra_names = list(extra)
     out = kept.select(*keys, "n_rows", "my", *[F.col(f"m{i}") for i in range(k)],
-                      *[coefs[i].alias(COEF_NAMES[i]) for i in range(k)])
+                      *[coefs[i].alias(COEF_NAMES[i]) for i in range(k)], *extra_names)
     intercept = F.col("my")
     for i in range(k):
         intercept = intercept - F.col(COEF_NAMES[i]) * F.col(f"m{i}")
     return out.select(*keys, intercept.alias("intercept"), *COEF_NAMES,
-                      F.col("n_rows").cast("bigint").alias("n_rows"))
+                      F.col("n_rows").cast("bigint").alias("n_rows"), *extra_names)
 
 
 def prediction(features: Column | str = "features") -> Column:
