@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.llm import quality_rules
+from hackney.llm import near_dedup, quality_rules
 from hackney.sources.tables import read_table
 
 
@@ -17,3 +17,8 @@ def rate_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *[f"j.{c}" for c in (
         "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         "kept", "quality")])
+
+
+def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate group of every document and whether it is the one kept."""
+    return near_dedup.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
