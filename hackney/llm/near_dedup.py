@@ -32,9 +32,9 @@ BANDS, ROWS = 20, 5
 BUCKETS = BANDS * ROWS
 MANTISSA_BITS = 10
 SIMILAR_PERCENT = 85
-# Estimates from 100 registers stray by 0.036 at the threshold; only pairs over five times that
-# below it are dropped unseen.
-MARGIN = 0.18
+# Estimates from 100 registers stray by 0.036 at the threshold; only pairs over four times that
+# below it are dropped without a look at their full sets.
+LEAST_ESTIMATE = SIMILAR_PERCENT / 100 - 0.15
 
 _SEEDS = np.random.default_rng(7919).integers(1, 1 << 63, (2, BUCKETS), dtype=np.uint64) * 2 + 1
 
@@ -69,19 +69,20 @@ def registers(sets: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return out
 
 
-def similarity_estimate(equal_registers: Column) -> Column:
-    """Jaccard similarity from the number of equal registers, less the share equal by chance.
+def similarity_estimate(a: Column, b: Column) -> Column:
+    """Jaccard similarity from the share of equal registers, less the share equal by chance.
 
     Two minima of unlike sets of similar size share the leading zeros with probability 1/3 and
     then the mantissa with 1/2**MANTISSA_BITS.
     """
     chance = 1 / 3 / 2 ** MANTISSA_BITS
-    return (equal_registers / F.lit(float(BUCKETS)) - chance) / (1 - chance)
+    equal = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+    return (equal / F.lit(float(BUCKETS)) - chance) / (1 - chance)
 
 
 def sketch(text: Column) -> Column:
     """Struct of set size, set fingerprint, registers and band keys of a text column."""
-    kind = "struct<n_shingles:bigint,print:binary,registers:binary,bands:array<bigint>>"
+    kind = "struct<n_shingles:bigint,print:binary,registers:array<smallint>,bands:array<bigint>>"
 
     @F.arrow_udf(kind)
     def compute(texts: pa.Array) -> pa.Array:
@@ -106,23 +107,16 @@ def sketch(text: Column) -> Column:
             at = len(prints) - len(size)
             for k, i in enumerate(full):
                 prints[at + i] = mark[k].tobytes()
-                regs[at + i] = rows[k].tobytes()
+                regs[at + i] = rows[k].view(np.int16)
                 bands[at + i] = keys[k].view(np.int64)
         return pa.StructArray.from_arrays(
             [pa.array(np.concatenate(sizes) if sizes else [], pa.int64()),
-             pa.array(prints, pa.binary()), pa.array(regs, pa.binary()),
+             pa.array(prints, pa.binary()), pa.array(regs, pa.list_(pa.int16())),
              pa.array(bands, pa.list_(pa.int64()))],
             ["n_shingles", "print", "registers", "bands"])
     return compute(text)
 
 
-@F.arrow_udf(T.IntegerType())
-def _equal_registers(a: pa.Array, b: pa.Array) -> pa.Array:
-    left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint16).reshape(-1, BUCKETS)
-                   for x in (a, b))
-    return pa.array((left == right).sum(axis=1), pa.int32())
-
-
 @F.arrow_udf(T.BooleanType())
 def _similar_texts(a: pa.Array, b: pa.Array) -> pa.Array:
     """Whether two texts' full shingle sets reach SIMILAR_PERCENT."""
@@ -137,21 +131,14 @@ def _similar_texts(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(out, pa.bool_())
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose full sets are similar; sketches drop clear misses first."""
-    regs = sketches.select("rep", "registers")
-    near = (pairs.join(regs.toDF("a", "ra"), "a").join(regs.toDF("b", "rb"), "b")
-            .select("a", "b", similarity_estimate(_equal_registers("ra", "rb")).alias("s"))
-            .where(F.col("s") >= SIMILAR_PERCENT / 100 - MARGIN).select("a", "b"))
-    near = save(near, "near-pairs")
-    wanted = near.select("a").union(near.select("b")).distinct()
-    texts = docs.join(wanted, docs["rep"] == wanted["a"], "left_semi").select("rep", "text")
-    return (near.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar."""
+    return (pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
             .where(_similar_texts("ta", "tb")).select("a", "b"))
 
 
-def _own_shingles(reps: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each of ``reps``, how many of its shingles no other of them has."""
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """For each text, how many of its shingles no other of the texts has."""
     @F.arrow_udf("array<bigint>")
     def shingles(column: pa.Array) -> pa.Array:
         parts = [(sets.view(np.int64), np.diff(begin)) for _, _, data, bounds
@@ -159,11 +146,10 @@ def _own_shingles(reps: DataFrame, texts: DataFrame) -> DataFrame:
         ends = np.concatenate([[0], np.cumsum(np.concatenate([n for _, n in parts] or [[]]))])
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
                                         np.concatenate([v for v, _ in parts] or [[]]))
-    own = (texts.join(reps, "rep", "left_semi")
-           .select("rep", F.explode(shingles("text")).alias("h"))
+    own = (texts.select("rep", F.explode(shingles("text")).alias("h"))
            .groupBy("h").agg(F.min("rep").alias("rep"), F.count("*").alias("times"))
            .where("times = 1").groupBy("rep").agg(F.count("*").alias("own")))
-    return reps.join(own, "rep", "left").select("rep", F.coalesce("own", F.lit(0)).alias("own"))
+    return texts.select("rep").join(own, "rep", "left").select("rep", F.coalesce("own", F.lit(0)).alias("own"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -174,34 +160,41 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 .agg(F.min("doc_id").alias("rep")), "sets")
     sketches = (base.where("print is not null").join(sets, "print")
                 .where("doc_id = rep").dropDuplicates(["print"]))
-    bands = save(sketches.select("rep", F.posexplode("bands").alias("band", "key"))
-                 .select("rep", "key"), "bands")
-    first = bands.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("last"))
-    first = first.where("a != last").select("key", "a")
-    pairs = (bands.join(first, "key").where("a != rep")
-             .select("a", F.col("rep").alias("b")).distinct())
-    # A representative's text: any row with its id and set, so a repeated id keeps both texts.
-    texts = docs.select(F.col("doc_id").alias("rep"), "text").dropDuplicates(["rep"])
-    links = save(_links(pairs, sketches, texts), "links")
+    bands = save(sketches.select("rep", F.explode("bands").alias("key")), "bands")
+    first = (bands.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("last"))
+             .where("a != last").select("key", "a"))
+    member = save(bands.join(first, "key").select("key", "rep", "a"), "buckets")
+    # Only texts that meet another are needed again. Their ids outgrow a broadcast as the corpus
+    # grows, so the texts are shuffled, this once.
+    wanted = member.select("rep").distinct().hint("merge")
+    texts = save(docs.select(F.col("doc_id").alias("rep"), "text").join(wanted, "rep", "left_semi")
+                 .dropDuplicates(["rep"]), "texts")
+    sketches = save(sketches.join(_own_shingles(texts), "rep").select(
+        "rep", "n_shingles", "own", "registers", "bands"), "met-sketches")
+
+    regs = sketches.select("rep", "registers")
+    pairs = (member.where("a != rep").select("a", F.col("rep").alias("b")).distinct()
+             .join(regs.toDF("a", "ra"), "a").join(regs.toDF("b", "rb"), "b")
+             .where(similarity_estimate(F.col("ra"), F.col("rb")) >= LEAST_ESTIMATE))
+    links = save(_links(pairs.select("a", "b"), texts), "links")
 
     groups = save(connected_groups(links), "groups")
-    member = (bands.join(first.select("key"), "key").join(groups, F.col("rep") == F.col("id"), "left")
-              .select("key", "rep", F.coalesce("group", "rep").alias("group")))
+    member = member.join(groups, F.col("rep") == F.col("id"), "left").select(
+        "key", "rep", F.coalesce("group", "rep").alias("group"))
     split = (member.groupBy("key").agg(F.min("group").alias("lo"), F.max("group").alias("hi"))
              .where("lo != hi").select("key"))
-    member = save(member.join(split, "key"), "split-buckets")
-    own = _own_shingles(member.select("rep").distinct(), texts)
-    sizes = save(sketches.select("rep", F.col("n_shingles").alias("n")).join(own, "rep"), "sizes")
-    member = member.join(sizes, "rep").select("key", "rep", "group", "n", "own")
-    x = member.toDF("key", "a", "ga", "na", "ua")
-    y = member.toDF("key", "b", "gb", "nb", "ub")
+    member = save(member.join(split, "key").join(sketches, "rep").select(
+        "key", "rep", "group", "n_shingles", "own", "registers", "bands"), "split-buckets")
+    x, y = (member.select([F.col(c).alias(f"{side}_{c}") for c in member.columns]) for side in "xy")
     # Shingles that no other text here has bound the overlap, and so the similarity, from above.
-    shared = F.least(F.col("na") - F.col("ua"), F.col("nb") - F.col("ub"))
-    may_link = 100 * shared >= SIMILAR_PERCENT * (F.col("na") + F.col("nb") - shared)
-    rest = (x.join(y, (x["key"] == y["key"]) & (F.col("a") < F.col("b"))
-                   & (F.col("ga") != F.col("gb")) & may_link).select("a", "b").distinct())
-    rest = rest.join(pairs, ["a", "b"], "left_anti")
-    more = _links(rest, sketches, texts)
+    shared = F.expr("least(x_n_shingles - x_own, y_n_shingles - y_own)")
+    rest = x.join(y, F.expr(
+        "x_key = y_key and x_rep < y_rep and x_group != y_group"
+        # two texts may share several buckets; they are compared in the first
+        " and array_intersect(x_bands, y_bands)[0] = x_key")
+        & (100 * shared >= SIMILAR_PERCENT * (F.expr("x_n_shingles + y_n_shingles") - shared))
+        & (similarity_estimate(F.col("x_registers"), F.col("y_registers")) >= LEAST_ESTIMATE))
+    more = _links(rest.select(F.col("x_rep").alias("a"), F.col("y_rep").alias("b")), texts)
     same_set = (base.where("print is not null").join(sets, "print")
                 .select(F.col("doc_id").alias("a"), F.col("rep").alias("b")).where("a != b"))
     groups = connected_groups(links.union(more).union(same_set))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.llm import near_dedup, quality_rules
+from hackney.llm import id_store, near_dedup, packing, pieces, quality_rules
+from hackney.session import new_work_dir
 from hackney.sources.tables import read_table
 
 
@@ -22,3 +25,38 @@ def rate_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate group of every document and whether it is the one kept."""
     return near_dedup.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+
+
+def _tokenizer(name: str, folder: str | None) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_sequences(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+                   ) -> DataFrame:
+    """Every piece of every document with its place in a training sequence."""
+    pieces = packing.pack_documents(read_table(spark, sf_dir, "documents"),
+                                    _tokenizer("byte_bpe_50k.json", tokenizer_dir))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def piece_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+                     ) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    model = _tokenizer("piece_bpe_32k.model", tokenizer_dir)
+    ids = read_table(spark, sf_dir, "documents").select(
+        "doc_id", pieces.encode_pieces(F.col("text"), model).alias("ids"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode_pieces(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def store_token_ids(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+                    ) -> DataFrame:
+    """Write every document's token ids to a compressed store and read them back."""
+    folder = new_work_dir(spark, "id-store")
+    id_store.write_store(read_table(spark, sf_dir, "documents"), folder,
+                         _tokenizer("word_bpe_49k.json", tokenizer_dir))
+    return id_store.read_store(spark, folder).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
