@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.llm import id_store, near_dedup, packing, pieces, quality_rules
+from hackney.llm import hash_forest, id_store, language, near_dedup, packing, pieces, quality_rules
 from hackney.session import new_work_dir
 from hackney.sources.tables import read_table
 
@@ -60,3 +60,24 @@ def store_token_ids(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
                          _tokenizer("word_bpe_49k.json", tokenizer_dir))
     return id_store.read_store(spark, folder).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _fold(parts: int) -> Column:
+    """A document's fold: the CRC-32 of its id as text, modulo ``parts``."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def predict_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predicted language of every document, learned outside the third of four folds."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = language.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"),
+                        language.identify_language(F.col("text"), model).alias("p"))
+    return found.select("doc_id", "held_out", F.col("p.lang").alias("lang_pred"), "p.score")
+
+
+def search_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return hash_forest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))

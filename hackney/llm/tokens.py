@@ -20,7 +20,7 @@ LONGEST_KNOWN = 64
 TEXTS_AT_ONCE = 128
 
 # Unicode white space, which tokenizers split at.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+_SPACE = "\t-\r \x85\xa0  -     　"
 # A word takes one space before it along; of other white space the last character stands alone.
 WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 
