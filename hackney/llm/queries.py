@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.llm import hash_forest, id_store, language, near_dedup, packing, pieces, quality_rules
+from hackney.llm import (hash_forest, id_store, language, near_dedup, packing, pieces, quality_rules, repeats)
 from hackney.session import new_work_dir
 from hackney.sources.tables import read_table
 
@@ -81,3 +81,10 @@ def search_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     vectors = read_table(spark, sf_dir, "embeddings")
     return hash_forest.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document less the 50-byte strings of earlier documents, as digest and sizes."""
+    found = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+                        F.sha2("kept", 256).alias("kept_sha256"))

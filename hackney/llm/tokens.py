@@ -20,7 +20,8 @@ LONGEST_KNOWN = 64
 TEXTS_AT_ONCE = 128
 
 # Unicode white space, which tokenizers split at.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028,
+                           0x2029, 0x202F, 0x205F, 0x3000]))
 # A word takes one space before it along; of other white space the last character stands alone.
 WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 
