@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hackney.session import new_work_dir
@@ -45,3 +47,24 @@ def connected_groups(links: DataFrame) -> DataFrame:
         before = now
     return (edges.select(F.col("u").alias("id"), F.col("v").alias("group"))
             .union(edges.select(F.col("v"), F.col("v"))).distinct())
+
+
+def likely_among(column: Column, wanted: DataFrame, bits: int = 25) -> Column:
+    """Whether a bigint value is likely in the one bigint column of ``wanted``.
+
+    True for every value that is, and for a few others. It thins out a large table before an exact
+    join. The map sent to the tasks has ``2**bits`` bits (4 MB) however many values there are; as
+    they grow, it lets more pass.
+    """
+    place = F.shiftrightunsigned(F.xxhash64(wanted.columns[0]), 64 - bits)
+    words = (wanted.select(place.alias("p")).groupBy(F.shiftright("p", 6).alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, cast(p & 63 as int))")).alias("flags")).toPandas())
+    table = np.zeros(1 << (bits - 6), np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["flags"].to_numpy(np.int64)
+
+    @F.arrow_udf("boolean")
+    def test(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((table[at >> 6] >> (at & 63) & 1).astype(bool))
+
+    return test(F.shiftrightunsigned(F.xxhash64(column), 64 - bits))

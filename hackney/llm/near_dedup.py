@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hackney.llm import words as W
-from hackney.llm.components import connected_groups, save
+from hackney.llm.components import connected_groups, likely_among, save
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 20, 5
@@ -149,7 +149,8 @@ def _own_shingles(texts: DataFrame) -> DataFrame:
     own = (texts.select("rep", F.explode(shingles("text")).alias("h"))
            .groupBy("h").agg(F.min("rep").alias("rep"), F.count("*").alias("times"))
            .where("times = 1").groupBy("rep").agg(F.count("*").alias("own")))
-    return texts.select("rep").join(own, "rep", "left").select("rep", F.coalesce("own", F.lit(0)).alias("own"))
+    return (texts.select("rep").join(own, "rep", "left")
+            .select("rep", F.coalesce("own", F.lit(0)).alias("own")))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -164,10 +165,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     first = (bands.groupBy("key").agg(F.min("rep").alias("a"), F.max("rep").alias("last"))
              .where("a != last").select("key", "a"))
     member = save(bands.join(first, "key").select("key", "rep", "a"), "buckets")
-    # Only texts that meet another are needed again. Their ids outgrow a broadcast as the corpus
-    # grows, so the texts are shuffled, this once.
-    wanted = member.select("rep").distinct().hint("merge")
-    texts = save(docs.select(F.col("doc_id").alias("rep"), "text").join(wanted, "rep", "left_semi")
+    # Only texts that meet another are needed again; most others are passed over unshuffled.
+    wanted = save(member.select("rep").distinct(), "met")
+    texts = docs.select(F.col("doc_id").alias("rep"), "text")
+    texts = save(texts.where(likely_among(F.col("rep"), wanted)).join(wanted, "rep", "left_semi")
                  .dropDuplicates(["rep"]), "texts")
     sketches = save(sketches.join(_own_shingles(texts), "rep").select(
         "rep", "n_shingles", "own", "registers", "bands"), "met-sketches")

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.llm import (hash_forest, id_store, language, near_dedup, packing, pieces, quality_rules, repeats)
+from hackney.llm import (hash_forest, id_store, language, line_dedup, near_dedup, ngram_lm, packing,
+                         pieces, quality_rules, repeats)
 from hackney.session import new_work_dir
 from hackney.sources.tables import read_table
 
@@ -85,6 +86,21 @@ def search_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document less the 50-byte strings of earlier documents, as digest and sizes."""
-    found = repeats.remove_repeats(read_table(spark, sf_dir, "documents"))
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    found = repeats.remove_repeats(docs)
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned outside the third of seven folds."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = ngram_lm.score_texts(docs, _fold(7) != 2)
+    return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
+
+
+def remove_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that an earlier document or line nearly repeats."""
+    docs = read_table(spark, sf_dir, "documents")
+    return line_dedup.remove_repeated_lines(docs).select("doc_id", "lines_removed", "text")

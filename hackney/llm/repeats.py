@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hackney.llm import words as W
 from hackney.llm.components import save
@@ -31,7 +32,8 @@ from hackney.llm.shards import ASKED, LAST_ID, Deal, deal_documents, resolve, te
 LENGTH, GRAM, LONG = 50, 20, 256
 SPARSE = 32
 
-RESULT = "doc_id bigint, kept binary, n_bytes bigint, n_removed bigint, n_spans bigint"
+RESULT = T.StructType([T.StructField("kept", T.BinaryType()), *(
+    T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans"))])
 
 
 def refine(ids: np.ndarray, offset: int) -> np.ndarray:
@@ -42,13 +44,14 @@ def refine(ids: np.ndarray, offset: int) -> np.ndarray:
 class Suffixes:
     """Bucket identifiers of all suffixes of a group of texts."""
 
-    def __init__(self, ids: list, data: np.ndarray, bounds: np.ndarray):
+    def __init__(self, rows: pa.Table, data: np.ndarray, bounds: np.ndarray):
         n = len(data)
         size = np.diff(bounds)
-        self.ids, self.data, self.bounds = ids, data, bounds
+        self.rows, self.data, self.bounds = rows, data, bounds
         # Bytes left in the text from each position on: a string must end within its text.
         self.left = np.repeat(bounds[1:], size) - np.arange(n)
-        self.doc = np.repeat(np.array([LAST_ID if i is None else i for i in ids], np.int64), size)
+        ids = pc.fill_null(rows["doc_id"], LAST_ID).to_numpy()
+        self.doc = np.repeat(ids.astype(np.int64), size)
         starts = np.arange(max(n - GRAM + 1, 0))
         self.gram = W.span_hashes(data, starts, starts + GRAM)
 
@@ -108,8 +111,8 @@ class Searcher:
         self.long = keys[order], first[order]
 
     def groups(self) -> Iterator[Suffixes]:
-        for ids, data, bounds in text_groups(self.table):
-            yield Suffixes(ids, data, bounds)
+        for rows, data, bounds in text_groups(self.table):
+            yield Suffixes(rows, data, bounds)
 
     def bucket_keys(self) -> np.ndarray:
         """Every bucket that strings are filed under, twice if two documents have it."""
@@ -237,8 +240,11 @@ def _earlier(keys, ids, counts):
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``doc_id``, the bytes ``kept``, ``n_bytes``, ``n_removed`` and ``n_spans`` per document."""
+    """The columns of ``docs`` but ``text``, and the bytes ``kept`` of it, ``n_bytes``, ``n_removed``
+    and ``n_spans``."""
     shards = deal_documents(docs)
+    others = [c for c in docs.columns if c != "text"]
+    result_type = T.StructType([docs.schema[c] for c in others] + RESULT.fields)
     parts = shards.parts
 
     def buckets(shard, table, _):
@@ -260,10 +266,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             starts, _ = W.runs(gone, bounds)
             kept = [group.data[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group.ids, pa.int64()), pa.array(kept, pa.binary()),
+                [*(group.rows[c].combine_chunks() for c in others), pa.array(kept, pa.binary()),
                  pa.array(np.diff(bounds)), pa.array(W.sums(gone, bounds)),
                  pa.array(np.diff(np.searchsorted(starts, bounds)))],
-                ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
+                [*others, *RESULT.names])
 
     answers = None
     for round_, (ask, answer, width) in enumerate([
@@ -272,6 +278,20 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         found = resolve(visit(shards, answers, ask, ASKED), answer, width)
         found = save(found.withColumn("round", F.lit(round_)), "answers")
         answers = found if answers is None else answers.union(found)
-    result = save(visit(shards, answers, cut, RESULT), "kept-texts")
+    result = save(visit(shards, answers, cut, result_type), "kept-texts")
     shards.rows.unpersist()
     return result
+
+
+@F.arrow_udf(T.StringType())
+def _as_text(kept: pa.Array) -> pa.Array:
+    """UTF-8 bytes as text; characters that a cut left incomplete are dropped."""
+    return pa.array([b.decode("utf-8", "ignore") for b in kept.to_pylist()], pa.string())
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated strings cut out of ``text``; null texts become empty."""
+    cut = remove_repeats(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+                                     .alias("others"), "doc_id", "text"))
+    return cut.select("others.*", _as_text("kept").alias("text")).select(
+        *[F.col(f"`{c}`") for c in docs.columns])

@@ -19,6 +19,7 @@ import zstandard
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 SHARD_BYTES = 1 << 24
 LAST_ID = np.iinfo(np.int64).max
@@ -36,8 +37,11 @@ class Shards:
 
 
 def deal_documents(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
-    """Deal ``doc_id`` and ``text`` into shards; the result stays on the executors' disks, and is
-    made again from ``docs`` where an executor is lost. Release it with ``rows.unpersist()``."""
+    """Deal ``docs`` (``doc_id``, ``text`` and any other columns) into shards.
+
+    The result stays on the executors' disks, and is made again from ``docs`` where an executor is
+    lost. Release it with ``rows.unpersist()``.
+    """
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
         packer = zstandard.ZstdCompressor(level=1)
@@ -47,13 +51,14 @@ def deal_documents(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = int(max(1, -(-size // shard_bytes)))
     width = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = (docs.select("doc_id", F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
+    others = [c for c in docs.columns if c != "text"]
+    rows = (docs.select(*others, F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int")
                         .alias("shard"), pack("text").alias("data"))
             .repartition(width, "shard").persist(StorageLevel.DISK_ONLY))
     return Shards(rows, parts)
 
 
-def visit(shards: Shards, answers: DataFrame | None, work: Callable, schema: str) -> DataFrame:
+def visit(shards: Shards, answers: DataFrame | None, work: Callable, schema: T.StructType | str) -> DataFrame:
     """Run ``work(shard, documents, answers)`` on every shard; it returns record batches.
 
     ``documents`` and ``answers`` are Arrow tables; there are no answers in the first round.
@@ -72,19 +77,16 @@ def visit(shards: Shards, answers: DataFrame | None, work: Callable, schema: str
 
 
 def text_groups(table: pa.Table, limit: int = 1 << 21
-                ) -> Iterator[tuple[list, np.ndarray, np.ndarray]]:
-    """Ids, bytes and bounds of a shard's documents, about ``limit`` bytes at a time."""
+                ) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
+    """Rows, text bytes and bounds of a shard's documents, about ``limit`` bytes at a time."""
     opener = zstandard.ZstdDecompressor()
-    ids, texts, size = [], [], 0
-    for doc_id, data in zip(table["doc_id"].to_pylist(), table["data"]):
+    first, texts, size = 0, [], 0
+    for i, data in enumerate(table["data"]):
         texts.append(opener.decompress(data.as_py()))
-        ids.append(doc_id)
         size += len(texts[-1])
-        if size >= limit:
-            yield ids, *_joined(texts)
-            ids, texts, size = [], [], 0
-    if ids:
-        yield ids, *_joined(texts)
+        if size >= limit or i == len(table) - 1:
+            yield table.slice(first, len(texts)), *_joined(texts)
+            first, texts, size = i + 1, [], 0
 
 
 def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

@@ -132,6 +132,14 @@ def word_ngrams(hashes: np.ndarray, first: np.ndarray, n: int
     return mix(out), begin
 
 
+def sequence_hashes(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of hashes, in their order."""
+    total = np.concatenate([np.zeros(1, np.uint64),
+                            np.cumsum(hashes * _powers(_BASE, len(hashes)), dtype=np.uint64)])
+    return mix((total[ends] - total[starts]) * _powers(_INVERSE, len(hashes) + 1)[starts]
+               + (ends - starts).astype(np.uint64))
+
+
 def distinct(values: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The sorted distinct values of each range of ``begin``, and where each range now begins."""
     owner = np.repeat(np.arange(len(begin) - 1), np.diff(begin))
