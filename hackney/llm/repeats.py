@@ -3,8 +3,8 @@
 Suffixes of all texts are sorted into ever finer buckets until those that share LENGTH bytes are
 together. The first buckets hold suffixes with the same GRAM bytes; a suffix is filed under the
 smallest such bucket in its string, so equal strings are filed alike and few buckets are needed.
-Suffixes alone in their bucket leave. A bucket identifier for twice the length is the pair of the
-identifiers at a position and one length later, and is used again for the next doubling. The
+Suffixes alone in their bucket leave. A bucket identifier for a longer string is the pair of the
+identifiers at its start and at a later offset, found in the same way down to the first buckets. The
 remaining suffixes are refined first to LONG bytes at sparse positions, which settles the inside
 of copied passages, and then to LENGTH bytes everywhere else.
 
@@ -29,25 +29,20 @@ from hackney.llm import words as W
 from hackney.llm.components import save
 from hackney.llm.shards import ASKED, LAST_ID, Deal, deal_documents, resolve, text_groups, visit
 
-LENGTH, GRAM, LONG = 50, 20, 256
-SPARSE = 32
+LENGTH, GRAM, LONG = 50, 20, 128
+SPARSE = 16
 
 RESULT = T.StructType([T.StructField("kept", T.BinaryType()), *(
     T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans"))])
 
 
-def refine(ids: np.ndarray, offset: int) -> np.ndarray:
-    """Identifiers of longer strings, from those of their start and of ``offset`` bytes later."""
-    return W.mix(ids[:len(ids) - offset] * np.uint64(0x9E3779B97F4A7C15) + ids[offset:])
-
-
 class Suffixes:
     """Bucket identifiers of all suffixes of a group of texts."""
 
     def __init__(self, rows: pa.Table, data: np.ndarray, bounds: np.ndarray):
         n = len(data)
         size = np.diff(bounds)
-        self.rows, self.data, self.bounds = rows, data, bounds
+        self.data = data
         # Bytes left in the text from each position on: a string must end within its text.
         self.left = np.repeat(bounds[1:], size) - np.arange(n)
         ids = pc.fill_null(rows["doc_id"], LAST_ID).to_numpy()
@@ -67,13 +62,14 @@ class Suffixes:
         at = np.flatnonzero(self.left[:len(low)] >= LENGTH)
         return at, low[at]
 
-    def double(self) -> np.ndarray:
-        return refine(self.gram, GRAM) if len(self.gram) > GRAM else self.gram[:0]
-
-    def strings(self, at: np.ndarray) -> np.ndarray:
-        """Identifiers for LENGTH bytes: two grams, and a third that ends the string."""
-        twice = self.double()
-        return W.mix(twice[at] * np.uint64(0xD6E8FEB86659FD93) + self.gram[at + LENGTH - GRAM])
+    def refine(self, at: np.ndarray, length: int) -> np.ndarray:
+        """Identifiers of the strings of ``length`` bytes at some positions: the pair of those of
+        a string's first and last half, down to the first buckets."""
+        if length == GRAM:
+            return self.gram[at]
+        half = max(GRAM, -(-length // 2))
+        return W.mix(self.refine(at, half) * np.uint64(0x9E3779B97F4A7C15)
+                     + self.refine(at + length - half, half))
 
     def sparse(self, where: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Some positions, chosen by content, that start LONG bytes of shared strings."""
@@ -83,11 +79,7 @@ class Suffixes:
         good[where[shared]] = True
         missing = np.concatenate([[0], np.cumsum(~good)])
         at = at[missing[at + LONG - LENGTH + 1] == missing[at]]
-        ids, length = self.gram, GRAM
-        while 2 * length <= LONG and len(ids) > length:
-            ids, length = refine(ids, length), 2 * length
-        tail = LONG - length
-        return at, W.mix(ids[at] * np.uint64(0xD6E8FEB86659FD93) + ids[at + tail])
+        return at, self.refine(at, LONG)
 
 
 class Searcher:
@@ -140,22 +132,24 @@ class Searcher:
         earlier[known] = self.long[1][place[known]] < group.doc[where[known]]
         settled = _covered(where[earlier], LONG - LENGTH + 1, len(group.data))
         at = at[shared & ~settled[at]]
-        return at, group.strings(at), settled
+        return at, group.refine(at, LENGTH), settled
 
     def all_open(self) -> tuple[np.ndarray, np.ndarray]:
         """The shard's distinct open strings and the smallest document id of each."""
         return _first([(ids, group.doc[at]) for group in self.groups()
                        for at, ids, _ in [self.open_strings(group)]])
 
-    def removed(self) -> Iterator[tuple[Suffixes, np.ndarray]]:
-        """Each group of texts with a mark on every byte of a string an earlier document has."""
-        keys, first = self.all_open()
+    def removed(self) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows, bytes and bounds of each group of texts, with a mark on every byte of a string
+        that an earlier document has."""
+        found = [(ids, group.doc[at], at, settled) for group in self.groups()
+                 for at, ids, settled in [self.open_strings(group)]]
+        keys, first = _first([(ids, docs) for ids, docs, _, _ in found])
         earlier = Deal(keys, self.parts, first).read(self.short, "bits")
-        for group in self.groups():
-            at, ids, start = self.open_strings(group)
+        for (rows, data, bounds), (ids, docs, at, start) in zip(text_groups(self.table), found):
             place = np.searchsorted(keys, ids)
-            start[at[earlier[place] | (group.doc[at] > first[place])]] = True
-            yield group, _covered(np.flatnonzero(start), LENGTH, len(group.data))
+            start[at[earlier[place] | (docs > first[place])]] = True
+            yield rows, data, bounds, _covered(np.flatnonzero(start), LENGTH, len(data))
 
 
 def _sorted(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
@@ -261,12 +255,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         yield from Deal(keys, parts, ids).ask(shard)
 
     def cut(shard, table, answers):
-        for group, gone in Searcher(table, parts, answers).removed():
-            bounds = group.bounds
+        for rows, data, bounds, gone in Searcher(table, parts, answers).removed():
             starts, _ = W.runs(gone, bounds)
-            kept = [group.data[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+            kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [*(group.rows[c].combine_chunks() for c in others), pa.array(kept, pa.binary()),
+                [*(rows[c].combine_chunks() for c in others), pa.array(kept, pa.binary()),
                  pa.array(np.diff(bounds)), pa.array(W.sums(gone, bounds)),
                  pa.array(np.diff(np.searchsorted(starts, bounds)))],
                 [*others, *RESULT.names])

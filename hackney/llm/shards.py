@@ -76,7 +76,7 @@ def visit(shards: Shards, answers: DataFrame | None, work: Callable, schema: T.S
     return grouped.cogroup(answers.groupBy("shard")).applyInArrow(both, schema)
 
 
-def text_groups(table: pa.Table, limit: int = 1 << 21
+def text_groups(table: pa.Table, limit: int = 1 << 18
                 ) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray]]:
     """Rows, text bytes and bounds of a shard's documents, about ``limit`` bytes at a time."""
     opener = zstandard.ZstdDecompressor()
