@@ -73,31 +73,29 @@ def _groups(table: pa.Table) -> Iterator[tuple[pa.Table, Tokens]]:
 
 
 class Counts:
-    """Corpus counts of a shard's words and pairs."""
+    """Corpus counts for every token of a shard, in the order of its texts."""
 
-    def __init__(self, table: pa.Table, parts: int, answers: pa.Table, tokens: int, words: int):
-        groups = [g for _, g in _groups(table)]
-        self.tokens, self.words = tokens, words
-        self.known = {}
+    def __init__(self, table: pa.Table, parts: int, answers: pa.Table, tokens: int, starts: int):
+        self.groups = list(_groups(table))
+        joined = {name: np.concatenate([getattr(g, name) for _, g in self.groups])
+                  for name in ("word", "pair", "before", "training")}
+        count = {}
         for kind in ("word", "pair"):
-            keys = np.unique(np.concatenate([getattr(g, kind) for g in groups]))
+            keys, back = np.unique(joined[kind], return_inverse=True)
             found = answers.filter(pc.equal(answers["kind"], kind))
-            self.known[kind] = keys, Deal(keys, parts).read(found, "<u4").astype(np.float64)
+            count[kind] = Deal(keys, parts).read(found, "<u4").astype(np.float64)[back]
+        self.word, self.pair, self.tokens = count["word"], count["pair"], tokens
+        self.before = np.where(joined["before"] == START, starts, np.roll(self.word, 1))
+        self.training = joined["training"]
 
-    def of(self, kind: str, keys: np.ndarray) -> np.ndarray:
-        known, count = self.known[kind]
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        return np.where(known[at] == keys, count[at], 0.0)
-
-    def shares(self, group: Tokens, starts: float, deleted: bool):
+    def shares(self, deleted: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Bucket of the word before, share after it and share among all words, per token."""
-        own = group.training.astype(np.float64) if deleted else 0.0
-        before = np.where(group.before == START, starts, self.of("word", group.before)) - own
-        pair = np.minimum(self.of("pair", group.pair) - own, before)
-        word = self.of("word", group.word) - own
-        bucket = np.ceil(np.log2(np.maximum(before, 0) + 1)).astype(np.int64)
-        return (np.minimum(bucket, BUCKETS - 1), np.maximum(pair, 0) / np.maximum(before, 1),
-                np.maximum(word, 0) / max(self.tokens - (1 if deleted else 0), 1))
+        own = self.training.astype(np.float64) if deleted else 0.0
+        before = np.maximum(self.before - own, 0)
+        pair = np.clip(self.pair - own, 0, before) / np.maximum(before, 1)
+        word = np.maximum(self.word - own, 0) / max(self.tokens - deleted, 1)
+        bucket = np.ceil(np.log2(before + 1)).astype(np.int64)
+        return np.minimum(bucket, BUCKETS - 1), pair, word
 
 
 def fit_weights(table: pd.DataFrame, uniform: float) -> np.ndarray:
@@ -155,12 +153,10 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     starts = docs.where("training").count()
 
     def tally(shard, table, answered):
-        counts = Counts(table, parts, answered, tokens, words)
-        total = np.zeros(BUCKETS * GRID * GRID, np.int64)
-        for _, group in _groups(table):
-            bucket, pair, word = counts.shares(group, starts, deleted=True)
-            cell = (bucket * GRID + _step(pair)) * GRID + _step(word)
-            total += np.bincount(cell[group.training], minlength=len(total))
+        counts = Counts(table, parts, answered, tokens, starts)
+        bucket, pair, word = counts.shares(deleted=True)
+        cell = (bucket * GRID + _step(pair)) * GRID + _step(word)
+        total = np.bincount(cell[counts.training])
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["cell", "n"])
 
@@ -172,18 +168,23 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     weights = fit_weights(table, uniform)
 
     def score(shard, table, answered):
-        counts = Counts(table, parts, answered, tokens, words)
-        for rows, group in _groups(table):
-            count = counts.of("word", group.word)
-            bucket, pair, word = counts.shares(group, starts, deleted=False)
-            mixed = (weights[bucket] * np.stack([pair, word, np.full(len(pair), uniform)], 1)).sum(1)
-            base = np.log10((count + 1) / (tokens + words + 1))
-            begin = group.begin[:-1]
+        counts = Counts(table, parts, answered, tokens, starts)
+        bucket, pair, word = counts.shares(deleted=False)
+        weight = weights[bucket]
+        # One more element lets the last text's sum end at the end of the arrays.
+        mixed = np.log10(weight[:, 0] * pair + weight[:, 1] * word + weight[:, 2] * uniform)
+        base = np.log10((counts.word + 1) / (tokens + words + 1))
+        mixed, base = np.append(mixed, 0.0), np.append(base, 0.0)
+        first = 0
+        for rows, group in counts.groups:
+            begin = group.begin + first
+            first = begin[-1]
             yield pa.RecordBatch.from_arrays(
                 [rows["doc_id"].combine_chunks(), rows["training"].combine_chunks(),
                  pa.array(np.diff(group.begin)), pa.array(np.full(len(rows), tokens)),
-                 pa.array(W.sums(count > 0, group.begin)), pa.array(np.add.reduceat(base, begin)),
-                 pa.array(np.add.reduceat(np.log10(mixed), begin))],
+                 pa.array(W.sums(counts.word > 0, begin)),
+                 pa.array(np.add.reduceat(base, begin)[:-1]),
+                 pa.array(np.add.reduceat(mixed, begin)[:-1])],
                 SCORES)
 
     result = save(visit(shards, answers, score, SCORE_TYPES), "scores")
