@@ -38,8 +38,11 @@ _PLAIN[10] = 10
 
 
 def line_prints(texts: pa.Array) -> pa.Array:
-    """For each text, its lines of MIN_WORDS words or more: number, key and SimHash."""
-    ends, rows = [np.zeros(1, np.int64)], [[], [], []]
+    """For each text, its lines of MIN_WORDS words or more: number, key, SimHash and size.
+
+    The size is the number of characters of the words with one space between them.
+    """
+    ends, rows = [np.zeros(1, np.int64)], [[], [], [], []]
     for _, _, data, bounds in W.text_slices(texts):
         line_start, line_end, first = W.lines(data, bounds)
         data = _PLAIN[data]
@@ -53,11 +56,14 @@ def line_prints(texts: pa.Array) -> pa.Array:
         rows[0].append(number[use])
         rows[1].append(W.sequence_hashes(hashes, begin[use], begin[use] + count[use]))
         rows[2].append(simhash(hashes, begin[use], count[use]))
-    types = [np.int64, np.uint64, np.uint64]
-    number, key, bits = (np.concatenate([np.zeros(0, t), *r]).view(np.int64)
+        chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+        sizes = np.concatenate([[0], np.cumsum(chars[stops] - chars[starts] + 1)])
+        rows[3].append(sizes[begin[use] + count[use]] - sizes[begin[use]] - 1)
+    types = [np.int64, np.uint64, np.uint64, np.int64]
+    number, key, bits, size = (np.concatenate([np.zeros(0, t), *r]).view(np.int64)
                          for t, r in zip(types, rows))
-    lines = pa.StructArray.from_arrays([pa.array(number), pa.array(key), pa.array(bits)],
-                                       ["line", "key", "bits"])
+    lines = pa.StructArray.from_arrays([pa.array(number), pa.array(key), pa.array(bits),
+                                        pa.array(size)], ["line", "key", "bits", "size"])
     return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), lines)
 
 
@@ -155,24 +161,28 @@ def _similar(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
 def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``id`` (a line key) and ``group`` for every line text that is like another.
 
-    ``lines`` has ``key``, ``bits``, ``row``, ``line`` of one occurrence of each text; ``docs`` has
+    ``lines`` has ``key``, ``bits``, ``size``, ``row``, ``line`` of one occurrence of each text; ``docs`` has
     ``row`` and ``text``. Texts that share blocks are compared with the first of them; only those
     that this leaves in different groups are compared with each other.
     """
-    near = F.expr("bit_count(x ^ y)") <= MAX_BITS
+    # The sizes bound the edit distance from below.
+    near = ((F.expr("bit_count(x ^ y)") <= MAX_BITS)
+            & (F.expr("abs(m - n)") <= (1 - MIN_SIMILARITY) * F.greatest("m", "n")))
     together = Window.partitionBy("block")
-    met = save(lines.select("key", "bits", F.explode(_block_keys(F.col("bits"))).alias("block"))
-               .withColumn("first", F.min(F.struct("key", "bits")).over(together))
+    met = save(lines.select("key", "bits", "size", F.explode(_block_keys(F.col("bits"))).alias("block"))
+               .withColumn("first", F.min(F.struct("key", "bits", "size")).over(together))
                .withColumn("last", F.max("key").over(together))
                .where("first.key != last").drop("last"), "met-blocks")
     pairs = (met.select(F.col("first.key").alias("a"), F.col("first.bits").alias("x"),
-                        F.col("key").alias("b"), F.col("bits").alias("y"))
+                        F.col("first.size").alias("m"), F.col("key").alias("b"),
+                        F.col("bits").alias("y"), F.col("size").alias("n"))
              .where((F.col("a") != F.col("b")) & near).select("a", "b").distinct())
     links = _similar(pairs, docs, lines)
     groups = save(connected_groups(links), "line-groups")
     member = met.join(groups, F.col("key") == F.col("id"), "left").select(
-        "block", "key", "bits", F.coalesce("group", "key").alias("group"))
-    rest = (member.toDF("block", "a", "x", "ga").join(member.toDF("block", "b", "y", "gb"), "block")
+        "block", "key", "bits", "size", F.coalesce("group", "key").alias("group"))
+    rest = (member.toDF("block", "a", "x", "m", "ga")
+            .join(member.toDF("block", "b", "y", "n", "gb"), "block")
             .where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & near)
             .select("a", "b").distinct())
     return save(connected_groups(links.union(_similar(rest, docs, lines))), "line-groups")
@@ -180,7 +190,7 @@ def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``, and ``lines_removed``."""
-    @F.arrow_udf("array<struct<line:bigint,key:bigint,bits:bigint>>")
+    @F.arrow_udf("array<struct<line:bigint,key:bigint,bits:bigint,size:bigint>>")
     def prints(texts: pa.Array) -> pa.Array:
         return line_prints(texts)
 
@@ -190,10 +200,11 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = save(docs.select(F.col("doc.doc_id"), "row", F.explode(prints("text")).alias("l"))
                  .select("doc_id", "row", "l.*"), "lines")
     place = F.struct("doc_id", "row", "line")
-    first = save(lines.groupBy("key").agg(F.min(place).alias("place"), F.min("bits").alias("bits")),
+    first = save(lines.groupBy("key").agg(F.min(place).alias("place"), F.min("bits").alias("bits"),
+                                          F.min("size").alias("size")),
                  "line-keys")
     groups = line_groups(docs.select("row", "text"),
-                         first.select("key", "bits", "place.row", "place.line"))
+                         first.select("key", "bits", "size", "place.row", "place.line"))
     # Linked texts share the first place of their group.
     linked = groups.join(first, F.col("id") == F.col("key")).select("key", "group", "place")
     shared = linked.groupBy("group").agg(F.min("place").alias("start"))
