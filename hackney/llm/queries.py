@@ -88,7 +88,7 @@ def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document less the 50-byte strings of earlier documents, as digest and sizes."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     found = repeats.remove_repeats(docs)
-    return found.select("doc_id", "n_bytes", "n_removed", "n_spans",
+    return found.select("doc.doc_id", "n_bytes", "n_removed", "n_spans",
                         F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -234,11 +234,12 @@ def _earlier(keys, ids, counts):
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """The columns of ``docs`` but ``text``, and the bytes ``kept`` of it, ``n_bytes``, ``n_removed``
-    and ``n_spans``."""
+    """``doc``, a struct of the columns of ``docs`` but ``text``; the bytes ``kept`` of the text;
+    ``n_bytes``, ``n_removed`` and ``n_spans``."""
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    docs = docs.select("doc_id", "text", others.alias("doc"))
     shards = deal_documents(docs)
-    others = [c for c in docs.columns if c != "text"]
-    result_type = T.StructType([docs.schema[c] for c in others] + RESULT.fields)
+    result_type = T.StructType([docs.schema["doc"], *RESULT.fields])
     parts = shards.parts
 
     def buckets(shard, table, _):
@@ -259,10 +260,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             starts, _ = W.runs(gone, bounds)
             kept = [data[a:b][~gone[a:b]].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
             yield pa.RecordBatch.from_arrays(
-                [*(rows[c].combine_chunks() for c in others), pa.array(kept, pa.binary()),
+                [rows["doc"].combine_chunks(), pa.array(kept, pa.binary()),
                  pa.array(np.diff(bounds)), pa.array(W.sums(gone, bounds)),
                  pa.array(np.diff(np.searchsorted(starts, bounds)))],
-                [*others, *RESULT.names])
+                ["doc", *RESULT.names])
 
     answers = None
     for round_, (ask, answer, width) in enumerate([
@@ -284,7 +285,6 @@ def _as_text(kept: pa.Array) -> pa.Array:
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated strings cut out of ``text``; null texts become empty."""
-    cut = remove_repeats(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
-                                     .alias("others"), "doc_id", "text"))
-    return cut.select("others.*", _as_text("kept").alias("text")).select(
-        *[F.col(f"`{c}`") for c in docs.columns])
+    text = _as_text("kept").alias("text")
+    return remove_repeats(docs).select(
+        *[text if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])

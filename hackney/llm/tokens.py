@@ -15,9 +15,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 200_000
 LONGEST_KNOWN = 64
-TEXTS_AT_ONCE = 128
+TEXTS_AT_ONCE = 512
 
 # Unicode white space, which tokenizers split at.
 _SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028,
@@ -38,15 +38,15 @@ class WordwiseEncoder:
         out = []
         for i in range(0, len(texts), TEXTS_AT_ONCE):
             cut = [self.cut(text) for text in texts[i:i + TEXTS_AT_ONCE]]
-            if len(self.known) > KNOWN_WORDS:
-                self.known = {}
+            full = len(self.known) > KNOWN_WORDS
             new = list(set().union(*cut).difference(self.known))
             ids = {word: np.array(found, "<u4").tobytes()
                    for word, found in zip(new, self.encode_words(new))}
             self.known.update(ids)
             out += [b"".join(map(self.known.__getitem__, words)) for words in cut]
+            # Frequent words come early; once there are enough, rare ones are not kept.
             for word in new:
-                if len(word) > LONGEST_KNOWN:
+                if full or len(word) > LONGEST_KNOWN:
                     del self.known[word]
         return out
 
