@@ -58,19 +58,18 @@ def read_done(spark: SparkSession, done_root: str) -> DataFrame:
 
 
 def land_deliveries(spark: SparkSession, deliveries: DataFrame, source: DataFrame,
-                    raw_root: str, done_root: str, layout: str = LAYOUT_V1,
-                    limit: int | None = None) -> list[str]:
+                    raw_root: str, done_root: str, layout: str = LAYOUT_V1) -> list[str]:
     """Ingest the planned deliveries of one layout month by month, recording each landed
     delivery id in the done set right after its month is written.
 
     ``source`` holds that layout's monthly rows with a ``month`` label. A stop at any point
     leaves the done set naming exactly the months already landed, so running again lands only
-    the rest. ``limit`` caps how many months this call lands. Returns the months landed.
+    the rest. Returns the months landed.
     """
     plan = (still_to_ingest(deliveries, read_done(spark, done_root))
             .where(F.col("layout") == layout).orderBy(MONTH).collect())
     landed = []
-    for row in plan[:limit] if limit is not None else plan:
+    for row in plan:
         ingest(source, raw_root, [row[MONTH]])
         record_done(done_root, spark.createDataFrame([(row["delivery_id"],)],
                                                      "delivery_id bigint"))

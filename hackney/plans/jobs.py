@@ -13,6 +13,8 @@ redoes any step that stopped half-way, which is safe because its writes replace
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,14 +22,14 @@ from pyspark.sql import types as T
 from hackney.operators.lookup import broadcast_if_small
 from hackney.operators.regression import (COEF_NAMES, fit_ols, prediction, skipped_rows,
                                          training_rows)
-from hackney.plans.inputs import DELIVERIES, TRIPS, raw_trips, table
+from hackney.plans.inputs import DELIVERIES, raw_trips, table
 from hackney.plans.staging import STAGED_TRIPS_SQL, stage
 from hackney.plans.summaries import DAILY_SUMMARY_SQL, SUMMARY_COLUMNS, summarize
 from hackney.presets import (FEATURES, LABEL, LAYOUT_V1, MONTH, RAW_COLUMNS, RAW_CONTRACT,
                              STAGED_COLUMNS)
 from hackney.session import ensure_utc, new_work_dir, path_exists, write_text
 from hackney.sources.contracts import require_schema
-from hackney.sources.tables import (check_month, read_zone, table_path, write_month,
+from hackney.sources.tables import (check_month, read_zone, write_month,
                                     write_months, zone_months)
 
 STAGED_SCHEMA = T.StructType([
@@ -169,31 +171,39 @@ def pending(spark: SparkSession, zones: Zones, step: str, months: list[str]) ->
 
 
 def run_months(spark: SparkSession, source: DataFrame, work_root: str,
-               months: list[str]) -> Zones:
-    """Ingest, stage and process ``months`` in order, resuming after a stop.
+               months: list[str], at_once: int = 4) -> Zones:
+    """Ingest, stage and process each of ``months`` by itself, resuming after a stop.
 
-    Each step runs for every month that has not completed it, as one distributed job, and then
-    records those months. A month only enters a step after completing the one before.
+    A month passes through the three steps in order, and each finished step is recorded at once.
+    A failing month does not hold up the others: they complete, and then the failures are raised
+    together. A later run starts each unfinished month at its first unfinished step. ``at_once``
+    months run side by side, so that one month's small jobs do not leave the cluster idle.
     """
     ensure_utc(spark)
+    require_schema(source, RAW_CONTRACT, label="monthly trip file", ignore=(MONTH,))
     zones = Zones(work_root)
-    todo = pending(spark, zones, "ingest", months)
-    if todo:
-        ingest(source, zones.raw, todo)
-        for m in todo:
-            write_text(spark, zones.marker("ingest", m), "ok")
-    ingested = [m for m in months if path_exists(spark, zones.marker("ingest", m))]
-    todo = pending(spark, zones, "stage", ingested)
-    if todo:
-        stage_zone(spark, zones.raw, zones.staged, todo)
-        for m in todo:
-            write_text(spark, zones.marker("stage", m), "ok")
-    staged = [m for m in months if path_exists(spark, zones.marker("stage", m))]
-    todo = pending(spark, zones, "process", staged)
-    if todo:
-        process(spark, zones, todo)
-        for m in todo:
-            write_text(spark, zones.marker("process", m), "ok")
+    steps = {
+        "ingest": lambda m: ingest(source, zones.raw, [m]),
+        "stage": lambda m: stage_zone(spark, zones.raw, zones.staged, [m]),
+        "process": lambda m: process(spark, zones, [m]),
+    }
+
+    def run_one(month: str) -> Exception | None:
+        try:
+            for step in STEPS:
+                if pending(spark, zones, step, [month]):
+                    steps[step](month)
+                    write_text(spark, zones.marker(step, month), "ok")
+        except Exception as error:
+            return error
+        return None
+
+    with ThreadPoolExecutor(at_once) as pool:
+        failed = {m: e for m, e in zip(months, pool.map(run_one, months)) if e is not None}
+    if failed:
+        raise RuntimeError("months not completed: " + "; ".join(
+            f"{m}: {type(e).__name__}: {str(e)[:500]}" for m, e in failed.items())
+        ) from next(iter(failed.values()))
     return zones
 
 
@@ -209,10 +219,11 @@ def read_summary(spark: SparkSession, summary_root: str) -> DataFrame:
 # ---- queries --------------------------------------------------------------------------------
 
 def raw_source(spark: SparkSession, root: str) -> DataFrame:
-    """The monthly trip files, read with the contract's schema plus the month label."""
-    ensure_utc(spark)
-    schema = T.StructType(RAW_CONTRACT.fields + [T.StructField(MONTH, T.StringType(), True)])
-    return spark.read.schema(schema).parquet(table_path(root, TRIPS))
+    """The monthly trip files with the month label, once their own schema is found to keep the
+    contract; a mismatch raises an error that names every difference."""
+    source = raw_trips(spark, root)
+    require_schema(source, RAW_CONTRACT, label="monthly trip file", ignore=(MONTH,))
+    return source
 
 
 def ingest_raw_month(spark: SparkSession, root: str) -> DataFrame:
@@ -289,8 +300,8 @@ def fare_model_month(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_with(training: DataFrame, models: DataFrame) -> DataFrame:
-    """Score training rows with their month's model (models broadcast: one row per month)."""
-    return (training.join(broadcast_if_small(models), MONTH)
+    """Score training rows with their month's model; rows of a month without one have no prediction."""
+    return (training.join(broadcast_if_small(models), MONTH, "left")
             .select(MONTH, "features", "fare_amt", prediction().alias("prediction")))
 
 

@@ -8,7 +8,6 @@ streaming checkpoints live under the shared folder that the cluster names in
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -72,7 +71,6 @@ def shared_root(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; name a shared folder for job outputs")
         root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set(CHECKPOINT_KEY, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -83,15 +81,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(uri: str) -> str | None:
-    """The local file path for a ``file:`` URI or a plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return uri
-
-
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, through Hadoop's file system so any scheme works."""
     jvm = spark.sparkContext._jvm
@@ -100,14 +89,16 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return bool(path.getFileSystem(conf).exists(path))
 
 
+def is_folder(spark: SparkSession, uri: str) -> bool:
+    """Whether a path is a folder, through Hadoop's file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(uri)
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return bool(path.getFileSystem(conf).getFileStatus(path).isDirectory())
+
+
 def write_text(spark: SparkSession, uri: str, text: str) -> None:
     """Write a small marker file (such as a completion record) through Hadoop's file system."""
-    lp = local_path(uri)
-    if lp is not None:
-        os.makedirs(os.path.dirname(lp), exist_ok=True)
-        with open(lp, "w", encoding="utf-8") as fh:
-            fh.write(text)
-        return
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(uri)

@@ -66,10 +66,13 @@ def write_months(df: DataFrame, zone_root: str, months: list[str] | None = None)
 
     Dynamic partition overwrite rewrites only the months that receive rows, each with freshly
     named files. A month listed in ``months`` whose files are unchanged afterwards received no
-    rows, so it is then replaced by an empty directory and keeps no stale rows.
+    rows, so it is then replaced by an empty directory and keeps no stale rows. A single month in
+    ``months`` is all that ``df`` holds, and is written straight to its directory.
     """
     for m in months or []:
         check_month(m)
+    if months is not None and len(months) == 1:
+        return write_month(df.where(F.col(MONTH) == months[0]), zone_root, months[0])
     spark = df.sparkSession
     before = _month_files(spark, zone_root) if months else {}
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

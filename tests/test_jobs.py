@@ -173,13 +173,23 @@ def test_process_rerun_replaces_outputs(spark, scratch):
     assert first == second
 
 
-def test_landing_resumes_from_done_set(spark, scratch):
+def test_landing_resumes_from_done_set(spark, scratch, monkeypatch):
     from hackney.plans import deliveries
     root = data_dir(ROOT_NAME)
     log = spark.read.parquet(f"{root}/delivery_log.parquet")
     src = jobs.raw_source(spark, root)
     raw, done = f"{scratch}/raw", f"{scratch}/done"
-    first = deliveries.land_deliveries(spark, log, src, raw, done, limit=5)
+    first, ingest = [], deliveries.ingest
+
+    def stops_after_five(source, raw_root, months):
+        if len(first) == 5:
+            raise OSError("stopped")
+        ingest(source, raw_root, months)
+        first.extend(months)
+
+    with monkeypatch.context() as patched, pytest.raises(OSError):
+        patched.setattr(deliveries, "ingest", stops_after_five)
+        deliveries.land_deliveries(spark, log, src, raw, done)
     left = deliveries.still_to_ingest(log, deliveries.read_done(spark, done))
     assert set(first).isdisjoint({r.month for r in left.where("layout = 'v1'").collect()})
     rest = deliveries.land_deliveries(spark, log, src, raw, done)
@@ -188,3 +198,29 @@ def test_landing_resumes_from_done_set(spark, scratch):
     assert deliveries.land_deliveries(spark, log, src, raw, done) == []
     assert read_zone(spark, raw, RAW_CONTRACT).count() == src.where(
         F.col("month").isin(first + rest)).count()
+
+
+def test_run_rejects_a_file_off_the_contract(spark, scratch):
+    trips = spark.read.parquet(f"{data_dir(ROOT_NAME)}/trip_records.parquet")
+    (trips.withColumnRenamed("Fare_Amt", "fare").withColumn("extra", F.lit(1))
+     .write.parquet(f"{scratch}/trip_records.parquet"))
+    with pytest.raises(SchemaMismatchError) as error:
+        jobs.monthly_run(spark, scratch)
+    assert all(name in str(error.value) for name in ("Fare_Amt", "fare", "extra"))
+
+
+def test_one_failing_month_does_not_stop_the_others(spark, scratch, monkeypatch):
+    src = jobs.raw_source(spark, data_dir(ROOT_NAME))
+    months, zones, stage_zone = jobs.source_months(src)[:4], jobs.Zones(scratch), jobs.stage_zone
+
+    def fails_once(spark, raw, staged, some):
+        if some == [months[1]]:
+            raise OSError("made up failure")
+        stage_zone(spark, raw, staged, some)
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match=months[1]):
+        patched.setattr(jobs, "stage_zone", fails_once)
+        jobs.run_months(spark, src, scratch, months)
+    assert jobs.pending(spark, zones, "process", months) == [months[1]]
+    jobs.run_months(spark, src, scratch, months)
+    assert jobs.pending(spark, zones, "process", months) == []

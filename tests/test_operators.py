@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hackney.functions import day_part, great_circle_km, strict_timestamp
+from hackney.operators import zones
 from hackney.operators.cleaning import (cast_columns, dedup_rows, drop_columns, fill_nulls,
                                         normalize_column_names, normalize_text,
                                         parse_timestamps, valid_coordinates)
@@ -271,3 +272,22 @@ def test_longest_trips_with_a_huge_tie(spark):
     got = longest_trips(df).groupBy("pickup_date", "rank").count().collect()
     got = {(r.pickup_date.day, r.rank): r["count"] for r in got}
     assert got == {(5, 1): 1, (5, 2): 201, (6, 1): 1, (6, 2): 2}
+
+
+def test_many_small_zones_and_one_that_covers_all(spark):
+    """250,000 made-up zones of 0.01 degrees under one as large as the world."""
+    n = 500
+    small = spark.range(n * n).select(
+        (F.col("id") + 1).alias("zone_id"),
+        *[(F.expr(e) * 0.01).alias(c) for c, e in (
+            ("min_lon", f"id % {n}"), ("min_lat", f"id div {n}"),
+            ("max_lon", f"id % {n} + 0.9"), ("max_lat", f"id div {n} + 0.9"))])
+    world = spark.createDataFrame([(900_000, -180.0, -90.0, 180.0, 90.0)], small.schema)
+    points = spark.range(2000).select(
+        ((F.col("id") * 37 % n + 0.5) * 0.01).alias("x"), ((F.col("id") % n + 0.5) * 0.01)
+        .alias("y"), (F.col("id") % n * n + F.col("id") * 37 % n + 1).alias("expected"))
+    points = points.union(points.select("x", F.lit(-5.0), F.lit(900_000)).limit(5))
+    found = zones.assign_zones(points, small.union(world), [("zone", "x", "y")])
+    assert found.where("zone is null or zone != expected").count() == 0 and found.count() == 2005
+    cells = zones.zone_cells(small, 0.01)
+    assert cells.agg(F.max(F.size("cands"))).first()[0] <= 9

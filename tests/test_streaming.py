@@ -160,3 +160,12 @@ def test_reports_count_a_heavily_redelivered_message_once(spark, scratch):
                                 ["window_start"], f"{scratch}/w")
     assert {r.window_start.hour: (r.trips, r.total_fare) for r in got.collect()} == {
         10: (1, 7.5), 11: (1, 7.5)}
+
+
+def test_table_stream_reads_a_folder_of_part_files(spark, scratch):
+    one = data_dir("sf0.001")
+    spark.read.parquet(f"{one}/meter_messages.parquet").repartition(3).write.parquet(
+        f"{scratch}/meter_messages.parquet")
+    key = ["msg_id", "received_at"]
+    expected, found = (meter.stream_dedup_messages(spark, d).select(*key) for d in (one, scratch))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
