@@ -50,8 +50,9 @@ class PieceCodec(WordwiseEncoder):
             if self.merge(piece) == [piece]:
                 self.tokens.add_word(piece, (i, len(piece)))
         self.tokens.make_automaton()
-        self.out = [self.text[i].replace(SPACE, " ").encode() if i in set(plain) else b""
-                    for i in range(size)]
+        self.out = [b""] * size
+        for i in plain:
+            self.out[i] = self.text[i].replace(SPACE, " ").encode()
         for value, i in self.byte_id.items():
             self.out[i] = bytes([value])
         # A line feed outside the vocabulary never merges, so texts are cut around it too.
