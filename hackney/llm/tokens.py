@@ -3,10 +3,14 @@
 Byte-pair encodings never merge across certain places in a text, such as the start of a word, so a
 text's ids are those of its words end to end. Words repeat far more often than texts do; a worker
 keeps the ids of words it has met, within a bound, and asks the tokenizer only for new ones.
+
+Files of plain byte-level encodings need no such memory: their ids also follow from the order of
+their vocabulary, which a faster library reads.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Callable
@@ -14,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 
 KNOWN_WORDS = 200_000
 LONGEST_KNOWN = 64
@@ -24,6 +29,8 @@ _SPACE = "".join(map(chr, [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000,
                            0x2029, 0x202F, 0x205F, 0x3000]))
 # A word takes one space before it along; of other white space the last character stands alone.
 WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
+# The pattern by which byte-level tokenizer files split texts.
+BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class WordwiseEncoder:
@@ -51,6 +58,32 @@ class WordwiseEncoder:
         return out
 
 
+def ranked_encoding(path: str) -> tiktoken.Encoding | None:
+    """An encoding with the ids of a tokenizer file, if that is plain byte-level pair encoding.
+
+    The file must split by BYTE_LEVEL, change no characters, and number its tokens in the order of
+    its merges.
+    """
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    model, split = content["model"], content["pre_tokenizer"] or {}
+    if (content["normalizer"] or model["type"] != "BPE" or split.get("type") != "ByteLevel"
+            or split["add_prefix_space"] or not split.get("use_regex", True)):
+        return None
+    pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    merged = [model["vocab"]["".join(pair)] for pair in pairs]
+    if merged != sorted(merged):
+        return None
+    # Such files show printable bytes as themselves and the others as characters from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [value for value in range(256) if value not in shown]
+    value_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {token["content"] for token in content["added_tokens"]}
+    ranks = {bytes(value_of[c] for c in token): i for token, i in model["vocab"].items()
+             if token not in special}
+    return tiktoken.Encoding(path, pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+
+
 class FileEncoder(WordwiseEncoder):
     """The ids that a tokenizer file gives, without special tokens added around a text."""
 
@@ -59,6 +92,7 @@ class FileEncoder(WordwiseEncoder):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.ranked = ranked_encoding(path)
         self.special = [t.content.lower() for t in
                         self.tokenizer.get_added_tokens_decoder().values()]
         super().__init__(WORDS, self._ids)
@@ -67,14 +101,26 @@ class FileEncoder(WordwiseEncoder):
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [one.ids for one in found]
 
+    def _plain(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts without special tokens."""
+        if self.ranked is None:
+            return super().encode(texts)
+        return [self._ranked_ids(text) for text in texts]
+
+    def _ranked_ids(self, text: str) -> bytes:
+        try:
+            ids = self.ranked.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            # The pattern runs out of stack on very long white space.
+            ids = np.array(self._ids([text])[0])
+        return ids.astype("<u4").tobytes()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Texts that spell out a special token are encoded whole: it changes the cuts."""
-        whole = [i for i, text in enumerate(texts) if any(s in text.lower() for s in self.special)]
-        if not whole:
-            return super().encode(texts)
-        out = super().encode(["" if i in set(whole) else text for i, text in enumerate(texts)])
-        for i, ids in zip(whole, self._ids([texts[i] for i in whole])):
-            out[i] = np.array(ids, "<u4").tobytes()
+        whole = {i for i, text in enumerate(texts) if any(s in text.lower() for s in self.special)}
+        out = self._plain(["" if i in whole else text for i, text in enumerate(texts)])
+        for i in whole:
+            out[i] = np.array(self._ids([texts[i]])[0], "<u4").tobytes()
         return out
 
 

@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hackney.llm import (hash_forest, id_store, language, line_dedup, near_dedup, ngram_lm, packing,
-                         pieces, quality_rules, repeats)
+                         pieces, quality_rules, repeats, tokens)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -233,3 +233,14 @@ def test_empty_tables(docs):
     assert line_dedup.remove_repeated_lines(none).count() == 0
     assert packing.pack_documents(none, tokenizer("byte_bpe_50k.json")).count() == 0
     assert ngram_lm.score_texts(none, F.lit(True)).count() == 0
+
+
+def test_ranked_ids_match_the_tokenizer_file():
+    encoder = tokens.file_encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert encoder.ranked is not None
+    texts = ["".join(f"a{chr(c)}1 {chr(c)}{chr(c)} b{chr(c)}? " for c in range(at, at + 64))
+             for at in range(1, 0x3400, 64)]
+    texts += [t or "" for t in make_texts()] + [" " * 1_000_000, "a" * 100_000, "\n \n  x\t\t y"]
+    found = encoder.encode(texts)
+    plain = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert found == [np.array(one.ids, "<u4").tobytes() for one in plain]
