@@ -15,7 +15,7 @@ from hackney.plans.jobs import (STAGED_SCHEMA, Zones, raw_source, read_staged, r
 from hackney.plans.staging import STAGED_TRIPS_SQL, stage
 from hackney.plans.summaries import DAILY_SUMMARY_SQL, STAGED_WITH_DAY_SQL, SUMMARY_COLUMNS
 from hackney.presets import MONTH, STAGED_COLUMNS
-from hackney.session import new_work_dir
+from hackney.session import folder_names, new_work_dir, path_exists, write_text
 from hackney.sources.tables import check_month, read_zone, write_month, write_months
 
 # ---- shared analytics table -----------------------------------------------------------------
@@ -127,6 +127,16 @@ def target_month() -> Column:
     return F.coalesce(month_label("trip_pickup_datetime"), F.col(MONTH))
 
 
+def _replace_merged(spark: SparkSession, staged_root: str, folder: str) -> list[str]:
+    """Replace the months that a merge's folder names as ready, and record that it is done."""
+    months = sorted(r[0] for r in spark.read.text(f"{folder}/ready").collect())
+    merged = read_zone(spark, f"{folder}/staged", STAGED_SCHEMA)
+    for m in months:
+        write_month(merged.where(F.col(MONTH) == m), staged_root, m)
+    write_text(spark, f"{folder}/done", "ok")
+    return months
+
+
 def merge_late(spark: SparkSession, staged_root: str, work_root: str) -> list[str]:
     """Move late-filed trips of a staged zone into the partition of their pickup month.
 
@@ -134,8 +144,15 @@ def merge_late(spark: SparkSession, staged_root: str, work_root: str) -> list[st
     so a late trip present in both files appears once. Only partitions that change are
     rewritten: those gaining or losing late rows and those holding equal rows. Their merged rows
     are first written to a work folder, then each affected month of the zone is replaced from
-    there. Returns the rewritten months.
+    there. A merge that stopped between months is finished from its own work folder before a new
+    one looks at the zone, so a rerun with the same ``work_root`` loses no trip. Returns the
+    rewritten months.
     """
+    merges = f"{work_root}/merges"
+    finished = {m for name in folder_names(spark, merges)
+                if path_exists(spark, f"{merges}/{name}/ready")
+                and not path_exists(spark, f"{merges}/{name}/done")
+                for m in _replace_merged(spark, staged_root, f"{merges}/{name}")}
     staged = read_staged(spark, staged_root).withColumn("_target", target_month())
     values = [c for c in STAGED_COLUMNS if c != MONTH]
     late = staged.where(F.col("_target") != F.col(MONTH))
@@ -145,15 +162,13 @@ def merge_late(spark: SparkSession, staged_root: str, work_root: str) -> list[st
                 .where(F.col("count") > 1).select("_target").distinct().collect()}
     affected = sorted(moved | repeated)
     if not affected:
-        return []
+        return sorted(finished)
     merged = (staged.where(F.col("_target").isin(affected)).drop(MONTH)
               .dropDuplicates(values + ["_target"]).withColumnRenamed("_target", MONTH))
-    pending = f"{work_root}/merge_pending"
-    write_months(merged.select(*STAGED_COLUMNS), pending, affected)
-    ready = read_zone(spark, pending, STAGED_SCHEMA)
-    for m in affected:
-        write_month(ready.where(F.col(MONTH) == m), staged_root, m)
-    return affected
+    folder = f"{merges}/{uuid.uuid4().hex[:12]}"
+    write_months(merged.select(*STAGED_COLUMNS), f"{folder}/staged", affected)
+    write_text(spark, f"{folder}/ready", "\n".join(affected))
+    return sorted(finished.union(_replace_merged(spark, staged_root, folder)))
 
 
 def merge_late_trips(spark: SparkSession, root: str) -> DataFrame:

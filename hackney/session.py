@@ -97,6 +97,15 @@ def is_folder(spark: SparkSession, uri: str) -> bool:
     return bool(path.getFileSystem(conf).getFileStatus(path).isDirectory())
 
 
+def folder_names(spark: SparkSession, uri: str) -> list[str]:
+    """Sorted names of what a folder holds, through Hadoop's file system; none if it is absent."""
+    if not path_exists(spark, uri):
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(found.getPath().getName() for found in fs.listStatus(path))
+
+
 def write_text(spark: SparkSession, uri: str, text: str) -> None:
     """Write a small marker file (such as a completion record) through Hadoop's file system."""
     jvm = spark.sparkContext._jvm

@@ -224,3 +224,34 @@ def test_one_failing_month_does_not_stop_the_others(spark, scratch, monkeypatch)
     assert jobs.pending(spark, zones, "process", months) == [months[1]]
     jobs.run_months(spark, src, scratch, months)
     assert jobs.pending(spark, zones, "process", months) == []
+
+
+def test_stopped_merge_is_finished_by_the_next(spark, scratch, monkeypatch):
+    staged = staged_trips(spark, data_dir(ROOT_NAME)).where(
+        "month in ('2009-03', '2009-09', '2009-10')")
+    # Made up for the test: trips filed before and after the month they happened in.
+    filed = staged.withColumn("month", F.expr(
+        "if(passenger_count = 1 and month = '2009-09', '2009-03',"
+        " if(passenger_count = 1 and month = '2009-03', '2009-10', month))")).cache()
+    months = ["2009-03", "2009-09", "2009-10"]
+    write_months(filed, f"{scratch}/whole", months)
+    rewritten = merges.merge_late(spark, f"{scratch}/whole", f"{scratch}/work")
+    assert set(months) <= set(rewritten)
+    whole = _rows(jobs.read_staged(spark, f"{scratch}/whole"))
+    for writes in range(3):
+        zone, work, left = f"{scratch}/zone{writes}", f"{scratch}/work{writes}", [None] * writes
+        write_months(filed, zone, months)
+
+        def stops(df, root, month):
+            if root == zone:
+                if not left:
+                    raise OSError("made up failure")
+                left.pop()
+            write_month(df, root, month)
+
+        with monkeypatch.context() as patched, pytest.raises(OSError):
+            patched.setattr(merges, "write_month", stops)
+            merges.merge_late(spark, zone, work)
+        assert merges.merge_late(spark, zone, work) == rewritten
+        assert _rows(jobs.read_staged(spark, zone)) == whole
+    filed.unpersist()

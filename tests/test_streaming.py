@@ -74,6 +74,30 @@ def test_parse_quarantines_broken_bodies(spark):
     assert (r.start_lon, r.start_lat, r.end_lon, r.end_lat) == (-73.9, 40.7, -73.8, None)
 
 
+def test_parse_handles_odd_bodies(spark):
+    # Message bodies below are made up for the test: body, accepted, fare, start_lon, start_lat.
+    cases = [('{"fare":1.5}{"fare":2}', False, None, None, None),
+             ('{"fare":1.5},{"fare":2}', False, None, None, None),
+             ('{"fare":1.5}}', False, None, None, None),
+             ('{"fare":1.5}],[2', False, None, None, None),
+             ('{"fare":1.5}\n', True, 1.5, None, None),
+             ('\t{"fare":1.5}', True, 1.5, None, None),
+             ('{"fare":"NaN"}', True, None, None, None),
+             ('{"fare":NaN}', False, None, None, None),
+             ('{"fare":2,"start":["x",40.7]}', True, 2.0, None, 40.7),
+             ('{"fare":2,"start":["-73.9",40]}', True, 2.0, None, 40.0),
+             ('{"fare":2,"start":[-73.9,null]}', True, 2.0, -73.9, None),
+             ('{"fare":2,"start":7}', True, 2.0, None, None), ("{}", True, None, None, None)]
+    ts = dt.datetime(2009, 12, 1)
+    df = spark.createDataFrame([(i, "d", ts, ts, c[0]) for i, c in enumerate(cases)],
+                               "msg_id long, device_id string, sent_at timestamp, "
+                               "received_at timestamp, body string")
+    rows = sorted(meter.parse_messages(df).collect(), key=lambda r: r.msg_id)
+    assert [r.parsed for r in rows] == [c[1] for c in cases]
+    for row, case in zip(rows, cases):
+        assert not row.parsed or (row.fare, row.start_lon, row.start_lat) == case[2:], case
+
+
 def test_sessions_match_brute_force(spark):
     msgs = meter.messages_table(spark, data_dir("sf0.01"))
     got = meter.sessions_from_buckets(meter.session_buckets(msgs))
