@@ -16,10 +16,13 @@ from hackney.functions import (calendar_date, day_part, grid_cell, month_label,
 from hackney.operators.lookup import BROADCAST_ROW_LIMIT, broadcast_if_small
 from hackney.plans.inputs import (PAYMENT_CODES, RATE_CODES, harmonized, raw_trips, staged_trips,
                                   staged_trips_v2, table)
+from hackney.plans.jobs import Zones, read_staged
 from hackney.plans.quality import payment_categories
 from hackney.plans.staging import HARMONIZED_TRIPS_SQL, STAGED_TRIPS_SQL, stage
 from hackney.plans.summaries import STAGED_WITH_DAY_SQL
 from hackney.presets import KM_PER_MILE, MONTH, STAGED_COLUMNS
+from hackney.session import new_work_dir
+from hackney.sources.tables import write_months
 
 UNCLASSIFIED = "unclassified"
 
@@ -214,8 +217,11 @@ def two_year_monthly_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stage_month_v2(spark: SparkSession, root: str) -> DataFrame:
-    """Staged trips of the later layout, in the first layout's staged schema."""
-    return staged_trips_v2(spark, root)
+    """Stage the later layout by month into a staged zone, in the first layout's schema, and read
+    it back."""
+    zones = Zones(new_work_dir(spark, "stage-later-layout"))
+    write_months(staged_trips_v2(spark, root), zones.staged)
+    return read_staged(spark, zones.staged)
 
 
 # ---- approximate statistics -----------------------------------------------------------------

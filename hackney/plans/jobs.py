@@ -24,7 +24,7 @@ from hackney.operators.regression import (COEF_NAMES, fit_ols, prediction, skipp
                                          training_rows)
 from hackney.plans.inputs import DELIVERIES, raw_trips, table
 from hackney.plans.staging import STAGED_TRIPS_SQL, stage
-from hackney.plans.summaries import DAILY_SUMMARY_SQL, SUMMARY_COLUMNS, summarize
+from hackney.plans.summaries import DAILY_SUMMARY_SQL, read_summary, write_summary
 from hackney.presets import (FEATURES, LABEL, LAYOUT_V1, MONTH, RAW_COLUMNS, RAW_CONTRACT,
                              STAGED_COLUMNS)
 from hackney.session import ensure_utc, new_work_dir, path_exists, write_text
@@ -61,15 +61,6 @@ TRAINING_SCHEMA = T.StructType([
 MODEL_SCHEMA = T.StructType([T.StructField("intercept", T.DoubleType(), True)]
                             + [T.StructField(c, T.DoubleType(), True) for c in COEF_NAMES]
                             + [T.StructField("n_rows", T.LongType(), True)])
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("pickup_date", T.DateType(), True),
-    T.StructField("time_bin", T.StringType(), True),
-    T.StructField("avg_fare", T.DoubleType(), True),
-    T.StructField("total_passengers", T.LongType(), True),
-    T.StructField("total_trips", T.LongType(), True),
-    T.StructField("avg_distance", T.DoubleType(), True),
-    T.StructField("rank", T.LongType(), True),
-])
 SKIPPED_SCHEMA = T.StructType([T.StructField("skipped_rows", T.LongType(), True)])
 
 
@@ -121,10 +112,6 @@ def read_staged(spark: SparkSession, staged_root: str) -> DataFrame:
     return read_zone(spark, staged_root, STAGED_SCHEMA).select(*STAGED_COLUMNS)
 
 
-def write_summary(staged: DataFrame, summary_root: str, months: list[str]) -> None:
-    write_months(summarize(staged), summary_root, months)
-
-
 def write_training(staged: DataFrame, training_root: str, skipped_root: str,
                    months: list[str]) -> None:
     """Write the training table and the per-month count of rows it skipped."""
@@ -212,10 +199,6 @@ def source_months(source: DataFrame) -> list[str]:
     return sorted(r[0] for r in source.select(MONTH).distinct().collect())
 
 
-def read_summary(spark: SparkSession, summary_root: str) -> DataFrame:
-    return read_zone(spark, summary_root, SUMMARY_SCHEMA).select(*SUMMARY_COLUMNS, "rank")
-
-
 # ---- queries --------------------------------------------------------------------------------
 
 def raw_source(spark: SparkSession, root: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hackney.functions import calendar_date, day_part, month_label
-from hackney.plans.jobs import (STAGED_SCHEMA, Zones, raw_source, read_staged, read_summary,
-                                source_months, write_summary)
+from hackney.plans.jobs import STAGED_SCHEMA, Zones, raw_source, read_staged, source_months
 from hackney.plans.staging import STAGED_TRIPS_SQL, stage
-from hackney.plans.summaries import DAILY_SUMMARY_SQL, STAGED_WITH_DAY_SQL, SUMMARY_COLUMNS
+from hackney.plans.summaries import (DAILY_SUMMARY_SQL, STAGED_WITH_DAY_SQL, SUMMARY_COLUMNS,
+                                     read_summary, write_summary)
 from hackney.presets import MONTH, STAGED_COLUMNS
 from hackney.session import folder_names, new_work_dir, path_exists, write_text
 from hackney.sources.tables import check_month, read_zone, write_month, write_months

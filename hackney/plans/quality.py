@@ -23,7 +23,7 @@ from hackney.presets import (AMOUNT_DEFAULTS, MONTH, PROBLEMS, RAW_COLUMNS, RAW_
                              TIMESTAMP_COLUMNS)
 from hackney.session import new_work_dir
 from hackney.sources.contracts import schema_diff
-from hackney.sources.tables import read_zone
+from hackney.sources.tables import read_zone, write_months
 
 
 def _unpivot_rows(df: DataFrame, keys: list[str], names: list[str],
@@ -207,9 +207,10 @@ def rejected_rows(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_rejected(raw: DataFrame, quarantine_root: str) -> None:
-    """Write the rows the bounds check drops to a quarantine zone partitioned by month."""
-    (rejected_rows(raw).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(MONTH).parquet(quarantine_root))
+    """Write the rows the bounds check drops to a quarantine zone, replacing every month of
+    ``raw``, so that a month whose rows are all good now keeps none from an earlier run."""
+    months = sorted(r[0] for r in raw.select(MONTH).distinct().collect())
+    write_months(rejected_rows(raw), quarantine_root, months)
 
 
 def rejected_coordinates(spark: SparkSession, root: str) -> DataFrame:
