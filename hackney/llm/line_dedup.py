@@ -1,10 +1,14 @@
 """Removing lines that another document, or an earlier line, has in nearly the same words.
 
-Lines are compared without case, digits' values and punctuation. Lines with equal words are one
-line text. Its SimHash puts one bit per position where most of its words' hashes agree; texts whose
-SimHashes differ in at most three of 64 bits must agree on two of five blocks, so a join on every
-pair of blocks finds them all. Pairs whose edit similarity is high enough are linked, and of each
-connected group the first occurrence, by document id and line, stays.
+Lines are compared without case, digits' values and punctuation, with one space between words. Lines
+that are then equal are one line text. Two texts are linked if at most a fifth of the longer one's
+characters must be edited to get the other, and of each connected group the first occurrence, by
+document id and line, stays.
+
+Only texts that share a block key have their edit distance taken. Short texts have a key for
+themselves and for every way to leave out a fifth of their characters, which finds all their links.
+Longer ones have keys made of the smallest hashes of their byte runs (MinHash), which one changed
+word leaves mostly as they are; long texts use a share of their runs, chosen by hash.
 
 Defined results: lines under MIN_WORDS words are left alone; a null text stays null; null ids count
 as first; rows that repeat an id and its text are one document and keep the same lines.
@@ -14,10 +18,11 @@ from __future__ import annotations
 
 import re
 from itertools import combinations
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,11 +30,29 @@ from hackney.llm import words as W
 from hackney.llm.components import connected_groups, likely_among, save
 
 MIN_WORDS = 5
-MAX_BITS = 3
 MIN_SIMILARITY = 0.8
-# Five blocks of the 64 bits; three differing bits leave two blocks equal.
-BLOCKS = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
+# Texts of up to so many characters have at most two edits, few enough to leave out in every way.
+SHORT = 14
+
+
+class Blocks(NamedTuple):
+    """How texts of ``least`` to ``most`` characters get their keys.
+
+    Ranges overlap by a fifth, so that any two texts that may be linked are in one range together.
+    """
+
+    least: int
+    most: int
+    run_bytes: int
+    one_in: int
+    keys: int
+
 
+ROWS = 3
+BLOCKS = [Blocks(12, 80, 6, 1, 24), Blocks(64, 320, 8, 2, 12), Blocks(256, 1 << 62, 8, 8, 12)]
+
+_SEEDS = np.random.default_rng(4327).integers(
+    1, 1 << 63, (2, ROWS * max(b.keys for b in BLOCKS)), dtype=np.uint64) * 2 + 1
 _PLAIN = np.full(256, 32, np.uint8)
 _PLAIN[128:] = np.arange(128, 256)
 _PLAIN[48:58] = 48
@@ -37,56 +60,128 @@ _PLAIN[65:91] = _PLAIN[97:123] = np.arange(97, 123)
 _PLAIN[10] = 10
 
 
+class Lines(NamedTuple):
+    """The lines of a slice of texts that take part, in the form in which they are compared."""
+
+    data: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    size: np.ndarray
+    key: np.ndarray
+    number: np.ndarray
+    first: np.ndarray
+
+
+def plain_lines(data: np.ndarray, bounds: np.ndarray) -> Lines:
+    """Bytes, spans, characters, keys and numbers of lines, and where each text's lines begin."""
+    start, end, first = W.lines(data, bounds)
+    number = np.arange(len(start)) - np.repeat(first[:-1], np.diff(first))
+    data = _PLAIN[data]
+    word, stop, _ = W.words(data, bounds)
+    begin, until = np.searchsorted(word, start), np.searchsorted(word, end)
+    use = np.flatnonzero(until - begin >= MIN_WORDS)
+    start, end = word[begin[use]], stop[until[use] - 1]
+    # Of each run of spaces the first stays.
+    stays = np.ones(len(data), bool)
+    stays[1:] = (data[1:] != 32) | (data[:-1] != 32)
+    place = np.concatenate([[0], np.cumsum(stays)])
+    data, start, end = data[stays], place[start], place[end]
+    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+    return Lines(data, start, end, chars[end] - chars[start], W.span_hashes(data, start, end),
+                 number[use], np.searchsorted(use, first))
+
+
+def _lists(ends: list[np.ndarray], columns: dict[str, list[np.ndarray]]) -> pa.Array:
+    """A list of structs for each text; ``ends`` has the number of structs of each."""
+    values = [pa.array(np.concatenate([np.zeros(0, np.int64), *[v.view(np.int64) for v in c]]))
+              for c in columns.values()]
+    ends = np.concatenate([[0], np.cumsum(np.concatenate([np.zeros(0, np.int64), *ends]))])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                    pa.StructArray.from_arrays(values, list(columns)))
+
+
 def line_prints(texts: pa.Array) -> pa.Array:
-    """For each text, its lines of MIN_WORDS words or more: number, key, SimHash and size.
+    """For each text, the number and key of each of its lines that take part."""
+    counts, number, key = [], [], []
+    for _, _, data, bounds in W.text_slices(texts):
+        lines = plain_lines(data, bounds)
+        counts.append(np.diff(lines.first))
+        number.append(lines.number)
+        key.append(lines.key)
+    return _lists(counts, {"line": number, "key": key})
 
-    The size is the number of characters of the words with one space between them.
+
+def line_blocks(texts: pa.Array) -> pa.Array:
+    """For each text, the block keys of its lines with the line's key and size.
+
+    Of equal lines in the same slice of texts only one gets block keys.
     """
-    ends, rows = [np.zeros(1, np.int64)], [[], [], [], []]
+    counts, block, key, size = [], [], [], []
     for _, _, data, bounds in W.text_slices(texts):
-        line_start, line_end, first = W.lines(data, bounds)
-        data = _PLAIN[data]
-        starts, stops, _ = W.words(data, bounds)
-        hashes = W.span_hashes(data, starts, stops)
-        begin = np.searchsorted(starts, line_start)
-        count = np.searchsorted(starts, line_end) - begin
-        use = np.flatnonzero(count >= MIN_WORDS)
-        number = np.arange(len(line_start)) - np.repeat(first[:-1], np.diff(first))
-        ends.append(ends[-1][-1] + np.searchsorted(use, first[1:]))
-        rows[0].append(number[use])
-        rows[1].append(W.sequence_hashes(hashes, begin[use], begin[use] + count[use]))
-        rows[2].append(simhash(hashes, begin[use], count[use]))
-        chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
-        sizes = np.concatenate([[0], np.cumsum(chars[stops] - chars[starts] + 1)])
-        rows[3].append(sizes[begin[use] + count[use]] - sizes[begin[use]] - 1)
-    types = [np.int64, np.uint64, np.uint64, np.int64]
-    number, key, bits, size = (np.concatenate([np.zeros(0, t), *r]).view(np.int64)
-                         for t, r in zip(types, rows))
-    lines = pa.StructArray.from_arrays([pa.array(number), pa.array(key), pa.array(bits),
-                                        pa.array(size)], ["line", "key", "bits", "size"])
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(ends), pa.int32()), lines)
-
-
-def simhash(hashes: np.ndarray, begin: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """64 bits for each run of word hashes; two bits are summed at a time, 32 bits apart."""
-    out = np.zeros(len(begin), np.uint64)
-    if not len(begin):
-        return out
-    edges = np.stack([begin, begin + count], axis=1).ravel()
-    half = (count // 2).astype(np.uint64)
-    both, low = np.uint64(0x0000000100000001), np.uint64(0xFFFFFFFF)
-    hashes = np.append(hashes, np.uint64(0))
-    for bit in range(32):
-        total = np.add.reduceat((hashes >> np.uint64(bit)) & both, edges)[::2]
-        out |= ((total & low) > half).astype(np.uint64) << np.uint64(bit)
-        out |= ((total >> np.uint64(32)) > half).astype(np.uint64) << np.uint64(bit + 32)
-    return out
+        lines = plain_lines(data, bounds)
+        once = np.sort(np.unique(lines.key, return_index=True)[1])
+        parts = [_short_blocks(lines, once[lines.size[once] <= SHORT])]
+        parts += [_run_blocks(lines, once[(lines.size[once] >= kind.least)
+                                          & (lines.size[once] <= kind.most)], kind)
+                  for kind in BLOCKS]
+        at = np.concatenate([p[0] for p in parts])
+        order = np.argsort(at, kind="stable")
+        at = at[order]
+        counts.append(np.diff(np.searchsorted(at, lines.first)))
+        block.append(np.concatenate([p[1] for p in parts])[order])
+        key.append(lines.key[at])
+        size.append(lines.size[at])
+    return _lists(counts, {"block": block, "key": key, "size": size})
+
+
+def _short_blocks(lines: Lines, use: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Line and key for every way to leave out up to a fifth of a line's characters."""
+    at, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for size in np.unique(lines.size[use]):
+        same = use[lines.size[use] == size]
+        text = b"".join(lines.data[a:b].tobytes() for a, b in zip(lines.start[same], lines.end[same]))
+        chars = np.frombuffer(text.decode().encode("utf-32-le"), "<u4").reshape(-1, size)
+        chars = W.mix(chars.astype(np.uint64) + np.uint64(1))
+        for gone in range(size // 5 + 1):
+            for left in combinations(range(size), int(size - gone)):
+                key = np.full(len(same), len(left), np.uint64)
+                for i in left:
+                    key = key * _SEEDS[1, 0] + chars[:, i]
+                at.append(same)
+                keys.append(W.mix(key))
+    return np.concatenate(at), np.concatenate(keys)
+
+
+def _run_blocks(lines: Lines, use: np.ndarray, kind: Blocks) -> tuple[np.ndarray, np.ndarray]:
+    """Line and key for each of the ``kind.keys`` groups of ROWS smallest hashes of byte runs."""
+    if not len(use):
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    data = np.concatenate([lines.data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(lines.data), "<u8", data, strides=(1,))
+    count = lines.end[use] - lines.start[use] - kind.run_bytes + 1
+    begin = np.cumsum(count) - count
+    at = np.arange(count.sum()) + np.repeat(lines.start[use] - begin, count)
+    runs = W.mix(eight[at] & np.uint64((1 << 8 * kind.run_bytes) - 1))
+    if kind.one_in > 1:
+        chosen = runs < np.uint64((1 << 64) // kind.one_in)
+        # A text of which no run is chosen uses them all.
+        none = np.add.reduceat(chosen, begin, dtype=np.int64) == 0
+        chosen |= np.repeat(none, count)
+        count = np.add.reduceat(chosen, begin, dtype=np.int64)
+        runs, begin = W.mix(runs[chosen]), np.cumsum(count) - count
+    keys = np.empty((len(use), kind.keys), np.uint64)
+    for k in range(kind.keys):
+        key = np.full(len(use), kind.least * 64 + k, np.uint64)
+        for seed, factor in _SEEDS[:, k * ROWS:(k + 1) * ROWS].T:
+            key = W.mix(key + np.minimum.reduceat((runs ^ seed) * factor, begin))
+        keys[:, k] = key
+    return np.repeat(use, kind.keys), keys.ravel()
 
 
 def plain(line: str) -> str:
     """A line's words in the form in which lines are compared."""
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), line)
-    return " ".join(re.sub("[^0-9a-z\x80-\U0010ffff]+", " ", re.sub("[0-9]", "0", lower)).split(" "))
+    return re.sub("[^0-9a-z\x80-\U0010ffff]+", " ", re.sub("[0-9]", "0", lower)).strip(" ")
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -134,17 +229,6 @@ def _without_lines(texts: pa.Array, gone: pa.Array) -> pa.Array:
     return pa.array(out, pa.string())
 
 
-def _block_keys(bits: Column) -> Column:
-    """One key for every pair of blocks of a SimHash."""
-    masks = [((1 << size) - 1) << at for at, size in BLOCKS]
-    keys = []
-    for i, (a, b) in enumerate(combinations(masks, 2)):
-        mask = a | b
-        signed = mask - (1 << 64) if mask >> 63 else mask
-        keys.append(F.xxhash64(F.lit(i), bits.bitwiseAND(F.lit(signed).cast("bigint"))))
-    return F.array(*keys)
-
-
 def _similar(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs (a, b) of line keys whose texts have a high enough edit similarity."""
     pairs = save(pairs, "line-pairs")
@@ -161,28 +245,29 @@ def _similar(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
 def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """``id`` (a line key) and ``group`` for every line text that is like another.
 
-    ``lines`` has ``key``, ``bits``, ``size``, ``row``, ``line`` of one occurrence of each text; ``docs`` has
-    ``row`` and ``text``. Texts that share blocks are compared with the first of them; only those
-    that this leaves in different groups are compared with each other.
+    ``lines`` has ``key``, ``row``, ``line`` of one occurrence of each text; ``docs`` has ``row`` and
+    ``text``. Texts that share blocks are compared with the first of them; only those that this
+    leaves in different groups are compared with each other.
     """
+    @F.arrow_udf("array<struct<block:bigint,key:bigint,size:bigint>>")
+    def blocks(texts: pa.Array) -> pa.Array:
+        return line_blocks(texts)
+
     # The sizes bound the edit distance from below.
-    near = ((F.expr("bit_count(x ^ y)") <= MAX_BITS)
-            & (F.expr("abs(m - n)") <= (1 - MIN_SIMILARITY) * F.greatest("m", "n")))
+    near = F.expr("abs(m - n)") <= (1 - MIN_SIMILARITY) * F.greatest("m", "n")
     together = Window.partitionBy("block")
-    met = save(lines.select("key", "bits", "size", F.explode(_block_keys(F.col("bits"))).alias("block"))
-               .withColumn("first", F.min(F.struct("key", "bits", "size")).over(together))
+    met = save(docs.select(F.explode(blocks("text")).alias("b")).select("b.*")
+               .withColumn("first", F.min(F.struct("key", "size")).over(together))
                .withColumn("last", F.max("key").over(together))
-               .where("first.key != last").drop("last"), "met-blocks")
-    pairs = (met.select(F.col("first.key").alias("a"), F.col("first.bits").alias("x"),
-                        F.col("first.size").alias("m"), F.col("key").alias("b"),
-                        F.col("bits").alias("y"), F.col("size").alias("n"))
+               .where("first.key != last").drop("last").distinct(), "met-blocks")
+    pairs = (met.select(F.col("first.key").alias("a"), F.col("first.size").alias("m"),
+                        F.col("key").alias("b"), F.col("size").alias("n"))
              .where((F.col("a") != F.col("b")) & near).select("a", "b").distinct())
     links = _similar(pairs, docs, lines)
     groups = save(connected_groups(links), "line-groups")
     member = met.join(groups, F.col("key") == F.col("id"), "left").select(
-        "block", "key", "bits", "size", F.coalesce("group", "key").alias("group"))
-    rest = (member.toDF("block", "a", "x", "m", "ga")
-            .join(member.toDF("block", "b", "y", "n", "gb"), "block")
+        "block", "key", "size", F.coalesce("group", "key").alias("group"))
+    rest = (member.toDF("block", "a", "m", "ga").join(member.toDF("block", "b", "n", "gb"), "block")
             .where((F.col("a") < F.col("b")) & (F.col("ga") != F.col("gb")) & near)
             .select("a", "b").distinct())
     return save(connected_groups(links.union(_similar(rest, docs, lines))), "line-groups")
@@ -190,7 +275,7 @@ def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated lines cut out of ``text``, and ``lines_removed``."""
-    @F.arrow_udf("array<struct<line:bigint,key:bigint,bits:bigint,size:bigint>>")
+    @F.arrow_udf("array<struct<line:bigint,key:bigint>>")
     def prints(texts: pa.Array) -> pa.Array:
         return line_prints(texts)
 
@@ -200,11 +285,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     lines = save(docs.select(F.col("doc.doc_id"), "row", F.explode(prints("text")).alias("l"))
                  .select("doc_id", "row", "l.*"), "lines")
     place = F.struct("doc_id", "row", "line")
-    first = save(lines.groupBy("key").agg(F.min(place).alias("place"), F.min("bits").alias("bits"),
-                                          F.min("size").alias("size")),
-                 "line-keys")
-    groups = line_groups(docs.select("row", "text"),
-                         first.select("key", "bits", "size", "place.row", "place.line"))
+    first = save(lines.groupBy("key").agg(F.min(place).alias("place")), "line-keys")
+    groups = line_groups(docs.select("row", "text"), first.select("key", "place.row", "place.line"))
     # Linked texts share the first place of their group.
     linked = groups.join(first, F.col("id") == F.col("key")).select("key", "group", "place")
     shared = linked.groupBy("group").agg(F.min("place").alias("start"))

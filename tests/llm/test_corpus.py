@@ -132,6 +132,25 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
                      4: ("short one", "d"), 5: ("", "e")}
 
 
+def test_lines_with_a_changed_word_are_found(spark):
+    rng = random.Random(8)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnoprstuvwé", k=rng.randint(2, 9)))
+                  for _ in range(2000)]
+    rows = []
+    for i in range(200):
+        words = rng.choices(vocabulary, k=rng.choice([8, 10, 12, 20, 50, 200]))
+        changed = list(words)
+        changed[rng.randrange(len(words))] = rng.choice(vocabulary)
+        rows += [(i, " ".join(words)), (1000 + i, " ".join(changed))]
+    texts = dict(rows)
+    similar = {i for i in range(200) if 5 * line_dedup.edit_distance(texts[i], texts[1000 + i])
+               <= max(len(texts[i]), len(texts[1000 + i]))}
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    gone = {r.doc_id - 1000 for r in line_dedup.remove_repeated_lines(table).collect()
+            if r.lines_removed}
+    assert len(similar) > 150 and gone <= similar and len(gone) >= 0.97 * len(similar)
+
+
 def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
