@@ -10,8 +10,9 @@ themselves and for every way to leave out a fifth of their characters, which fin
 Longer ones have keys made of the smallest hashes of their byte runs (MinHash), which one changed
 word leaves mostly as they are; long texts use a share of their runs, chosen by hash.
 
-Defined results: lines under MIN_WORDS words are left alone; a null text stays null; null ids count
-as first; rows that repeat an id and its text are one document and keep the same lines.
+Defined results: lines of nothing but ASCII punctuation and white space are left alone; a null
+text stays null; null ids count as first; rows that repeat an id and its text are one document and
+keep the same lines.
 """
 
 from __future__ import annotations
@@ -29,7 +30,6 @@ from pyspark.sql import types as T
 from hackney.llm import words as W
 from hackney.llm.components import connected_groups, likely_among, save
 
-MIN_WORDS = 5
 MIN_SIMILARITY = 0.8
 # Texts of up to so many characters have at most two edits, few enough to leave out in every way.
 SHORT = 14
@@ -79,7 +79,7 @@ def plain_lines(data: np.ndarray, bounds: np.ndarray) -> Lines:
     data = _PLAIN[data]
     word, stop, _ = W.words(data, bounds)
     begin, until = np.searchsorted(word, start), np.searchsorted(word, end)
-    use = np.flatnonzero(until - begin >= MIN_WORDS)
+    use = np.flatnonzero(until > begin)
     start, end = word[begin[use]], stop[until[use] - 1]
     # Of each run of spaces the first stays.
     stays = np.ones(len(data), bool)

@@ -129,7 +129,16 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     table = spark.createDataFrame(rows, "doc_id bigint, text string, line string")
     found = {r.doc_id: (r.text, r.line) for r in line_dedup.remove_repeated_lines(table).collect()}
     assert found == {1: (f"short one\n{line}", "b"), 2: (other, "a"), 3: (None, "c"),
-                     4: ("short one", "d"), 5: ("", "e")}
+                     4: ("", "d"), 5: ("", "e")}
+
+
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    long = "これは空白のない長い行でありほかの行とほとんど同じです"
+    rows = [(1, f"Contents\n---\n{long}\nred apple"), (2, f"contents:\n---\n{long[:9]}に{long[10:]}\nno"),
+            (3, "red apples\nblue apple\nyes")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table).collect()}
+    assert found == {1: rows[0][1], 2: "---\nno", 3: "blue apple\nyes"}
 
 
 def test_lines_with_a_changed_word_are_found(spark):
