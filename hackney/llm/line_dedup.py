@@ -30,7 +30,8 @@ from pyspark.sql import types as T
 from hackney.llm import words as W
 from hackney.llm.components import connected_groups, likely_among, save
 
-MIN_SIMILARITY = 0.8
+# Linked texts have at most one edit in so many characters of the longer: a similarity of 0.8.
+CHARS_PER_EDIT = 5
 # Texts of up to so many characters have at most two edits, few enough to leave out in every way.
 SHORT = 14
 
@@ -142,7 +143,7 @@ def _short_blocks(lines: Lines, use: np.ndarray) -> tuple[np.ndarray, np.ndarray
         text = b"".join(lines.data[a:b].tobytes() for a, b in zip(lines.start[same], lines.end[same]))
         chars = np.frombuffer(text.decode().encode("utf-32-le"), "<u4").reshape(-1, size)
         chars = W.mix(chars.astype(np.uint64) + np.uint64(1))
-        for gone in range(size // 5 + 1):
+        for gone in range(size // CHARS_PER_EDIT + 1):
             for left in combinations(range(size), int(size - gone)):
                 key = np.full(len(same), len(left), np.uint64)
                 for i in left:
@@ -214,7 +215,7 @@ def edit_distance(a: str, b: str) -> int:
 def _similar_lines(a: pa.Array, b: pa.Array) -> pa.Array:
     out = []
     for x, y in zip(map(plain, a.to_pylist()), map(plain, b.to_pylist())):
-        out.append(edit_distance(x, y) <= (1 - MIN_SIMILARITY) * max(len(x), len(y)))
+        out.append(CHARS_PER_EDIT * edit_distance(x, y) <= max(len(x), len(y)))
     return pa.array(out, pa.bool_())
 
 
@@ -254,7 +255,7 @@ def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
         return line_blocks(texts)
 
     # The sizes bound the edit distance from below.
-    near = F.expr("abs(m - n)") <= (1 - MIN_SIMILARITY) * F.greatest("m", "n")
+    near = CHARS_PER_EDIT * F.expr("abs(m - n)") <= F.greatest("m", "n")
     together = Window.partitionBy("block")
     met = save(docs.select(F.explode(blocks("text")).alias("b")).select("b.*")
                .withColumn("first", F.min(F.struct("key", "size")).over(together))

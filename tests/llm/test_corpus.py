@@ -141,6 +141,13 @@ def test_short_lines_and_lines_without_spaces_are_compared(spark):
     assert found == {1: rows[0][1], 2: "---\nno", 3: "blue apple\nyes"}
 
 
+def test_lines_with_exactly_one_edit_in_five_characters_are_linked(spark):
+    rows = [(1, "abcdefghij\nklmnopqr"), (2, "abcdefghxy\nklmnopqrst"), (3, "abcdefwvuj")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table).collect()}
+    assert found == {1: rows[0][1], 2: "", 3: "abcdefwvuj"}
+
+
 def test_lines_with_a_changed_word_are_found(spark):
     rng = random.Random(8)
     vocabulary = ["".join(rng.choices("abcdefghijklmnoprstuvwé", k=rng.randint(2, 9)))
