@@ -1,9 +1,9 @@
 """Removing lines that another document, or an earlier line, has in nearly the same words.
 
-Lines are compared without case, digits' values and punctuation, with one space between words. Lines
-that are then equal are one line text. Two texts are linked if at most a fifth of the longer one's
-characters must be edited to get the other, and of each connected group the first occurrence, by
-document id and line, stays.
+Lines are compared without case and punctuation, with one space between words. Lines that are then
+equal are one line text. Two texts are linked if at most a fifth of the longer one's characters must
+be edited to get the other, and of each connected group the first occurrence, by document id and
+line, stays.
 
 Only texts that share a block key have their edit distance taken. Short texts have a key for
 themselves and for every way to leave out a fifth of their characters, which finds all their links.
@@ -56,7 +56,7 @@ _SEEDS = np.random.default_rng(4327).integers(
     1, 1 << 63, (2, ROWS * max(b.keys for b in BLOCKS)), dtype=np.uint64) * 2 + 1
 _PLAIN = np.full(256, 32, np.uint8)
 _PLAIN[128:] = np.arange(128, 256)
-_PLAIN[48:58] = 48
+_PLAIN[48:58] = np.arange(48, 58)
 _PLAIN[65:91] = _PLAIN[97:123] = np.arange(97, 123)
 _PLAIN[10] = 10
 
@@ -182,7 +182,7 @@ def _run_blocks(lines: Lines, use: np.ndarray, kind: Blocks) -> tuple[np.ndarray
 def plain(line: str) -> str:
     """A line's words in the form in which lines are compared."""
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), line)
-    return re.sub("[^0-9a-z\x80-\U0010ffff]+", " ", re.sub("[0-9]", "0", lower)).strip(" ")
+    return re.sub("[^0-9a-z\x80-\U0010ffff]+", " ", lower).strip(" ")
 
 
 def edit_distance(a: str, b: str) -> int:

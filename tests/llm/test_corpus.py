@@ -148,6 +148,13 @@ def test_lines_with_exactly_one_edit_in_five_characters_are_linked(spark):
     assert found == {1: rows[0][1], 2: "", 3: "abcdefwvuj"}
 
 
+def test_rows_of_different_figures_stay(spark):
+    rows = [(1, "12 345 67 890\n5"), (2, "98 761 23 454\n6"), (3, "12, 345, 67, 890")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.text for r in line_dedup.remove_repeated_lines(table).collect()}
+    assert found == {1: rows[0][1], 2: rows[1][1], 3: ""}
+
+
 def test_lines_with_a_changed_word_are_found(spark):
     rng = random.Random(8)
     vocabulary = ["".join(rng.choices("abcdefghijklmnoprstuvwé", k=rng.randint(2, 9)))
