@@ -3,7 +3,7 @@
 A document's set holds the hashes of its distinct runs of five lower-cased words. Each of 100
 buckets has its own permutation of the hashes; the smallest value in a bucket is stored as its
 number of leading zeros plus the ten bits that follow (16 bits in all). Documents with equal sets
-are first reduced to one representative. Representatives that agree on all five registers of a
+are first reduced to one representative. Representatives that agree on all registers of a
 band meet, each with the first of its band bucket; the estimated similarity, corrected for
 registers that agree by chance, drops clear misses, and full sets decide the rest. Bucket members
 that are then still in different groups are compared with each other, so a link is not lost
@@ -28,13 +28,11 @@ from hackney.llm import words as W
 from hackney.llm.components import connected_groups, likely_among, save
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 20, 5
-BUCKETS = BANDS * ROWS
+BUCKETS = 100
 MANTISSA_BITS = 10
 SIMILAR_PERCENT = 85
-# Estimates from 100 registers stray by 0.036 at the threshold; only pairs over four times that
-# below it are dropped without a look at their full sets.
-LEAST_ESTIMATE = SIMILAR_PERCENT / 100 - 0.15
+# At most this share of the pairs exactly at the threshold agree on no band.
+MISSED = 1e-5
 
 _SEEDS = np.random.default_rng(7919).integers(1, 1 << 63, (2, BUCKETS), dtype=np.uint64) * 2 + 1
 
@@ -69,6 +67,21 @@ def registers(sets: np.ndarray, begin: np.ndarray) -> np.ndarray:
     return out
 
 
+def band_rows(percent: int) -> int:
+    """Registers in a band: as many as still let pairs with this similarity meet."""
+    return max((n for n in range(1, 11)
+                if (1 - (percent / 100) ** n) ** (BUCKETS // n) <= MISSED), default=1)
+
+
+def least_estimate(percent: int) -> float:
+    """The estimate under which a pair is dropped without a look at its full sets.
+
+    It lies 4.2 standard deviations of the estimate below the threshold.
+    """
+    share = percent / 100
+    return share - 4.2 * (share * (1 - share) / BUCKETS) ** 0.5
+
+
 def similarity_estimate(a: Column, b: Column) -> Column:
     """Jaccard similarity from the share of equal registers, less the share equal by chance.
 
@@ -80,8 +93,10 @@ def similarity_estimate(a: Column, b: Column) -> Column:
     return (equal / F.lit(float(BUCKETS)) - chance) / (1 - chance)
 
 
-def sketch(text: Column) -> Column:
+def sketch(text: Column, percent: int = SIMILAR_PERCENT) -> Column:
     """Struct of set size, set fingerprint, registers and band keys of a text column."""
+    in_band = band_rows(percent)
+    n_bands = BUCKETS // in_band
     kind = "struct<n_shingles:bigint,print:binary,registers:array<smallint>,bands:array<bigint>>"
 
     @F.arrow_udf(kind)
@@ -100,10 +115,11 @@ def sketch(text: Column) -> Column:
             rows = registers(sets, begin[full])
             mark = np.stack([np.add.reduceat(W.mix(sets), begin[full]),
                              np.add.reduceat(W.mix(~sets), begin[full])], axis=1)
-            keys = np.zeros((len(full), BANDS), np.uint64)
-            for r in range(ROWS):
-                keys = keys * np.uint64(0x100000001B3) + rows[:, r::ROWS] + np.uint64(1)
-            keys = W.mix(keys + np.arange(BANDS, dtype=np.uint64) * _SEEDS[0, :BANDS])
+            keys = np.zeros((len(full), n_bands), np.uint64)
+            for r in range(in_band):
+                keys = (keys * np.uint64(0x100000001B3) + rows[:, r:n_bands * in_band:in_band]
+                        + np.uint64(1))
+            keys = W.mix(keys + np.arange(n_bands, dtype=np.uint64) * _SEEDS[0, :n_bands])
             at = len(prints) - len(size)
             for k, i in enumerate(full):
                 prints[at + i] = mark[k].tobytes()
@@ -117,24 +133,26 @@ def sketch(text: Column) -> Column:
     return compute(text)
 
 
-@F.arrow_udf(T.BooleanType())
-def _similar_texts(a: pa.Array, b: pa.Array) -> pa.Array:
-    """Whether two texts' full shingle sets reach SIMILAR_PERCENT."""
-    out = []
-    for i in range(0, len(a), 256):
-        sets = [[s[lo:hi] for _, _, data, bounds in W.text_slices(x.slice(i, 256))
-                 for s, begin in [shingle_sets(data, bounds)]
-                 for lo, hi in zip(begin[:-1], begin[1:])] for x in (a, b)]
-        for x, y in zip(*sets):
-            both = np.intersect1d(x, y, assume_unique=True).size
-            out.append(100 * both >= SIMILAR_PERCENT * (len(x) + len(y) - both))
-    return pa.array(out, pa.bool_())
+def _similar_texts(a: Column, b: Column, percent: int) -> Column:
+    """Whether two texts' full shingle sets have this similarity or more."""
+    @F.arrow_udf(T.BooleanType())
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        out = []
+        for i in range(0, len(a), 256):
+            sets = [[s[lo:hi] for _, _, data, bounds in W.text_slices(x.slice(i, 256))
+                     for s, begin in [shingle_sets(data, bounds)]
+                     for lo, hi in zip(begin[:-1], begin[1:])] for x in (a, b)]
+            for x, y in zip(*sets):
+                both = np.intersect1d(x, y, assume_unique=True).size
+                out.append(100 * both >= percent * (len(x) + len(y) - both))
+        return pa.array(out, pa.bool_())
+    return compare(a, b)
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar."""
     return (pairs.join(texts.toDF("a", "ta"), "a").join(texts.toDF("b", "tb"), "b")
-            .where(_similar_texts("ta", "tb")).select("a", "b"))
+            .where(_similar_texts(F.col("ta"), F.col("tb"), percent)).select("a", "b"))
 
 
 def _own_shingles(texts: DataFrame) -> DataFrame:
@@ -153,9 +171,12 @@ def _own_shingles(texts: DataFrame) -> DataFrame:
             .select("rep", F.coalesce("own", F.lit(0)).alias("own")))
 
 
-def near_duplicate_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document row."""
-    base = save(docs.select("doc_id", sketch(F.col("text")).alias("s"))
+def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every document row.
+
+    Documents are linked if their sets have a Jaccard similarity of ``percent`` or more.
+    """
+    base = save(docs.select("doc_id", sketch(F.col("text"), percent).alias("s"))
                 .select("doc_id", "s.n_shingles", "s.print", "s.registers", "s.bands"), "sketches")
     sets = save(base.where("print is not null and doc_id is not null").groupBy("print")
                 .agg(F.min("doc_id").alias("rep")), "sets")
@@ -176,8 +197,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     regs = sketches.select("rep", "registers")
     pairs = (member.where("a != rep").select("a", F.col("rep").alias("b")).distinct()
              .join(regs.toDF("a", "ra"), "a").join(regs.toDF("b", "rb"), "b")
-             .where(similarity_estimate(F.col("ra"), F.col("rb")) >= LEAST_ESTIMATE))
-    links = save(_links(pairs.select("a", "b"), texts), "links")
+             .where(similarity_estimate(F.col("ra"), F.col("rb")) >= least_estimate(percent)))
+    links = save(_links(pairs.select("a", "b"), texts, percent), "links")
 
     groups = save(connected_groups(links), "groups")
     member = member.join(groups, F.col("rep") == F.col("id"), "left").select(
@@ -193,9 +214,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "x_key = y_key and x_rep < y_rep and x_group != y_group"
         # two texts may share several buckets; they are compared in the first
         " and array_intersect(x_bands, y_bands)[0] = x_key")
-        & (100 * shared >= SIMILAR_PERCENT * (F.expr("x_n_shingles + y_n_shingles") - shared))
-        & (similarity_estimate(F.col("x_registers"), F.col("y_registers")) >= LEAST_ESTIMATE))
-    more = _links(rest.select(F.col("x_rep").alias("a"), F.col("y_rep").alias("b")), texts)
+        & (100 * shared >= percent * (F.expr("x_n_shingles + y_n_shingles") - shared))
+        & (similarity_estimate(F.col("x_registers"), F.col("y_registers")) >= least_estimate(percent)))
+    more = _links(rest.select(F.col("x_rep").alias("a"), F.col("y_rep").alias("b")), texts, percent)
     same_set = (base.where("print is not null").join(sets, "print")
                 .select(F.col("doc_id").alias("a"), F.col("rep").alias("b")).where("a != b"))
     groups = connected_groups(links.union(more).union(same_set))
@@ -205,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def keep_one_per_group(docs: DataFrame) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The documents less near copies of one with a smaller id; columns are unchanged."""
-    copies = near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    copies = near_duplicate_groups(docs, percent).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)

@@ -25,7 +25,7 @@ def rate_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate group of every document and whether it is the one kept."""
-    return near_dedup.near_duplicate_groups(read_table(spark, sf_dir, "documents"))
+    return near_dedup.near_duplicate_groups(read_table(spark, sf_dir, "documents"), percent=85)
 
 
 def _tokenizer(name: str, folder: str | None) -> str:

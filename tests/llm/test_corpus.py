@@ -15,6 +15,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from hackney.llm import (hash_forest, id_store, language, line_dedup, near_dedup, ngram_lm, packing,
                          pieces, quality_rules, repeats, tokens)
 
@@ -93,6 +94,15 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert near_dedup.keep_one_per_group(docs).columns == docs.columns
 
 
+def test_pipeline_drops_copies_from_a_similarity_of_080(spark):
+    words = [f"w{i}" for i in range(104)]
+    # Of 100 runs of five words, 90 are in both texts, which have 110 between them: 0.82.
+    rows = [(1, " ".join(words)), (2, " ".join(words[10:] + [f"x{i}" for i in range(10)]))]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_copies(spark, table, "").collect()] == [1]
+    assert near_dedup.near_duplicate_groups(table, percent=85).where("kept").count() == 2
+
+
 def test_repeated_strings_match_a_plain_search(docs, texts):
     first = {}
     data = {i: (t or "").encode() for i, t in texts.items()}
