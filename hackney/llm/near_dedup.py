@@ -227,6 +227,24 @@ def near_duplicate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> Da
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """The documents less near copies of one with a smaller id; columns are unchanged."""
-    copies = near_duplicate_groups(docs, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """The documents less near copies of one with a smaller id; columns are unchanged.
+
+    Groups are made of texts, whatever their ids: unlike texts under one id both stay, copies with a
+    null id give way to one that has an id, and of rows that repeat an id and its text one stays.
+    """
+    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
+                       F.xxhash64("doc_id", "text").alias("row"))
+    groups = near_duplicate_groups(docs.select(F.col("row").alias("doc_id"), "doc.text"), percent)
+    rows = save(docs.groupBy("row").agg(F.min("doc.doc_id").alias("id"), F.count("*").alias("times"))
+                .join(groups.select(F.col("doc_id").alias("row"), "component_id").distinct(), "row"),
+                "grouped-rows")
+    kept = rows.groupBy("component_id").agg(
+        F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
+    ).select("first.row")
+    gone = rows.select("row").join(kept, "row", "left_anti")
+    repeated = save(rows.where("times > 1").select("row").join(kept, "row", "left_semi"),
+                    "repeated-rows")
+    once = docs.join(gone.union(repeated), "row", "left_anti")
+    one_of_each = (docs.where(likely_among(F.col("row"), repeated))
+                   .join(repeated, "row", "left_semi").dropDuplicates(["row"]))
+    return once.union(one_of_each).select("doc.*")

@@ -103,6 +103,17 @@ def test_pipeline_drops_copies_from_a_similarity_of_080(spark):
     assert near_dedup.near_duplicate_groups(table, percent=85).where("kept").count() == 2
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(30)) for x in "abc")
+    rows = [(1, a, "x"), (1, a, "x"), (None, a, "y"), (2, a.upper(), "z"), (3, b, "x"), (3, c, "x"),
+            (None, c + " more", "x"), (4, "", "x"), (5, None, "x"), (6, "", "x")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, `a.b` string")
+    found = near_dedup.keep_one_per_group(table)
+    assert found.columns == table.columns
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, [
+        (1, a, "x"), (3, b, "x"), (3, c, "x"), (4, "", "x"), (5, None, "x"), (6, "", "x")]))
+
+
 def test_repeated_strings_match_a_plain_search(docs, texts):
     first = {}
     data = {i: (t or "").encode() for i, t in texts.items()}
