@@ -20,6 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 SHARD_BYTES = 1 << 24
 LAST_ID = np.iinfo(np.int64).max
@@ -61,14 +62,22 @@ def deal_documents(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
 def visit(shards: Shards, answers: DataFrame | None, work: Callable, schema: T.StructType | str) -> DataFrame:
     """Run ``work(shard, documents, answers)`` on every shard; it returns record batches.
 
-    ``documents`` and ``answers`` are Arrow tables; there are no answers in the first round.
+    ``documents`` and ``answers`` are Arrow tables; there are no answers in the first round. A shard
+    may have nothing to return.
     """
+    if isinstance(schema, str):
+        schema = T.StructType.fromDDL(schema)
+    nothing = to_arrow_schema(schema).empty_table()
+
+    def joined(batches: Iterator[pa.RecordBatch]) -> pa.Table:
+        batches = list(batches)
+        return pa.Table.from_batches(batches) if batches else nothing
+
     def one(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(work(table["shard"][0].as_py(), table, None))
+        return joined(work(table["shard"][0].as_py(), table, None))
 
     def both(table: pa.Table, answered: pa.Table) -> pa.Table:
-        shard = table["shard"][0].as_py() if len(table) else -1
-        return pa.Table.from_batches(work(shard, table, answered))
+        return joined(work(table["shard"][0].as_py() if len(table) else -1, table, answered))
 
     grouped = shards.rows.groupBy("shard")
     if answers is None:

@@ -114,20 +114,35 @@ def test_one_row_of_each_group_stays(spark):
         (1, a, "x"), (3, b, "x"), (3, c, "x"), (4, "", "x"), (5, None, "x"), (6, "", "x")]))
 
 
-def test_repeated_strings_match_a_plain_search(docs, texts):
+def check_repeats(table, texts):
     first = {}
     data = {i: (t or "").encode() for i, t in texts.items()}
     for i, text in data.items():
         for p in range(len(text) - 49):
             first.setdefault(text[p:p + 50], i)
-    for row in repeats.remove_repeats(docs).select("doc.doc_id", "*").collect():
+    rows = repeats.remove_repeats(table).select("doc.doc_id", "*").collect()
+    assert len(rows) == len(texts)
+    for row in rows:
         text = data[row.doc_id]
-        gone = np.zeros(len(text), bool)
+        gone = np.zeros(len(text) + 1, bool)
         for p in range(len(text) - 49):
             if first[text[p:p + 50]] < row.doc_id:
                 gone[p:p + 50] = True
-        assert bytes(row.kept) == np.frombuffer(text, np.uint8)[~gone].tobytes()
-        assert (row.n_bytes, row.n_removed) == (len(text), gone.sum())
+        assert bytes(row.kept) == np.frombuffer(text, np.uint8)[~gone[:-1]].tobytes()
+        assert (row.n_bytes, row.n_removed, row.n_spans) == (
+            len(text), gone.sum(), (gone[:-1] & ~gone[1:]).sum())
+
+
+def test_repeated_strings_match_a_plain_search(docs, texts):
+    check_repeats(docs, texts)
+
+
+def test_repeated_strings_where_little_or_nothing_repeats(spark):
+    rng = random.Random(9)
+    a, b, shared = ("".join(rng.choices("abcdefgh ", k=n)) for n in (3000, 2000, 95))
+    for texts in (["short", "short", "", None], [a, b], [a + shared, shared + b, "x"]):
+        table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        check_repeats(table.repartition(2), dict(enumerate(texts)))
 
 
 def test_edit_distance():
