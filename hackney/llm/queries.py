@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hackney.llm import (hash_forest, id_store, language, line_dedup, near_dedup, ngram_lm, packing,
-                         pieces, quality_rules, repeats)
+from hackney.llm import (hash_forest, id_store, language, licenses, line_dedup, near_dedup, ngram_lm,
+                         packing, pieces, quality_rules, repeats)
 from hackney.session import new_work_dir
 from hackney.sources.tables import read_table
 
@@ -104,3 +104,21 @@ def remove_repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that an earlier document or line nearly repeats."""
     docs = read_table(spark, sf_dir, "documents")
     return line_dedup.remove_repeated_lines(docs).select("doc_id", "lines_removed", "text")
+
+
+def scan_licenses(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """License labels of every document, from set phrases and from notices that it contains."""
+    docs = read_table(spark, sf_dir, "documents")
+    found = docs.select("doc_id", licenses.find_licenses(F.col("text"), licenses.index_notices(docs))
+                        .alias("f"))
+    phrases, notices = F.col("f.phrases"), F.col("f.notices")
+
+    def joined(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    return found.select(
+        "doc_id", "f.n_words", F.size(phrases).cast("bigint").alias("n_base"),
+        F.array_min(phrases.word).alias("first_word"), F.array_max(phrases.word).alias("last_word"),
+        joined(phrases.label).alias("base_labels"),
+        joined(F.concat(phrases.label, notices.label)).alias("labels"),
+        F.coalesce(F.array_max(notices.contained), F.lit(0.0)).alias("score"))

@@ -92,6 +92,24 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def span_column(data: np.ndarray, inside: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The runs of true bytes of ``inside``, ``lengths`` bytes long, as an Arrow text column."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.StringArray.from_buffers(len(lengths), pa.py_buffer(offsets),
+                                       pa.py_buffer(np.ascontiguousarray(data[inside])))
+
+
+def word_column(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All words as an Arrow text column, and where each text's words begin in it."""
+    starts, ends, first = words(data, bounds)
+    return span_column(data, ~_SPACE[data], ends - starts), first
+
+
+def join_words(column: pa.Array, first: np.ndarray) -> pa.Array:
+    """The words of each range of ``first``, joined by single spaces."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(first, pa.int32()), column), " ")
+
+
 def lines(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of every line (texts split at line feeds) and where each text's lines begin.
 
