@@ -5,7 +5,8 @@ that many words share; a word is decomposed into one gram per position, which gr
 dictionary, so that common letter runs end up in longer, rarer grams. An inserted, deleted or replaced
 character can change only the grams that it touches. A word's bound is the largest number of grams
 that one change affects; of any ``bound + 1`` grams, two near words share at least one. So
-only the lists of a word's rarest ``bound + 1`` grams are merged, and every pair in them is verified.
+only the lists of a word's rarest ``bound + 1`` grams are merged. A pair in them is verified, unless its
+sets of letters already differ by more than one change allows.
 
 Gram lists are keyed by position and word length as well. Words of ``c`` characters are compared with
 each other and with those of ``c + 1``, whose grams count at two positions, before and after the
@@ -62,8 +63,8 @@ def count_words(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     return found.groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def common_grams(words: DataFrame) -> frozenset[str]:
-    """The gram dictionary: grams that more than COMMON words have.
+def common_grams(words: DataFrame) -> dict[str, int]:
+    """The gram dictionary: grams that more than COMMON words have, and how often they occur.
 
     Where there are very many, only grams with more than their DICTIONARY_LIMIT-th part of all
     occurrences are kept, which cannot be more than that. Some lists are longer then; no pair is lost.
@@ -74,10 +75,11 @@ def common_grams(words: DataFrame) -> frozenset[str]:
     counts = save(grams.groupBy("gram").count().where(F.col("count") > COMMON), "grams")
     total = counts.agg(F.sum("count")).first()[0] or 0
     kept = counts.where(F.col("count") > total / DICTIONARY_LIMIT)
-    return frozenset(kept.select("gram").toPandas()["gram"])
+    kept = kept.toPandas()
+    return dict(zip(kept["gram"], kept["count"]))
 
 
-def decompose(word: str, common: frozenset[str], longest: int) -> tuple[list[str], int]:
+def decompose(word: str, common: dict[str, int], longest: int) -> tuple[list[str], int]:
     """One gram from each position on, and how many of them one changed character can affect."""
     n = len(word)
     grams, touched = [], [0] * (n + 1)
@@ -95,17 +97,31 @@ def decompose(word: str, common: frozenset[str], longest: int) -> tuple[list[str
     return grams, most
 
 
-def gram_keys(word: str, common: frozenset[str]) -> Iterator[tuple[bool, str]]:
-    """The lists that a word belongs to: whether it is there as the longer one, and the list's key."""
-    n = len(word)
+def gram_keys(word: str, common: dict[str, int]) -> Iterator[str]:
+    """Keys of the lists that a word belongs to; a "+" in front says that it is there as the longer
+    one of a pair."""
+    n, reach = len(word), 0
     for size in (n, n - 1):
         if size < MIN_LENGTH:
             continue
-        grams, bound = decompose(word, common, min(LONGEST, (size + 1) // 2))
-        order = sorted(range(len(grams)), key=lambda i: (grams[i] in common, grams[i], i))
-        for i in order[:bound + 1]:
-            for place in ((i,) if size == n else (i, i - 1)):
-                yield size < n, f"{size} {place} {grams[i]}"
+        if reach != min(LONGEST, (size + 1) // 2):
+            reach = min(LONGEST, (size + 1) // 2)
+            grams, bound = decompose(word, common, reach)
+            rarest = sorted([(common.get(gram, 0), gram, i) for i, gram in enumerate(grams)])[:bound + 1]
+        for _, gram, i in rarest:
+            if size == n:
+                yield f" {size} {i} {gram}"
+            else:
+                yield f"+{size} {i} {gram}"
+                yield f"+{size} {i - 1} {gram}"
+
+
+def letter_set(word: str) -> int:
+    """The letters of a word as a 64-bit map; one changed character changes at most two bits."""
+    bits = 0
+    for letter in set(word):
+        bits |= 1 << ord(letter) % 64
+    return bits - (bits >> 63 << 64)
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -113,18 +129,23 @@ def near_words(words: DataFrame) -> DataFrame:
     or replaced character, each pair in both directions. Words have at least 7 characters."""
     common = common_grams(words)
 
-    @F.arrow_udf("array<struct<longer:boolean,key:string>>")
+    @F.arrow_udf("bigint")
+    def letters(column: pa.Array) -> pa.Array:
+        return pa.array(map(letter_set, column.to_pylist()), pa.int64())
+
+    @F.arrow_udf("array<string>")
     def keys(column: pa.Array) -> pa.Array:
-        found = [[{"longer": longer, "key": key} for longer, key in gram_keys(word, common)]
-                 for word in column.to_pylist()]
-        return pa.array(found, pa.list_(pa.struct([("longer", pa.bool_()), ("key", pa.string())])))
-
-    lists = save(words.select("word", F.explode(keys("word")).alias("k")).select(
-        "word", "k.longer", F.xxhash64("k.key").alias("key")), "gram-lists")
-    a = lists.where("not longer").select("key", F.col("word").alias("a"))
-    b = lists.select("key", "longer", F.col("word").alias("b"))
+        found = [list(gram_keys(word, common)) for word in column.to_pylist()]
+        return pa.array(found, pa.list_(pa.string()))
+
+    lists = words.select("word", letters("word").alias("letters"), F.explode(keys("word")).alias("key"))
+    lists = save(lists.select("word", "letters", F.col("key").startswith("+").alias("longer"),
+                              F.xxhash64(F.substring("key", 2, 1 << 30)).alias("key")), "gram-lists")
+    a = lists.where("not longer").select("key", F.col("word").alias("a"), F.col("letters").alias("la"))
+    b = lists.select("key", "longer", F.col("word").alias("b"), F.col("letters").alias("lb"))
     pairs = a.join(b, "key").where(
-        (F.col("longer") | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1))
+        (F.bit_count(F.col("la").bitwiseXOR(F.col("lb"))) <= 2)
+        & (F.col("longer") | (F.col("a") < F.col("b"))) & (F.levenshtein("a", "b", 1) == 1))
     pairs = pairs.select("a", "b").distinct()
     return pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(
         F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select("p.*")

@@ -56,7 +56,7 @@ def test_groups_match_all_pairs(spark):
 
 
 def test_common_grams_are_made_longer():
-    assert spelling.decompose("abcdefgh", frozenset(), 4) == (
+    assert spelling.decompose("abcdefgh", {}, 4) == (
         ["abc", "bcd", "cde", "def", "efg", "fgh"], 3)
-    assert spelling.decompose("abcdefgh", frozenset(["abc", "efg", "fgh"]), 4) == (
+    assert spelling.decompose("abcdefgh", {"abc": 90, "efg": 90, "fgh": 90}, 4) == (
         ["abcd", "bcd", "cde", "def", "efgh", "fgh"], 4)
