@@ -13,7 +13,9 @@ redoes any step that stopped half-way, which is safe because its writes replace
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +25,10 @@ from hackney.operators.lookup import broadcast_if_small
 from hackney.operators.regression import (COEF_NAMES, fit_ols, prediction, skipped_rows,
                                          training_rows)
 from hackney.plans.inputs import DELIVERIES, raw_trips, table
-from hackney.plans.staging import STAGED_TRIPS_SQL, stage
+from hackney.plans.staging import STAGED_TRIPS_SQL, stage, stage_v2
 from hackney.plans.summaries import DAILY_SUMMARY_SQL, read_summary, write_summary
-from hackney.presets import (FEATURES, LABEL, LAYOUT_V1, MONTH, RAW_COLUMNS, RAW_CONTRACT,
-                             STAGED_COLUMNS)
+from hackney.presets import (FEATURES, LABEL, LAYOUT_V1, LAYOUT_V2, MONTH, RAW_COLUMNS, RAW_CONTRACT,
+                             RAW_CONTRACT_V2, STAGED_COLUMNS)
 from hackney.session import ensure_utc, new_work_dir, path_exists, write_text
 from hackney.sources.contracts import require_schema
 from hackney.sources.tables import (check_month, read_zone, write_month,
@@ -82,6 +84,17 @@ class Zones:
 
 # ---- single steps ---------------------------------------------------------------------------
 
+@dataclass(frozen=True)
+class Layout:
+    """A layout of the monthly files: the columns it must have, and how it is staged."""
+
+    contract: T.StructType
+    stage: Callable[[DataFrame], DataFrame]
+
+
+LAYOUTS = {LAYOUT_V1: Layout(RAW_CONTRACT, stage), LAYOUT_V2: Layout(RAW_CONTRACT_V2, stage_v2)}
+
+
 def ingest(source: DataFrame, raw_root: str, months: list[str] | None = None) -> None:
     """Land monthly files unchanged in the raw zone after checking the 18-column contract.
 
@@ -97,15 +110,15 @@ def ingest(source: DataFrame, raw_root: str, months: list[str] | None = None) ->
 
 
 def stage_zone(spark: SparkSession, raw_root: str, staged_root: str,
-               months: list[str] | None = None) -> None:
+               months: list[str] | None = None, layout: str = LAYOUT_V1) -> None:
     """Stage raw months into the staged zone, replacing each month it covers.
 
     The raw zone is read with its known schema; months without any staged row are replaced by
     empty directories so no stale rows survive.
     """
     months = months if months is not None else zone_months(spark, raw_root)
-    raw = read_zone(spark, raw_root, RAW_CONTRACT).where(F.col(MONTH).isin(months))
-    write_months(stage(raw), staged_root, months)
+    raw = read_zone(spark, raw_root, LAYOUTS[layout].contract).where(F.col(MONTH).isin(months))
+    write_months(LAYOUTS[layout].stage(raw), staged_root, months)
 
 
 def read_staged(spark: SparkSession, staged_root: str) -> DataFrame:
@@ -194,6 +207,25 @@ def run_months(spark: SparkSession, source: DataFrame, work_root: str,
     return zones
 
 
+def run_month(spark: SparkSession, source: DataFrame, work_root: str, month: str) -> DataFrame:
+    """Run one month from its delivered file to all outputs and return its daily summary.
+
+    The month's earlier results are replaced; other months are not touched. A label that is not
+    ``yyyy-MM``, a file off the contract or a month without rows raises an error before anything is
+    written.
+    """
+    ensure_utc(spark)
+    check_month(month)
+    require_schema(source, RAW_CONTRACT, label="monthly trip file", ignore=(MONTH,))
+    if source.where(F.col(MONTH) == month).isEmpty():
+        raise ValueError(f"no trips were delivered for {month}")
+    zones = Zones(work_root)
+    ingest(source, zones.raw, [month])
+    stage_zone(spark, zones.raw, zones.staged, [month])
+    process(spark, zones, [month])
+    return read_summary(spark, zones.summary).where(F.col(MONTH) == month)
+
+
 def source_months(source: DataFrame) -> list[str]:
     """Month labels present in a source; one small distinct over the label column."""
     return sorted(r[0] for r in source.select(MONTH).distinct().collect())
@@ -318,6 +350,11 @@ def monthly_run(spark: SparkSession, root: str) -> DataFrame:
     return read_summary(spark, zones.summary).orderBy(MONTH, "rank")
 
 
+def run_one_month(spark: SparkSession, root: str, month: str = "2009-01") -> DataFrame:
+    """Run one given month from delivered file to processed outputs; return its daily summary."""
+    return run_month(spark, raw_trips(spark, root), new_work_dir(spark, "one-month"), month)
+
+
 def ok_months(deliveries: DataFrame, layout: str) -> DataFrame:
     """Months of a layout with at least one successful delivery."""
     return (deliveries.where((F.col("layout") == layout) & (F.col("status") == "ok"))

@@ -27,6 +27,28 @@ RAW_CONTRACT = T.StructType([
 ])
 RAW_COLUMNS = [f.name for f in RAW_CONTRACT.fields]
 
+# The columns of the later file layout, in file order.
+RAW_CONTRACT_V2 = T.StructType([
+    T.StructField("vendor_id", T.StringType(), True),
+    T.StructField("pickup_datetime", T.StringType(), True),
+    T.StructField("dropoff_datetime", T.StringType(), True),
+    T.StructField("passenger_count", T.LongType(), True),
+    T.StructField("trip_distance", T.DoubleType(), True),
+    T.StructField("pickup_longitude", T.DoubleType(), True),
+    T.StructField("pickup_latitude", T.DoubleType(), True),
+    T.StructField("rate_code", T.LongType(), True),
+    T.StructField("store_and_fwd_flag", T.StringType(), True),
+    T.StructField("dropoff_longitude", T.DoubleType(), True),
+    T.StructField("dropoff_latitude", T.DoubleType(), True),
+    T.StructField("payment_type", T.StringType(), True),
+    T.StructField("fare_amount", T.DoubleType(), True),
+    T.StructField("surcharge", T.DoubleType(), True),
+    T.StructField("mta_tax", T.DoubleType(), True),
+    T.StructField("tip_amount", T.DoubleType(), True),
+    T.StructField("tolls_amount", T.DoubleType(), True),
+    T.StructField("total_amount", T.DoubleType(), True),
+])
+
 # Label column naming the monthly file a row came in.
 MONTH = "month"
 

@@ -68,6 +68,10 @@ def write_months(df: DataFrame, zone_root: str, months: list[str] | None = None)
     named files. A month listed in ``months`` whose files are unchanged afterwards received no
     rows, so it is then replaced by an empty directory and keeps no stale rows. A single month in
     ``months`` is all that ``df`` holds, and is written straight to its directory.
+
+    Rows are gathered by month before the write, and adaptive execution splits large months into
+    partitions of its advisory size. So the number of files follows the size of the months, not the
+    number of shuffle partitions.
     """
     for m in months or []:
         check_month(m)
@@ -75,7 +79,8 @@ def write_months(df: DataFrame, zone_root: str, months: list[str] | None = None)
         return write_month(df.where(F.col(MONTH) == months[0]), zone_root, months[0])
     spark = df.sparkSession
     before = _month_files(spark, zone_root) if months else {}
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", F.col(MONTH)).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
        .partitionBy(MONTH).parquet(zone_root))
     if months:
         after = _month_files(spark, zone_root)

@@ -8,8 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hackney.plans.jobs import read_staged
-from hackney.plans.inputs import staged_trips
-from hackney.streaming import meter
+from hackney.plans.inputs import staged_trips, table
+from hackney.streaming import fares, meter, silence
 from hackney.streaming.files import stage_landing
 from tests.conftest import data_dir
 
@@ -193,3 +193,81 @@ def test_table_stream_reads_a_folder_of_part_files(spark, scratch):
     key = ["msg_id", "received_at"]
     expected, found = (meter.stream_dedup_messages(spark, d).select(*key) for d in (one, scratch))
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def _received(day, hour=0, minute=0, micros=0):
+    return dt.datetime(2009, 12, day, hour, minute, 0, micros)
+
+
+def test_one_alert_per_silence_however_the_stream_is_cut(spark, scratch):
+    # Devices and times are made up for the test.
+    rows = sorted([
+        ("hourly", _received(d, h)) for d in range(1, 9) for h in range(24)] + [
+        ("gone", _received(1, 5)), ("back", _received(1, 1)), ("back", _received(4, 2)),
+        ("exact", _received(2)), ("exact", _received(3)), ("exact", _received(4, 0, 0, 1)),
+        ("late", _received(7, 22)), ("edge", _received(7, 23))], key=lambda r: r[1])
+    messages = spark.createDataFrame([(i, d, t, t, "") for i, (d, t) in enumerate(rows)],
+                                     "msg_id bigint, device_id string, sent_at timestamp, "
+                                     "received_at timestamp, body string")
+    end = rows[-1][1]
+    times = {}
+    for device, time in rows:
+        times.setdefault(device, []).append(time)
+    expected = sorted((device, a, a + silence.LIMIT) for device, seen in times.items()
+                      for a, b in zip(seen, [*seen[1:], end]) if b - a > silence.LIMIT)
+    assert len(expected) == 6
+    for cuts in ([], [60, 61, 150]):
+        root = f"{scratch}/{len(cuts)}"
+        for part, (a, b) in enumerate(zip([0, *cuts], [*cuts, len(rows)])):
+            messages.where(F.col("msg_id").between(a, b - 1)).coalesce(1).write.parquet(
+                f"{root}/landing/part={part}")
+            stream = meter.message_stream(spark, f"{root}/landing")
+            found = silence.watch_for_silence(spark, stream, f"{root}/work")
+        assert sorted(map(tuple, found.collect())) == expected
+
+
+def test_closed_zone_days_hold_every_message_in_time(spark, scratch):
+    msgs, land = _land_in_parts(spark, scratch, 3)
+    zones = table(spark, data_dir("sf0.01"), "taxi_zones")
+    for part in (1, 2, 3):
+        land(part)
+        found = meter.count_closed_days(spark, meter.message_stream(spark, f"{scratch}/landing"), zones,
+                                        f"{scratch}/days")
+    trips = meter.parsed_trips(msgs).where("pickup is not null")
+    last = trips.agg(F.max("pickup")).first()[0].date()
+    every = {(r[0], r[1]): r.trips for r in meter.zone_counts(trips, zones).collect()}
+    got = {(r[0], r[1]): r.trips for r in found.collect()}
+    assert found.count() == len(got)
+    assert max(day for _, day in got) == last - dt.timedelta(days=3)
+    assert all(got[key] <= every[key] for key in got)
+    assert sum(got.values()) >= 0.97 * sum(n for (_, day), n in every.items()
+                                           if day <= last - dt.timedelta(days=3))
+
+
+def test_expected_fares_use_the_latest_earlier_model_and_survive_a_restart(spark, scratch):
+    # Models, messages and fares are made up for the test.
+    models = spark.createDataFrame([("2009-11", 1.0, 2.0, 0.0, 0.0, 9), ("2009-12", 5.0, 0.0, 1.0, 0.0, 9)],
+                                   "month string, intercept double, coef_trip_distance double, "
+                                   "coef_trip_duration double, coef_haversine_distance double, n_rows bigint")
+
+    def body(pickup, distance):
+        return ('{"pickup": %s, "dropoff": "2010-01-01 00:10:00", "distance": %s, "start": [1, 2], '
+                '"end": [1, 2], "fare": 7.5}' % (pickup, distance))
+
+    bodies = {1: body('"2009-11-30 10:00:00"', 3), 2: body('"2009-12-01 00:00:00"', 3),
+              3: body('"2010-01-01 00:00:00"', 3), 4: body('"2010-01-01 00:00:00"', "null"),
+              5: body("null", 3), 6: "broken"}
+
+    def land(part, ids):
+        rows = [(i, f"d{i}", _received(1), _received(1, part), bodies[i]) for i in ids]
+        spark.createDataFrame(rows, "msg_id bigint, device_id string, sent_at timestamp, received_at "
+                              "timestamp, body string").coalesce(1).write.parquet(f"{scratch}/in/part={part}")
+        return fares.stream_fares(spark, meter.message_stream(spark, f"{scratch}/in"), models, f"{scratch}/w")
+
+    land(1, [1, 2, 3])
+    found = land(2, [3, 4, 5, 6, 1])
+    assert sorted((r.msg_id, r.model_month, r.expected_fare) for r in found.collect()) == [
+        (1, None, None), (2, "2009-11", 7.0), (3, "2009-12", 15.0), (4, "2009-12", None), (5, None, None)]
+    none = fares.with_expected_fare(meter.parsed_trips(meter.message_stream(
+        spark, f"{scratch}/in")), models.limit(0))
+    assert none.schema.names == fares.FARE_SCHEMA.names
