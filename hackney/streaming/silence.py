@@ -82,9 +82,9 @@ class SilenceWatch(StatefulProcessor):
             self.handle.deleteTimer(timer)
         self.seen.update((before.to_pydatetime(), alerted and alerted.to_pydatetime()))
         if alerted != before:
-            # The watermark is DISORDER behind the clock.
-            due = pd.Timestamp(before) + self.limit - DISORDER
-            self.handle.registerTimer(int(due.tz_localize("UTC").timestamp() * 1000))
+            # The watermark is DISORDER behind the clock, and a timer goes off when it is reached.
+            due = (before + self.limit - DISORDER).tz_localize("UTC")
+            self.handle.registerTimer(due.value // 1_000_000 + 1)
         if alerts:
             yield pd.DataFrame(alerts)
 
@@ -98,7 +98,8 @@ def silence_alerts(messages: DataFrame, limit: dt.timedelta = LIMIT) -> DataFram
     """One row per silence: a stretch of more than ``limit`` after a device's message without another.
 
     ``messages`` is a stream of ``device_id`` and ``received_at`` in the order of receipt. A silence that
-    still goes on is reported once the latest message of any device is more than ``limit`` later.
+    still goes on is reported once the latest message of any device is more than ``limit`` later, to the
+    millisecond.
     """
     signs = signs_of_life(messages, limit).withWatermark(
         "last", f"{DISORDER // dt.timedelta(seconds=1)} seconds")
