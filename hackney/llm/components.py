@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from hackney.session import new_work_dir
 
 
-def save(df: DataFrame, purpose: str) -> DataFrame:
+def save(df: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Write a table to the shared work folder and read it back, so later steps start from it."""
     path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", compression).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

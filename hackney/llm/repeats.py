@@ -16,7 +16,7 @@ other; a null id comes after all others; texts shorter than LENGTH bytes are lef
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -45,8 +45,7 @@ class Suffixes:
         self.data = data
         # Bytes left in the text from each position on: a string must end within its text.
         self.left = np.repeat(bounds[1:], size) - np.arange(n)
-        ids = pc.fill_null(rows["doc_id"], LAST_ID).to_numpy()
-        self.doc = np.repeat(ids.astype(np.int64), size)
+        self.doc = _documents(rows, bounds)
         starts = np.arange(max(n - GRAM + 1, 0))
         self.gram = W.span_hashes(data, starts, starts + GRAM)
 
@@ -108,8 +107,8 @@ class Searcher:
 
     def bucket_keys(self) -> np.ndarray:
         """Every bucket that strings are filed under, twice if two documents have it."""
-        return _ends([(low, group.doc[at]) for group in self.groups()
-                      for at, low in [group.at_length()]])[0]
+        return _ends((low, group.doc[at]) for group in self.groups()
+                     for at, low in [group.at_length()])[0]
 
     def shared_strings(self, group: Suffixes) -> tuple[np.ndarray, np.ndarray]:
         """Positions of strings, and whether more than one document uses their bucket."""
@@ -136,49 +135,65 @@ class Searcher:
 
     def all_open(self) -> tuple[np.ndarray, np.ndarray]:
         """The shard's distinct open strings and the smallest document id of each."""
-        return _first([(ids, group.doc[at]) for group in self.groups()
-                       for at, ids, _ in [self.open_strings(group)]])
+        return _first((ids, group.doc[at]) for group in self.groups()
+                      for at, ids, _ in [self.open_strings(group)])
 
     def removed(self) -> Iterator[tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]]:
         """Rows, bytes and bounds of each group of texts, with a mark on every byte of a string
         that an earlier document has."""
-        found = [(ids, group.doc[at], at, settled) for group in self.groups()
+        found = [(at.astype(np.int32), ids, settled) for group in self.groups()
                  for at, ids, settled in [self.open_strings(group)]]
-        keys, first = _first([(ids, docs) for ids, docs, _, _ in found])
+        keys, first = _first((ids, _documents(rows, bounds)[at]) for (rows, _, bounds), (at, ids, _)
+                             in zip(text_groups(self.table), found))
         earlier = Deal(keys, self.parts, first).read(self.short, "bits")
-        for (rows, data, bounds), (ids, docs, at, start) in zip(text_groups(self.table), found):
+        for (rows, data, bounds), (at, ids, start) in zip(text_groups(self.table), found):
             place = np.searchsorted(keys, ids)
-            start[at[earlier[place] | (docs > first[place])]] = True
+            start[at[earlier[place] | (_documents(rows, bounds)[at] > first[place])]] = True
             yield rows, data, bounds, _covered(np.flatnonzero(start), LENGTH, len(data))
 
 
-def _sorted(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, ...]:
-    """Keys and document ids in order, and where a new key begins."""
-    keys = np.concatenate([np.zeros(0, np.uint64), *[k for k, _ in found]])
-    docs = np.concatenate([np.zeros(0, np.int64), *[d for _, d in found]])
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    return keys, docs, new
+def _documents(rows: pa.Table, bounds: np.ndarray) -> np.ndarray:
+    """The document id of every byte; a null id comes last."""
+    ids = pc.fill_null(rows["doc_id"], LAST_ID).to_numpy()
+    return np.repeat(ids.astype(np.int64), np.diff(bounds))
+
+
+def _ordered(found: Iterable[tuple[np.ndarray, np.ndarray]], pick: Callable
+             ) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and document ids in order, as far as ``pick`` keeps them.
 
+    It gets sorted keys, their ids and marks where a new key begins. Keys are sorted one range of values
+    after the other, which needs much less memory than sorting all at once.
+    """
+    found = [_distinct(keys, docs) for keys, docs in found]
+    out = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
+    for top in range(8):
+        some = [(keys[here], docs[here]) for keys, docs in found for here in [keys >> np.uint64(61) == top]]
+        keys = np.concatenate([out[0][0], *[k for k, _ in some]])
+        docs = np.concatenate([out[0][1], *[d for _, d in some]])
+        order = np.lexsort((docs, keys))
+        keys, docs = keys[order], docs[order]
+        new = np.ones(len(keys), bool)
+        new[1:] = keys[1:] != keys[:-1]
+        keep = pick(keys, docs, new)
+        out.append((keys[keep], docs[keep]))
+    return np.concatenate([k for k, _ in out]), np.concatenate([d for _, d in out])
 
-def _first(found: list) -> tuple[np.ndarray, np.ndarray]:
+
+def _first(found: Iterable) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys and their smallest document ids."""
-    keys, docs, new = _sorted([_distinct(k, d) for k, d in found])
-    return keys[new], docs[new]
+    return _ordered(found, lambda keys, docs, new: new)
 
 
-def _ends(found: list) -> tuple[np.ndarray, np.ndarray]:
+def _ends(found: Iterable) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys with their smallest and, if it is another, their largest document id."""
-    keys, docs, new = _sorted([_distinct(k, d) for k, d in found])
-    last = np.ones(len(keys), bool)
-    last[:-1] = new[1:]
-    keep = new.copy()
-    if len(keys):
+    def pick(keys: np.ndarray, docs: np.ndarray, new: np.ndarray) -> np.ndarray:
+        last = np.ones(len(keys), bool)
+        last[:-1] = new[1:]
         start = np.flatnonzero(new)[np.cumsum(new) - 1]
-        keep |= last & (docs != docs[start])
-    return keys[keep], docs[keep]
+        return new | last & (docs != docs[start])
+
+    return _ordered(found, pick)
 
 
 def _distinct(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -247,8 +262,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     def long_strings(shard, table, answers):
         search = Searcher(table, parts, answers)
-        keys, ids = _ends([(ids, group.doc[at]) for group in search.groups()
-                           for at, ids in [search.long_strings(group)]])
+        keys, ids = _ends((ids, group.doc[at]) for group in search.groups()
+                          for at, ids in [search.long_strings(group)])
         yield from Deal(keys, parts, ids).ask(shard)
 
     def open_strings(shard, table, answers):
@@ -272,7 +287,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         found = resolve(visit(shards, answers, ask, ASKED), answer, width)
         found = save(found.withColumn("round", F.lit(round_)), "answers")
         answers = found if answers is None else answers.union(found)
-    result = save(visit(shards, answers, cut, result_type), "kept-texts")
+    result = save(visit(shards, answers, cut, result_type), "kept-texts", "zstd")
     shards.rows.unpersist()
     return result
 

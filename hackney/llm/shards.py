@@ -45,7 +45,7 @@ def deal_documents(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
     """
     @F.arrow_udf("binary")
     def pack(texts: pa.Array) -> pa.Array:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=3)
         return pa.array([packer.compress((t or "").encode()) for t in texts.to_pylist()],
                         pa.binary())
 
