@@ -275,13 +275,29 @@ def line_groups(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated lines cut out of ``text``, and ``lines_removed``."""
+    """``docs`` with repeated lines cut out of ``text``, and ``lines_removed``, which replaces a column of
+    that name."""
+    kept = [F.col(c) for c in _columns(docs.columns) if c != "doc.`lines_removed`"]
+    return _cut_lines(docs).select(*kept, "lines_removed")
+
+
+def cut_repeated_lines(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated lines cut out of ``text`` and all other columns as they were."""
+    return _cut_lines(docs).select(*_columns(docs.columns))
+
+
+def _columns(names: list[str]) -> list[str]:
+    """Where :func:`_cut_lines` has each column."""
+    return [name if name == "text" else f"doc.`{name}`" for name in names]
+
+
+def _cut_lines(docs: DataFrame) -> DataFrame:
+    """``doc``, a struct of the columns of ``docs``; the remaining ``text``; and ``lines_removed``."""
     @F.arrow_udf("array<struct<line:bigint,key:bigint>>")
     def prints(texts: pa.Array) -> pa.Array:
         return line_prints(texts)
 
-    columns = docs.columns
-    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("doc"), "text",
+    docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), "text",
                        F.xxhash64("doc_id", "text").alias("row"))
     lines = save(docs.select(F.col("doc.doc_id"), "row", F.explode(prints("text")).alias("l"))
                  .select("doc_id", "row", "l.*"), "lines")
@@ -297,8 +313,6 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             .where(~F.col("place").eqNullSafe(F.col("start")))
             .select("row", "line").distinct()
             .groupBy("row").agg(F.collect_list("line").alias("gone")))
-    cut = docs.join(gone, "row", "left").select(
+    return docs.join(gone, "row", "left").select(
         "doc", _without_lines("text", "gone").alias("text"),
         F.coalesce(F.size("gone"), F.lit(0)).cast("bigint").alias("lines_removed"))
-    return cut.select(*[F.col("text") if c == "text" else F.col(f"doc.`{c}`") for c in columns],
-                      "lines_removed")

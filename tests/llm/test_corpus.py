@@ -168,6 +168,15 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
                      4: ("", "d"), 5: ("", "e")}
 
 
+def test_columns_named_like_the_result_do_not_clash(spark):
+    table = spark.createDataFrame([(1, "a line that comes twice\nx", 7), (2, "a line that comes twice\ny", 8)],
+                                  "doc_id bigint, text string, lines_removed int")
+    counted = line_dedup.remove_repeated_lines(table)
+    assert sorted(map(tuple, counted.collect())) == [(1, "a line that comes twice\nx", 0), (2, "y", 1)]
+    cut = corpus_pipeline.cut_repeated_lines(spark, table, "")
+    assert sorted(map(tuple, cut.collect())) == [(1, "a line that comes twice\nx", 7), (2, "y", 8)]
+
+
 def test_short_lines_and_lines_without_spaces_are_compared(spark):
     long = "これは空白のない長い行でありほかの行とほとんど同じです"
     rows = [(1, f"Contents\n---\n{long}\nred apple"), (2, f"contents:\n---\n{long[:9]}に{long[10:]}\nno"),
