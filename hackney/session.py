@@ -114,3 +114,17 @@ def write_text(spark: SparkSession, uri: str, text: str) -> None:
     out = path.getFileSystem(conf).create(path, True)
     out.write(bytearray(text.encode("utf-8")))
     out.close()
+
+
+def replace_text(spark: SparkSession, uri: str, text: str) -> None:
+    """Write a small file, then move it to ``uri`` in one step, replacing the one before."""
+    draft = f"{uri.rsplit('/', 2)[0]}/drafts/{uuid.uuid4().hex}"
+    write_text(spark, draft, text)
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    path = hadoop.Path(uri)
+    path.getFileSystem(conf).mkdirs(path.getParent())
+    full = path.getFileSystem(conf).makeQualified(path)
+    replace = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    replace[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(full.toUri(), conf).rename(hadoop.Path(draft), full, replace)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hackney.plans.jobs import read_staged
 from hackney.plans.inputs import staged_trips, table
-from hackney.streaming import fares, meter, silence
+from hackney.streaming import closings, fares, meter, silence
 from hackney.streaming.files import stage_landing
 from tests.conftest import data_dir
 
@@ -271,3 +272,63 @@ def test_expected_fares_use_the_latest_earlier_model_and_survive_a_restart(spark
     none = fares.with_expected_fare(meter.parsed_trips(meter.message_stream(
         spark, f"{scratch}/in")), models.limit(0))
     assert none.schema.names == fares.FARE_SCHEMA.names
+
+
+def _figures_by_hand(msgs):
+    """Trips per closing and pickup date, counted in Python from the first copy of each message."""
+    rows = [(r.msg_id, r.received_at.date(), r.pickup and r.pickup.date(), r.received_at)
+            for r in meter.parsed_trips(msgs).collect()]
+    first = {}
+    for msg, day, pickup, received in rows:
+        if pickup and (msg not in first or received < first[msg][2]):
+            first[msg] = (day, pickup, received)
+    counts = {}
+    for closing in {r[0].date() for r in msgs.select("received_at").collect()}:
+        for day, pickup, _ in first.values():
+            if day <= closing:
+                counts[closing, pickup] = counts.get((closing, pickup), 0) + 1
+    return counts
+
+
+def test_closings_survive_a_stop_and_keep_earlier_days(spark, scratch, monkeypatch):
+    msgs, land = _land_in_parts(spark, scratch, 3)
+    work = f"{scratch}/closings"
+
+    def run():
+        stream = meter.message_stream(spark, f"{scratch}/landing", files_per_batch=1)
+        return {(r[0], r[1]): r.trips for r in closings.daily_closings(spark, stream, work).collect()}
+
+    land(1)
+    early = run()
+    land(2)
+    switched = []
+
+    def stop_after_two(session, uri, text):
+        if len(switched) == 2:
+            raise RuntimeError("stopped")
+        switched.append(uri)
+        replace(session, uri, text)
+
+    replace = closings.replace_text
+    monkeypatch.setattr(closings, "replace_text", stop_after_two)
+    with pytest.raises(Exception, match="stopped"):
+        run()
+    monkeypatch.setattr(closings, "replace_text", replace)
+    run()
+    land(3)
+    found = run()
+    assert found == _figures_by_hand(msgs)
+    last_early = max(day for day, _ in early)
+    assert all(found[key] == trips for key, trips in early.items() if key[0] < last_early)
+    for day in closings.closing_days(spark, work)[::10]:
+        held = closings.read_closing(spark, work, day)
+        assert held.count() == sum(n for (closing, _), n in found.items() if str(closing) == day)
+
+
+def test_closings_of_messages_out_of_order(spark, scratch):
+    msgs, land = _land_in_parts(spark, scratch, 3)
+    for part in (3, 1, 2):
+        land(part)
+        stream = meter.message_stream(spark, f"{scratch}/landing")
+        found = closings.daily_closings(spark, stream, f"{scratch}/closings")
+    assert {(r[0], r[1]): r.trips for r in found.collect()} == _figures_by_hand(msgs)
