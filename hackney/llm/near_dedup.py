@@ -17,6 +17,7 @@ a text with one to four words has one shingle, its whole word sequence. Rows tha
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -76,10 +77,16 @@ def band_rows(percent: int) -> int:
 def least_estimate(percent: int) -> float:
     """The estimate under which a pair is dropped without a look at its full sets.
 
-    It lies 4.2 standard deviations of the estimate below the threshold.
+    A pair with this similarity has fewer equal registers than that with a probability of at most
+    ``MISSED``, by the binomial distribution.
     """
-    share = percent / 100
-    return share - 4.2 * (share * (1 - share) / BUCKETS) ** 0.5
+    share, equal, below = percent / 100, 0, 0.0
+    while equal < BUCKETS:
+        below += comb(BUCKETS, equal) * share ** equal * (1 - share) ** (BUCKETS - equal)
+        if below > MISSED:
+            break
+        equal += 1
+    return (equal - 0.5) / BUCKETS
 
 
 def similarity_estimate(a: Column, b: Column) -> Column:

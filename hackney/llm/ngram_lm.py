@@ -6,8 +6,7 @@ width. Expectation-maximisation learns them from every training token with that
 occurrence deleted from the counts, which makes each token its own held-out count. Counts cover the
 whole training corpus; each shard of documents asks for the counts of its own words and pairs.
 
-Pairs are told apart by 32 hashed bits within their part of the key space, so about one pair in
-several thousand shares its count with another. Words use 64 bits.
+Words and pairs are told apart by 64 hashed bits, and counts have no upper limit.
 
 Defined results: a null or empty text is its end token alone; without training tokens every word is
 unknown and scores follow from the uniform share; repeated rows count as often as they occur.
@@ -63,8 +62,7 @@ def _totals(keys, ids, counts):
     """The corpus count of every key; the part's tokens and distinct trained keys."""
     known, back = np.unique(keys, return_inverse=True)
     total = np.bincount(back, counts, len(known)).astype(np.int64)
-    values = np.minimum(total, 0xFFFFFFFF).astype("<u4")[back]
-    return values, None, int(total.sum()), int((total > 0).sum())
+    return total.astype(np.uint64)[back], None, int(total.sum()), int((total > 0).sum())
 
 
 def _groups(table: pa.Table) -> Iterator[tuple[pa.Table, Tokens]]:
@@ -83,7 +81,7 @@ class Counts:
         for kind in ("word", "pair"):
             keys, back = np.unique(joined[kind], return_inverse=True)
             found = answers.filter(pc.equal(answers["kind"], kind))
-            count[kind] = Deal(keys, parts).read(found, "<u4").astype(np.float64)[back]
+            count[kind] = Deal(keys, parts).read(found, np.float64)[back]
         self.word, self.pair, self.tokens = count["word"], count["pair"], tokens
         self.before = np.where(joined["before"] == START, starts, np.roll(self.word, 1))
         self.training = joined["training"]
@@ -135,17 +133,17 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     shards = deal_documents(docs)
     parts = shards.parts
 
-    def ask(kind: str, width: str):
+    def ask(kind: str):
         def work(shard, table, _):
             groups = [g for _, g in _groups(table)]
             keys, counts = _counted([getattr(g, kind) for g in groups],
                                     [g.training for g in groups])
-            yield from Deal(keys, parts).ask(shard, width, counts)
+            yield from Deal(keys, parts).ask(shard, counts=counts)
         return work
 
     answers = None
-    for kind, width in (("word", "<u8"), ("pair", "<u4")):
-        found = resolve(visit(shards, None, ask(kind, width), ASKED), _totals, width)
+    for kind in ("word", "pair"):
+        found = resolve(visit(shards, None, ask(kind), ASKED), _totals)
         found = save(found.withColumn("kind", F.lit(kind)), "counts")
         answers = found if answers is None else answers.union(found)
     tokens, words = answers.where("kind = 'word'").agg(

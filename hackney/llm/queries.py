@@ -95,7 +95,7 @@ def remove_repeated_strings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log probability of every document under a model learned outside the third of seven folds."""
     docs = read_table(spark, sf_dir, "documents")
-    found = ngram_lm.score_texts(docs, _fold(7) != 2)
+    found = ngram_lm.score_texts(docs, F.coalesce(_fold(7) != 2, F.lit(True)))
     return found.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known",
                         "train_tokens", "base_score", "score")
 

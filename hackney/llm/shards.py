@@ -103,6 +103,16 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([[0], np.cumsum([len(t) for t in texts])]).astype(np.int64))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Counts as unsigned integers of the smallest width that holds them all."""
+    return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).tobytes()
+
+
+def unpacked(raw: bytes, count: int) -> np.ndarray:
+    """The ``count`` numbers that :func:`packed` wrote."""
+    return np.frombuffer(raw, f"<u{max(len(raw) // max(count, 1), 1)}")
+
+
 class Deal:
     """How an array of keys splits into parts; ``ids`` orders the keys within a part."""
 
@@ -124,7 +134,7 @@ class Deal:
             if self.ids is not None:
                 ids, repeats = np.unique(self.ids[at], return_counts=True)
             sent = self.keys[at] if width == "<u8" else self.keys[at] // np.uint64(self.parts)
-            numbers = None if counts is None else counts[at].astype("<u4").tobytes()
+            numbers = None if counts is None else packed(counts[at])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int32()), pa.array([shard], pa.int32()),
                  pa.array([sent.astype(width).tobytes()], pa.binary()),
@@ -133,12 +143,12 @@ class Deal:
                 ["part", "shard", "keys", "counts", "ids", "id_counts"])
 
     def read(self, answers: pa.Table, kind: str) -> np.ndarray:
-        """One value for each key: flags ("bits") or numbers of a numpy type."""
+        """One value for each key: flags ("bits") or counts, as a numpy type."""
         out = np.zeros(len(self.keys), bool if kind == "bits" else kind)
         for part, raw in zip(answers["part"].to_pylist(), answers["answer"].to_pylist()):
             at = self.order[self.begin[part]:self.begin[part + 1]]
-            values = np.frombuffer(raw, np.uint8)
-            out[at] = np.unpackbits(values)[:len(at)] if kind == "bits" else values.view(kind)
+            out[at] = (np.unpackbits(np.frombuffer(raw, np.uint8))[:len(at)] if kind == "bits"
+                       else unpacked(raw, len(at)))
         return out
 
 
@@ -146,25 +156,28 @@ def resolve(asked: DataFrame, answer: Callable, width: str = "<u8") -> DataFrame
     """Answer each part's questions with the keys of all shards in sight.
 
     ``answer(keys, ids, counts)`` gets parallel arrays and returns a value for each key, which keys
-    to name in the answer (None: no names, all values), and two totals that belong to the part.
+    to name in the answer (None: no names, all values), and two totals that belong to the part. Flags
+    are sent as bits and unsigned values, which are counts, as :func:`packed` writes them.
     """
     def one(table: pa.Table) -> pa.Table:
         raw = table["keys"].to_pylist()
         keys = np.frombuffer(b"".join(raw), width)
-        ends = np.cumsum([len(k) // np.dtype(width).itemsize for k in raw])
+        sizes = [len(k) // np.dtype(width).itemsize for k in raw]
+        ends = np.cumsum(sizes)
         ids = counts = None
         if table["ids"].null_count == 0:
             ids = np.repeat(table["ids"].combine_chunks().flatten().to_numpy(),
                             table["id_counts"].combine_chunks().flatten().to_numpy())
         if table["counts"].null_count == 0:
-            counts = np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4")
+            counts = np.concatenate([*map(unpacked, table["counts"].to_pylist(), sizes)])
         values, named, total, present = answer(keys, ids, counts)
         names, answers = [], []
         for a, b in zip(np.concatenate([[0], ends[:-1]]), ends):
             value, use = values[a:b], slice(None) if named is None else named[a:b]
             names.append(b"" if named is None else keys[a:b][use].tobytes())
             value = value[use]
-            answers.append((np.packbits(value) if value.dtype == bool else value).tobytes())
+            answers.append(np.packbits(value).tobytes() if value.dtype == bool else
+                           packed(value) if value.dtype == np.uint64 else value.tobytes())
         rest = [0] * (len(raw) - 1)
         return pa.table({"shard": table["shard"], "part": table["part"],
                          "names": pa.array(names, pa.binary()),

@@ -12,12 +12,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hackney.llm import (hash_forest, id_store, language, line_dedup, near_dedup, ngram_lm, packing,
-                         pieces, quality_rules, repeats, tokens)
+                         pieces, quality_rules, repeats, shards, tokens)
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -281,6 +283,44 @@ def test_language_model_base_score_and_gain(docs, texts):
         assert r.base_score == pytest.approx(base) and -1e9 < r.score < 0
 
 
+def test_counts_of_any_size_reach_the_shards_that_ask():
+    parts, most = 3, 1 << 40
+    keys = np.arange(1, 8, dtype=np.uint64) << np.uint64(33)
+    counts = np.array([1, 300, 70_000, most, 0, 5, 6])
+    deal = shards.Deal(keys, parts)
+    asked = pa.Table.from_batches(deal.ask(4, counts=counts))
+    assert b"".join(asked["keys"].to_pylist()) == keys[deal.order].tobytes()
+    answers = asked.select(["part"]).append_column("answer", pa.array(
+        [shards.packed(counts[deal.order[deal.begin[p]:deal.begin[p + 1]]] * 2)
+         for p in asked["part"].to_pylist()], pa.binary()))
+    assert deal.read(answers, np.float64).tolist() == (counts * 2).tolist()
+
+
+def test_language_model_score_by_hand(spark):
+    rows = [(1, "a b a b c"), (2, "b a"), (3, "a b d"), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r.doc_id: r.score for r in ngram_lm.score_texts(table, F.col("doc_id") < 3).collect()}
+    sequences = {i: [*(text or "").split(), "end"] for i, text in rows}
+    learned = [sequences[1], sequences[2]]
+    word = Counter(w for s in learned for w in s)
+    pair = Counter(p for s in learned for p in zip(["start", *s], s))
+    word["start"], tokens, uniform = 2, sum(word.values()), 1 / (len(word) + 1)
+
+    def parts(before, this, own):
+        seen = max(word[before] - own, 0)
+        return (int(np.ceil(np.log2(seen + 1))), max(pair[before, this] - own, 0) / max(seen, 1),
+                max(word[this] - own, 0) / (tokens - own))
+
+    held = Counter(parts(*p, 1) for s in learned for p in zip(["start", *s], s))
+    steps = pd.DataFrame([(b, *ngram_lm._step(np.array([x, y])), n) for (b, x, y), n in held.items()],
+                         columns=["bucket", "pair", "word", "n"])
+    weights = ngram_lm.fit_weights(steps, uniform)
+    for i, sequence in sequences.items():
+        mixed = [weights[b] @ [x, y, uniform]
+                 for b, x, y in (parts(*p, 0) for p in zip(["start", *sequence], sequence))]
+        assert found[i] == pytest.approx(np.log10(mixed).sum())
+
+
 def test_language_by_family(spark):
     rng = random.Random(5)
     words = {"en": "the and with this that house", "de": "der und mit dieses haus nicht",
