@@ -350,19 +350,24 @@ def daily_counts(staged: DataFrame) -> DataFrame:
     return (with_pickup_time(staged).groupBy("pickup_date").agg(_count().alias("trips")))
 
 
-def trailing_week(staged: DataFrame, days: int = 7) -> DataFrame:
-    """Daily trips and the total over that day and the ``days - 1`` calendar days before it.
+def counts_sent_ahead(staged: DataFrame, days: int) -> DataFrame:
+    """Each day's trips on that date (``ahead`` 0) and on each of the next ``days`` calendar dates.
 
-    Each day's count is sent forward to the next ``days - 1`` dates and summed there, so
-    missing days add zero and the work is a distributed aggregation over one row per day.
+    Summing them by ``pickup_date`` relates a day to those before it in one pass over the trips, where
+    joining daily counts to themselves would take two. Days without trips add nothing.
     """
-    per = daily_counts(staged)
-    spread = per.select(F.explode(F.sequence(F.col("pickup_date"),
-                                             F.date_add("pickup_date", days - 1))).alias("d"),
-                        "trips")
-    window = spread.groupBy(F.col("d").alias("pickup_date")).agg(
-        F.sum("trips").cast("bigint").alias("trips_7d"))
-    return per.join(window, "pickup_date").select("pickup_date", "trips", "trips_7d")
+    ahead = F.sequence(F.col("pickup_date"), F.date_add("pickup_date", days))
+    return daily_counts(staged).select(F.posexplode(ahead).alias("ahead", "pickup_date"), "trips")
+
+
+def _sent(ahead: int) -> Column:
+    return F.sum(F.when(F.col("ahead") == ahead, F.col("trips")))
+
+
+def trailing_week(staged: DataFrame, days: int = 7) -> DataFrame:
+    """Daily trips and the total over that day and the ``days - 1`` calendar days before it."""
+    return (counts_sent_ahead(staged, days - 1).groupBy("pickup_date")
+            .agg(_sent(0).alias("trips"), F.sum("trips").alias("trips_7d")).where("trips is not null"))
 
 
 def rolling_7day_trips(spark: SparkSession, root: str) -> DataFrame:
@@ -372,11 +377,9 @@ def rolling_7day_trips(spark: SparkSession, root: str) -> DataFrame:
 
 def previous_day_change(staged: DataFrame) -> DataFrame:
     """Daily trips against the previous calendar day (zero when that day has none)."""
-    per = daily_counts(staged)
-    prev = per.select(F.date_add("pickup_date", 1).alias("pickup_date"),
-                      F.col("trips").alias("prev_trips"))
-    df = per.join(prev, "pickup_date", "left").withColumn(
-        "prev_trips", F.coalesce(F.col("prev_trips"), F.lit(0)).cast("bigint"))
+    df = (counts_sent_ahead(staged, 1).groupBy("pickup_date")
+          .agg(_sent(0).alias("trips"), F.coalesce(_sent(1), F.lit(0)).alias("prev_trips"))
+          .where("trips is not null"))
     change = (F.col("trips") - F.col("prev_trips")).cast("bigint")
     return df.select("pickup_date", "trips", "prev_trips", change.alias("change"),
                      F.when(F.col("prev_trips") != 0,

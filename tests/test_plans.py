@@ -26,3 +26,8 @@ def test_zone_lookup_is_a_broadcast_equi_join(spark):
     plan = _plan(zones.trip_zones(spark, data_dir("sf0.001")))
     assert "BroadcastHashJoin" in plan
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_days_are_related_in_one_scan(spark):
+    for query in (analytics.rolling_7day_trips, analytics.day_over_day_change):
+        assert _plan(query(spark, data_dir("sf0.01"))).count("FileScan parquet") == 1
