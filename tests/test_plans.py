@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hackney.plans import analytics, zones
+from hackney.plans import analytics, fleet, zones
 from hackney.plans.inputs import staged_trips
 from tests.conftest import data_dir
 
@@ -31,3 +31,16 @@ def test_zone_lookup_is_a_broadcast_equi_join(spark):
 def test_days_are_related_in_one_scan(spark):
     for query in (analytics.rolling_7day_trips, analytics.day_over_day_change):
         assert _plan(query(spark, data_dir("sf0.01"))).count("FileScan parquet") == 1
+
+
+def test_trips_under_way_across_midnight(spark):
+    # Trips made up for the test: one over two midnights, one that begins as another ends, three left out.
+    rows = [("2009-12-01 23:00:00", "2009-12-03 01:00:00"), ("2009-12-02 10:00:00", "2009-12-02 11:00:00"),
+            ("2009-12-02 11:00:00", "2009-12-02 12:00:00"), ("2009-12-02 10:00:00", "2009-12-02 10:00:00"),
+            (None, "2009-12-02 10:00:00"), ("2009-12-03 10:00:00", None)]
+    trips = spark.createDataFrame(rows, "b string, e string").selectExpr(
+        "cast(b as timestamp) trip_pickup_datetime", "cast(e as timestamp) trip_dropoff_datetime")
+    found = fleet.fleet_use(trips).selectExpr("string(date)", "peak_trips", "string(peak_at)", "occupied_hours")
+    assert sorted(map(tuple, found.collect())) == [
+        ("2009-12-01", 1, "2009-12-01 23:00:00", 1.0), ("2009-12-02", 2, "2009-12-02 10:00:00", 26.0),
+        ("2009-12-03", 1, "2009-12-03 00:00:00", 1.0)]
