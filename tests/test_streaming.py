@@ -332,3 +332,10 @@ def test_closings_of_messages_out_of_order(spark, scratch):
         stream = meter.message_stream(spark, f"{scratch}/landing")
         found = closings.daily_closings(spark, stream, f"{scratch}/closings")
     assert {(r[0], r[1]): r.trips for r in found.collect()} == _figures_by_hand(msgs)
+
+
+def test_closings_without_messages(spark, scratch):
+    meter.messages_table(spark, data_dir("sf0.001")).limit(0).write.parquet(f"{scratch}/landing")
+    stream = meter.message_stream(spark, f"{scratch}/landing")
+    found = closings.daily_closings(spark, stream, f"{scratch}/closings")
+    assert found.columns == ["closing_date", "pickup_date", "trips", "total_fare"] and found.count() == 0
