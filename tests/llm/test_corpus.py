@@ -353,6 +353,42 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 12 * 5
 
 
+def test_neighbours_are_found_in_all_blocks(spark, monkeypatch):
+    monkeypatch.setattr(hash_forest, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(hash_forest, "QUERIES_AT_ONCE", 10)
+    x = np.random.default_rng(7).standard_normal((900, 16))
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)],
+                                  "vec_id bigint, embedding array<double>")
+    # Small tables would otherwise end up in one task, where all blocks meet.
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    try:
+        found = hash_forest.nearest_neighbours(table, table.where("vec_id % 30 = 0")).collect()
+    finally:
+        spark.conf.unset(merging)
+    near = x / np.linalg.norm(x, axis=1, keepdims=True)
+    hits = 0
+    for r in found:
+        score = near @ near[r.query_id]
+        score[r.query_id] = -2
+        hits += r.vec_id in np.argsort(-score)[:5]
+    assert len(found) == 30 * 5 and hits >= 0.95 * 30 * 5
+
+
+@pytest.mark.parametrize("width, noise", [(2048, 1.0), (64, 1.0), (64, 0.1)])
+def test_forest_finds_neighbours_however_vectors_are_spread(width, noise):
+    rng = np.random.default_rng(8)
+    x = rng.standard_normal((5, width))[rng.integers(0, 5, 6500)] * (noise < 1)
+    x = x + noise * rng.standard_normal(x.shape)
+    ids, near = np.arange(len(x)), x / np.linalg.norm(x, axis=1, keepdims=True)
+    hits = 0
+    for q, (found, _) in enumerate(hash_forest.search_block(ids, x, ids[:60], x[:60], 5)):
+        score = near @ near[q]
+        score[q] = -2
+        hits += len(set(found) & set(np.argsort(-score)[:5]))
+    assert hits >= 0.95 * 60 * 5
+
+
 def test_empty_tables(docs):
     none = docs.limit(0)
     assert near_dedup.near_duplicate_groups(none).count() == 0
