@@ -225,6 +225,33 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def test_unlike_lines_with_much_in_common_are_not_paired_in_tables(spark, monkeypatch):
+    """Made-up lines that share two thirds of their text: few are alike, but most meet in blocks."""
+    rng = random.Random(12)
+
+    def made_up(n):
+        return " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n))
+
+    shared = made_up(13)
+    lines = [f"{shared} {made_up(7)}" for _ in range(300)]
+    # These two are like line 7 and no other.
+    lines += [lines[7][:-12] + made_up(2), lines[7][20:]]
+    sizes = []
+
+    def counted(df, purpose, *more):
+        saved = save(df, purpose, *more)
+        sizes.append(saved.count())
+        return saved
+
+    save = line_dedup.save
+    monkeypatch.setattr(line_dedup, "save", counted)
+    monkeypatch.setattr(line_dedup, "TILE", 100, raising=False)
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")
+    gone = line_dedup.remove_repeated_lines(docs).where("lines_removed > 0").collect()
+    assert sorted(r.doc_id for r in gone) == [300, 301]
+    assert max(sizes) <= 24 * len(lines)
+
+
 def test_packing_and_store_hold_the_tokenizers_ids(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
