@@ -252,6 +252,19 @@ def test_unlike_lines_with_much_in_common_are_not_paired_in_tables(spark, monkey
     assert max(sizes) <= 24 * len(lines)
 
 
+def test_only_lines_that_may_be_alike_are_exchanged(spark):
+    """Made-up lines: two are alike, and only these two have their keys and texts compared."""
+    rng = random.Random(5)
+    lines = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=60)) for _ in range(200)]
+    lines.append("x" + lines[3][1:])
+    docs = spark.createDataFrame(list(enumerate(lines)), "row bigint, text string")
+    met = line_dedup._blocks_met(docs, len(lines))
+    keys = met.select("key").distinct()
+    assert keys.count() == 2 and met.where("first > key").count() == 0
+    texts = {r.text for r in line_dedup._texts(keys, docs).join(keys, "key").collect()}
+    assert texts == {" ".join(lines[i].split()) for i in (3, 200)}
+
+
 def test_packing_and_store_hold_the_tokenizers_ids(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
