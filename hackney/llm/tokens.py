@@ -5,7 +5,8 @@ text's ids are those of its words end to end. Words repeat far more often than t
 keeps the ids of words it has met, within a bound, and asks the tokenizer only for new ones.
 
 Files of plain byte-level encodings need no such memory: their ids also follow from the order of
-their vocabulary, which a faster library reads.
+their vocabulary, which a faster library reads. So do those of lower-case encodings that mark the end
+of each word, for texts of Latin letters; there a zero byte stands for the mark.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 
 KNOWN_WORDS = 200_000
@@ -32,6 +34,13 @@ WORDS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]")
 # The pattern by which byte-level tokenizer files split texts.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# The steps of lower-case tokenizer files that mark the end of each word.
+LOWER_STEPS = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+               {"type": "Lowercase"}]
+WORD_END = "</w>"
+# Outside these characters libraries may differ in what they compose, lower or count as letters.
+_NOT_LATIN = re.compile("[^\t\n\r -~\xa0-\u02ff]")
+
 
 class WordwiseEncoder:
     """Ids, as little-endian unsigned 32-bit integers, of texts cut by ``pattern``."""
@@ -70,6 +79,15 @@ def ranked_encoding(path: str) -> tiktoken.Encoding | None:
     if (content["normalizer"] or model["type"] != "BPE" or split.get("type") != "ByteLevel"
             or split["add_prefix_space"] or not split.get("use_regex", True)):
         return None
+    return _by_rank(path, content, BYTE_LEVEL)
+
+
+def _by_rank(path: str, content: dict, pattern: str, word_end: str = "") -> tiktoken.Encoding | None:
+    """The encoding of a file's content if its tokens are numbered in the order of its merges.
+
+    ``word_end`` at the end of a token becomes a zero byte.
+    """
+    model = content["model"]
     pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
     merged = [model["vocab"]["".join(pair)] for pair in pairs]
     if merged != sorted(merged):
@@ -79,9 +97,33 @@ def ranked_encoding(path: str) -> tiktoken.Encoding | None:
     hidden = [value for value in range(256) if value not in shown]
     value_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
     special = {token["content"] for token in content["added_tokens"]}
-    ranks = {bytes(value_of[c] for c in token): i for token, i in model["vocab"].items()
-             if token not in special}
-    return tiktoken.Encoding(path, pat_str=BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+    ranks = {}
+    for token, i in model["vocab"].items():
+        if token not in special:
+            ends = bool(word_end) and token.endswith(word_end)
+            ranks[bytes(value_of[c] for c in token[:len(token) - ends * len(word_end)]) + b"\0" * ends] = i
+    return tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def word_end_encoding(path: str) -> tuple[regex.Pattern, tiktoken.Encoding] | None:
+    """How to cut lower-case text into words, and an encoding of words that each end in a zero byte, if a
+    tokenizer file works in that way."""
+    with open(path, encoding="utf-8") as file:
+        content = json.load(file)
+    model = content["model"]
+    steps = (content["pre_tokenizer"] or {}).get("pretokenizers", [])
+    if ((content["normalizer"] or {}).get("normalizers") != LOWER_STEPS or model["type"] != "BPE"
+            or model.get("end_of_word_suffix") != WORD_END or [s["type"] for s in steps] != ["Split", "ByteLevel"]
+            or (steps[0]["behavior"], steps[0]["invert"]) != ("Removed", True) or "Regex" not in steps[0]["pattern"]
+            or steps[1]["add_prefix_space"] or steps[1].get("use_regex", True)):
+        return None
+    # Single characters with the mark are joined first, so they must come before all merges.
+    merged = {"".join(p.split(" ") if isinstance(p, str) else p) for p in model["merges"]}
+    single = [i for token, i in model["vocab"].items() if len(token.removesuffix(WORD_END)) == 1]
+    if merged and max(single) > min(model["vocab"][token] for token in merged):
+        return None
+    encoding = _by_rank(path, content, "[^\0]+\0", WORD_END)
+    return encoding and (regex.compile(steps[0]["pattern"]["Regex"]), encoding)
 
 
 class FileEncoder(WordwiseEncoder):
@@ -93,6 +135,7 @@ class FileEncoder(WordwiseEncoder):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.ranked = ranked_encoding(path)
+        self.word_end = word_end_encoding(path)
         self.special = [t.content.lower() for t in
                         self.tokenizer.get_added_tokens_decoder().values()]
         super().__init__(WORDS, self._ids)
@@ -103,9 +146,18 @@ class FileEncoder(WordwiseEncoder):
 
     def _plain(self, texts: list[str]) -> list[bytes]:
         """Ids of texts without special tokens."""
-        if self.ranked is None:
+        if self.ranked:
+            return [self._ranked_ids(text) for text in texts]
+        if self.word_end is None:
             return super().encode(texts)
-        return [self._ranked_ids(text) for text in texts]
+        cut, encoding = self.word_end
+        other = [i for i, text in enumerate(texts) if _NOT_LATIN.search(text)]
+        found = dict(zip(other, super().encode([texts[i] for i in other])))
+        for i, text in enumerate(texts):
+            if i not in found:
+                words = "\0".join([*cut.findall(text.lower()), ""])
+                found[i] = encoding.encode_to_numpy(words, disallowed_special=()).astype("<u4").tobytes()
+        return [found[i] for i in range(len(texts))]
 
     def _ranked_ids(self, text: str) -> bytes:
         try:

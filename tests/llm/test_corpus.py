@@ -265,6 +265,24 @@ def test_only_lines_that_may_be_alike_are_exchanged(spark):
     assert texts == {" ".join(lines[i].split()) for i in (3, 200)}
 
 
+def test_latin_texts_are_encoded_without_a_memory_of_words():
+    from tokenizers import Tokenizer
+
+    path = tokenizer("word_bpe_49k.json")
+    encoder, library = tokens.FileEncoder(path), Tokenizer.from_file(path)
+    rng = random.Random(3)
+    signs = "".join(map(chr, [9, 10, 13, *range(32, 127), *range(0xA0, 0x300)]))
+    texts = ["", " ", "It's DON'T 'S 12 345</w> </w>", signs, "\u0130\xdf\u01c5", *(
+        "".join(rng.choices(signs[:200] + "aeinorst ' " * 20, k=200)) for _ in range(300))]
+    found = encoder.encode(texts)
+    assert not encoder.known
+    # Texts with other characters still go through the library.
+    texts += ["\u039f\u03a3 a", "e\u0301 a", "a\0b", "\u4e00\u4e8c"]
+    found += encoder.encode(texts[-4:])
+    for text, ids in zip(texts, found):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
 def test_packing_and_store_hold_the_tokenizers_ids(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
