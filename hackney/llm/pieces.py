@@ -14,6 +14,7 @@ Defined results: a null or empty text has its end id alone, and decodes to an em
 
 from __future__ import annotations
 
+import math
 import re
 from functools import lru_cache
 
@@ -46,9 +47,14 @@ class PieceCodec(WordwiseEncoder):
         self.score = {self.text[i]: model.get_score(i) for i in plain}
         self.follows: dict[tuple[int, int], bool] = {}
         self.tokens = ahocorasick.Automaton()
+        # The two tokens that each longer one is merged from.
+        self.halves: dict[str, tuple[str, str]] = {}
         for piece, i in self.id_of.items():
-            if self.merge(piece) == [piece]:
+            parts = self.merge(piece, stop=2)
+            if len(piece) == 1 or len(parts) == 2:
                 self.tokens.add_word(piece, (i, len(piece)))
+                if len(piece) > 1:
+                    self.halves[piece] = parts[0], parts[1]
         self.tokens.make_automaton()
         self.out = [b""] * size
         for i in plain:
@@ -60,42 +66,69 @@ class PieceCodec(WordwiseEncoder):
         super().__init__(re.compile(f" +[^ {inner}]*|[^ {inner}]+" + (inner and f"|{inner}")),
                          lambda words: [self.word_ids(w.replace(" ", SPACE)) for w in words])
 
-    def merge(self, text: str) -> list[str]:
-        """Join the best-scored pair of neighbours, leftmost first, until none is a token."""
+    def merge(self, text: str, stop: int = 1) -> list[str]:
+        """Join the best-scored pair of neighbours, leftmost first, until none is a token or ``stop`` parts
+        are left."""
         parts = list(text)
-        while True:
+        while len(parts) > stop:
             pairs = [(-self.score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
                      if a + b in self.score]
             if not pairs:
                 return parts
             i = min(pairs)[1]
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
 
     def may_follow(self, left: int, right: int) -> bool:
-        pair = (left, right)
-        if pair not in self.follows:
-            if len(self.follows) > 1_000_000:
-                self.follows.clear()
-            a, b = self.text[left], self.text[right]
-            self.follows[pair] = self.merge(a + b) == [a, b]
-        return self.follows[pair]
+        """Whether two tokens stay apart when their joined text is merged.
+
+        Going back from the last merge to the first, no token may join the texts that meet at the border
+        before the next merge there would take one of them away.
+        """
+        a, b = self.text[left], self.text[right]
+        before, from_left = -math.inf, True
+        while True:
+            joined = self.score.get(a + b, -math.inf)
+            # Of equal scores the leftmost pair is merged first.
+            if joined > before or (joined == before > -math.inf and not from_left):
+                return False
+            of_a = self.score[a] if a in self.halves else math.inf
+            of_b = self.score[b] if b in self.halves else math.inf
+            if of_a == of_b == math.inf:
+                return True
+            # The later of the two merges is undone.
+            from_left = of_a < of_b
+            before = min(of_a, of_b)
+            if from_left:
+                a = self.halves[a][1]
+            else:
+                b = self.halves[b][0]
 
     def word_ids(self, word: str) -> list[int]:
-        last: list[tuple[int, int] | None] = [None] * len(word)
+        # The last token of each prefix and its length; -1 where a character has no token.
+        last, size = [-1] * len(word), [1] * len(word)
+        follows = self.follows
         for end, (token, length) in self.tokens.iter(word):
-            if last[end] is None:
-                before = last[end - length] if end >= length else None
+            if last[end] < 0:
                 # Nothing stands before a token at the start or after a character without token.
-                if before is None or self.may_follow(before[0], token):
-                    last[end] = (token, length)
+                before = last[end - length] if end >= length else -1
+                if before >= 0:
+                    pair = before, token
+                    fits = follows.get(pair)
+                    if fits is None:
+                        if len(follows) > 1_000_000:
+                            follows.clear()
+                        fits = follows[pair] = self.may_follow(before, token)
+                    if not fits:
+                        continue
+                last[end], size[end] = token, length
         ids, at = [], len(word) - 1
         while at >= 0:
-            if last[at] is None:
+            if last[at] < 0:
                 ids += [self.byte_id[b] for b in reversed(word[at].encode())]
-                at -= 1
             else:
-                ids.append(last[at][0])
-                at -= last[at][1]
+                ids.append(last[at])
+            at -= size[at]
         return ids[::-1]
 
     def encode_texts(self, texts: pa.Array) -> list[np.ndarray]:

@@ -265,6 +265,17 @@ def test_only_lines_that_may_be_alike_are_exchanged(spark):
     assert texts == {" ".join(lines[i].split()) for i in (3, 200)}
 
 
+def test_tokens_that_may_stand_together_are_those_that_merging_leaves_apart():
+    codec = pieces.codec(tokenizer("piece_bpe_32k.model"))
+    rng = random.Random(6)
+    # Short tokens often merge, equal ones test the order of merges.
+    known = [i for text, i in codec.id_of.items() if text in codec.tokens and len(text) < 5]
+    pairs = [(rng.choice(known), rng.choice(known)) for _ in range(2000)] + [(i, i) for i in known[:2000]]
+    for a, b in pairs:
+        texts = [codec.text[a], codec.text[b]]
+        assert codec.may_follow(a, b) == (codec.merge("".join(texts)) == texts), texts
+
+
 def test_latin_texts_are_encoded_without_a_memory_of_words():
     from tokenizers import Tokenizer
 
