@@ -276,6 +276,31 @@ def test_tokens_that_may_stand_together_are_those_that_merging_leaves_apart():
         assert codec.may_follow(a, b) == (codec.merge("".join(texts)) == texts), texts
 
 
+def test_new_words_cost_only_what_follows_their_longest_known_prefix(monkeypatch):
+    import sentencepiece
+
+    path = tokenizer("piece_bpe_32k.model")
+    codec, library = pieces.PieceCodec(path), sentencepiece.SentencePieceProcessor(model_file=path)
+    looked_up = []
+    last_token = codec.last_token
+    monkeypatch.setattr(codec, "last_token", lambda part, end, before: looked_up.append(part[:end])
+                        or last_token(part, end, before))
+    codec.encode_texts(pa.array(["remaining"]))
+    looked_up.clear()
+    codec.encode_texts(pa.array(["remainders!", "remain"]))
+    assert looked_up[0] == " remaind" and looked_up[-1] == "!" and len(looked_up) == 5
+
+    rng = random.Random(8)
+    texts = ["a" * 500, "=" * 300 + "-", " " * 90, *(
+        "".join(rng.choices("aeinorst " * 9 + "\n.,\u00e9\u0416\u4e00\U0001f600", k=200)) for _ in range(100))]
+    for most in (pieces.KNOWN_PREFIXES, 0):
+        monkeypatch.setattr(pieces, "KNOWN_PREFIXES", most)
+        codec.known.clear()
+        found = [ids.tolist() for ids in codec.encode_texts(pa.array(texts))]
+        assert found == library.encode(texts, add_eos=True)
+        assert codec.decode(pa.array(found)) == [library.decode(ids) for ids in found]
+
+
 def test_latin_texts_are_encoded_without_a_memory_of_words():
     from tokenizers import Tokenizer
 
