@@ -42,49 +42,76 @@ def rides_of(staged: DataFrame) -> DataFrame:
 
 
 class Rides:
-    """Rides of one task, with their positions as points in space (km)."""
+    """Rides of one task, with their positions as points in space (km).
+
+    ``table`` has them by cell and time, so that rides which are compared lie near each other in memory.
+    """
 
     def __init__(self, table: pa.Table, minutes: int, near_km: float):
         self.minutes, self.near_km = minutes, near_km
-        self.values = [table[c].to_numpy() for c in RIDE[1:]]
-        self.micros = pc.cast(table[RIDE[0]], pa.int64()).to_numpy()
-        self.second = self.micros // 1_000_000
-        self.second -= self.second.min()
-        self.start, self.end = _points(*self.values[:2]), _points(*self.values[2:])
-        self.flat = np.hstack([_from_above(self.start), _from_above(self.end)])
+        values = [table[c].to_numpy() for c in RIDE[1:]]
+        micros = pc.cast(table[RIDE[0]], pa.int64()).to_numpy()
+        second = micros // 1_000_000
+        second -= second.min()
+        start, end = _points(*values[:2]), _points(*values[2:])
+        flat = np.hstack([_from_above(start), _from_above(end)])
+        order = np.argsort(_cells(np.floor(flat / (2 * (near_km + SLACK)))) + second)
+        self.table, self.values = table.take(order), [v[order] for v in values]
+        self.micros, self.second = micros[order], second[order]
+        self.start, self.end, self.flat = start[order], end[order], flat[order]
+        self.axes = np.ascontiguousarray(self.flat.T)
         self.best = np.full(len(table), np.inf)
 
     def pairs(self, asking: np.ndarray, reach: float) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Pairs of rides that can share, and their gap: for each asking ride at least all partners that
         are nearest, if those are within ``reach`` at both ends."""
         width = 2 * (reach + SLACK)
-        keys = _cells(np.floor(self.flat / width)) + self.second
+        keys = _cells(np.floor(self.flat / width))
+        # Most cells around a ride are empty at its time. Nearly all of them are passed over without a search.
+        reach_s = 60 * self.minutes + 1
+        taken = np.zeros(1 << 22, bool)
+        for edge in (0, 2 * reach_s):
+            taken[_slots(keys, (self.second + edge) // (2 * reach_s))] = True
+        keys += self.second
         order = np.argsort(keys)
         keys = keys[order]
         # A reach of half a cell touches two cells on each axis.
         low, second = np.floor(self.flat[asking] / width - 0.5), self.second[asking]
+        period = (second + reach_s) // (2 * reach_s)
         found = []
         for step in product((0, 1), repeat=4):
             cell = _cells(low + step)
-            first = np.searchsorted(keys, cell + np.maximum(second - 60 * self.minutes - 1, 0))
-            found.append((first, np.searchsorted(keys, cell + second + 60 * self.minutes + 1, "right") - first))
+            some = np.flatnonzero(taken[_slots(cell, period)])
+            cell, at = cell[some], second[some]
+            first = np.searchsorted(keys, cell + np.maximum(at - reach_s, 0))
+            n = np.searchsorted(keys, cell + at + reach_s, "right") - first
+            found.append((some[n > 0], first[n > 0], n[n > 0]))
         wide = np.ones(len(asking), bool)
-        if reach > LEAST_KM and sum(n.sum() for _, n in found) > CROWD * len(asking):
-            yield from self.pairs(asking, reach / 2)
+        if reach > LEAST_KM and sum(n.sum() for _, _, n in found) > CROWD * len(asking):
+            closer = list(self.pairs(asking, reach / 2))
             wide = self.best[asking] > reach / 2 - SLACK
-        for first, n in found:
-            use = np.flatnonzero(wide & (n > 0))
+            # The wider search finds the same pairs again.
+            done = np.zeros(len(self.best), bool)
+            done[asking[~wide]] = True
+            for a, b, gap in closer:
+                yield a[done[a]], b[done[a]], gap[done[a]]
+        for ride, first, n in found:
+            use = np.flatnonzero(wide[ride])
             cuts = np.flatnonzero(np.diff(np.cumsum(n[use]) // TASK_PAIRS)) + 1
             for some in np.split(use, cuts):
                 before = np.cumsum(n[some]) - n[some]
                 at = np.arange(n[some].sum()) + np.repeat(first[some] - before, n[some])
-                yield self.compare(np.repeat(asking[some], n[some]), order[at])
+                yield self.compare(np.repeat(asking[ride[some]], n[some]), order[at])
 
     def compare(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Those of the pairs that can share and may be the nearest, and their gap.
 
         Pairs so close to the limit that rounding decides are kept, but replace no other.
         """
+        # Rides that are too far apart along one axis of the map are the cheapest to drop.
+        for axis in self.axes:
+            near = np.abs(axis[a] - axis[b]) <= self.near_km + SLACK
+            a, b = a[near], b[near]
         far = []
         for points in (self.end, self.start):
             apart = np.sqrt(((points[a] - points[b]) ** 2).sum(axis=1))
@@ -119,6 +146,11 @@ def _cells(places: np.ndarray) -> np.ndarray:
     return (cell >> np.uint64(40) << np.uint64(39)).view(np.int64)
 
 
+def _slots(cells: np.ndarray, periods: np.ndarray) -> np.ndarray:
+    """A number below 2**22 for each cell and period of time. Others may have the same."""
+    return ((cells >> 39) + periods * 0x9E3779B1) & ((1 << 22) - 1)
+
+
 def best_partners(rides: DataFrame, minutes: int = MINUTES, near_km: float = NEAR_KM) -> DataFrame:
     """Every ride that can share with another one, and its nearest partner.
 
@@ -131,10 +163,10 @@ def best_partners(rides: DataFrame, minutes: int = MINUTES, near_km: float = NEA
 
     def nearest(table: pa.Table) -> pa.Table:
         found = Rides(table, minutes, near_km)
-        asking = np.flatnonzero(table["asks"].to_numpy())
+        asking = np.flatnonzero(found.table["asks"].to_numpy())
         a, b, gap = map(np.concatenate, zip(*found.pairs(asking, near_km), strict=True))
         use = gap <= found.best[a] + SLACK
-        ride, partner = table.select(RIDE).take(a[use]), table.select(RIDE).take(b[use])
+        ride, partner = (found.table.select(RIDE).take(i[use]) for i in (a, b))
         return pa.table([*ride.columns, *partner.columns], [*RIDE, *PARTNER])
 
     second = F.unix_seconds(RIDE[0])

@@ -6,10 +6,12 @@ import datetime as dt
 import math
 import random
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hackney.plans.quotes import KNOWN, fit_quotes, quote
-from hackney.plans.sharing import RIDE, best_partners, rides_of
+from hackney.plans.sharing import RIDE, Rides, best_partners, rides_of
 
 START = dt.datetime(2009, 5, 1, 23, 40)
 
@@ -52,6 +54,24 @@ def test_best_partners_match_all_pairs(spark):
         assert abs(km(*ride[1:3], *partner[1:3]) + km(*ride[3:], *partner[3:]) - gap) < 1e-6
 
 
+def test_dense_rides_find_each_nearest_partner_once():
+    rng = np.random.default_rng(3)
+    second = np.sort(rng.choice(3600, 3000, replace=False))
+    places = rng.uniform(0, 0.05, (4, 3000)) + np.array([[-74.0], [40.7], [-74.0], [40.7]])
+    table = pa.table([pa.array(second * 1_000_000, pa.timestamp("us")), *places], RIDE)
+    rides = Rides(table, 10, 1.0)
+    a, b, gap = map(np.concatenate, zip(*rides.pairs(np.arange(3000), 1.0)))
+    best = gap <= rides.best[a]
+    pairs = list(zip(a[best].tolist(), b[best].tolist()))
+    assert len(pairs) == len(set(pairs)) > 1000
+    lon, lat, lon2, lat2 = rides.values
+    for ride in range(0, 3000, 100):
+        gaps = [(s + e, i) for i in range(3000) if i != ride and abs(rides.second[i] - rides.second[ride]) <= 600
+                and (s := km(lon[ride], lat[ride], lon[i], lat[i])) <= 1
+                and (e := km(lon2[ride], lat2[ride], lon2[i], lat2[i])) <= 1]
+        assert [j for i, j in pairs if i == ride] == [i for _, i in sorted(gaps)[:1]]
+
+
 def test_quotes_use_only_what_is_known_before_the_ride(spark):
     rng = random.Random(2)
     rows = []
